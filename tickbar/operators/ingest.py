@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.amounts import decimal_text_to_double
+from ..functions.avro import encode_record, frame_header, parse_record_schema
 from ..functions.frames import ACCEPTED, is_json_object, message_key, with_contract, with_trade_payload
-from ..schemas import CONFORMED_TRADE_SCHEMA
+from ..schemas import CONFORMED_TRADE_SCHEMA, TRADE_FIELD_NAMES
 
 CONFORMED_COLUMNS = [f.name for f in CONFORMED_TRADE_SCHEMA.fields]
 
@@ -77,3 +78,54 @@ def frame_reject_summary(checked: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("frames"),
         F.count(F.lit(1)).alias("distinct_frames"),
     )
+
+
+def encode_avro(trades: DataFrame, schema_text: str) -> DataFrame:
+    """Avro binary bodies (no header) of conformed trades under a registered schema.
+
+    Built from Spark SQL expressions, so encoding stays in generated JVM code. The
+    record's fields are taken from the trade columns by wire name.
+    """
+    fields = parse_record_schema(schema_text)
+    by_wire = {wire: F.col(ours) for wire, ours in TRADE_FIELD_NAMES.items() if ours in trades.columns}
+    missing = [f.name for f in fields if f.name not in by_wire and f.null_branch is None]
+    if missing:
+        raise ValueError(f"trades lack required fields {missing}")
+    cols = {f.name: by_wire.get(f.name, F.lit(None).cast("string")) for f in fields}
+    return trades.select("symbol", "trade_ms", encode_record(cols, fields).alias("body"))
+
+
+def frame_payload(bodies: DataFrame, schema_id: int, body_col: str = "body") -> DataFrame:
+    """Prefix bodies with the wire header: magic byte 0 and the 4-byte big-endian schema id."""
+    rest = [c for c in bodies.columns if c != body_col]
+    return bodies.select(*rest, F.concat(frame_header(schema_id), F.col(body_col)).alias("value"))
+
+
+def to_messages(trades: DataFrame, schema_id: int, schema_text: str) -> DataFrame:
+    """Keyed, framed topic messages of conformed trades: ``key`` (UTF-8 symbol) and ``value``."""
+    fields = parse_record_schema(schema_text)
+    by_wire = {wire: F.col(ours) for wire, ours in TRADE_FIELD_NAMES.items() if ours in trades.columns}
+    cols = {f.name: by_wire.get(f.name, F.lit(None).cast("string")) for f in fields}
+    value = F.concat(frame_header(schema_id), encode_record(cols, fields))
+    return trades.select(message_key("symbol").alias("key"), value.alias("value"))
+
+
+def ingest_outcomes(frames: DataFrame, schema_id: int, schema_text: str, partitions: int) -> DataFrame:
+    """One row per frame for a single-pass split write: accepted frames carry ``key``,
+    ``value`` and their topic ``partition``; rejected ones carry the frame text and
+    ``reject_reason``. ``outcome`` is ``accepted`` or ``rejected``."""
+    checked = check_frames(frames)
+    ok = F.col("reject_reason").isNull()
+    fields = parse_record_schema(schema_text)
+    by_wire = {wire: F.col(ours) for wire, ours in TRADE_FIELD_NAMES.items() if ours in checked.columns}
+    cols = {f.name: by_wire.get(f.name, F.lit(None).cast("string")) for f in fields}
+    key = message_key("symbol")
+    return checked.select(
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+        F.when(ok, F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")).alias("partition"),
+        F.when(ok, key).alias("key"),
+        F.when(ok, F.concat(frame_header(schema_id), encode_record(cols, fields))).alias("value"),
+        F.when(~ok, F.col("received_at")).alias("received_at"),
+        F.when(~ok, F.col("value")).alias("frame"),
+        "reject_reason",
+    )
