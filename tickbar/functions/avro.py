@@ -16,6 +16,7 @@ not decode; all of its fields are NULL. Bytes after the last field are ignored.
 from __future__ import annotations
 
 import json
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -282,6 +283,7 @@ def decode_bodies(
     for name in target_fields:
         if name not in kinds:
             raise ValueError(f"field {name} is in no schema")
+    _ship_with_tasks()
     extra = [c for c in ([schema_id_col] if schema_id_col else []) if c not in keep]
     in_schema = frame.select(*keep, value_col, *extra).schema
     out_fields = [in_schema[c] for c in keep]
@@ -332,6 +334,14 @@ def decode_bodies(
     )
 
 
+def _ship_with_tasks() -> None:
+    """Send this module's decoder to Python workers by value, so executors need no
+    installed copy of the package."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _arrow_type(kind: str):
     import pyarrow as pa
 

@@ -121,29 +121,63 @@ def with_trade_payload(frames: DataFrame, value_col: str = "value") -> DataFrame
 def with_contract(frames: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the conformed trade columns and ``reject_reason`` (NULL when accepted).
 
-    Conformed columns are NULL on rejected rows.
+    Conformed columns are NULL on rejected rows. Each member's VARIANT value, type
+    name and text are computed once, in their own projection, so the generated code
+    stays small and no member is looked up twice.
     """
     out = with_trade_payload(frames, value_col)
     trade = F.col("_trade")
-    members = {wire: _member(trade, wire) for wire, _ in TRADE_MEMBERS}
     out = out.select(
         *frames.columns,
         "has_envelope",
         F.col("_frame").isNotNull().alias("_is_object"),
-        is_object_variant(trade).alias("_trade_is_object"),
-        *[members[w].alias(f"_m_{ours}") for w, ours in TRADE_MEMBERS],
+        # A bare frame already passed the object check; only an envelope's data needs one.
+        F.when(F.col("has_envelope"), is_object_variant(trade)).otherwise(F.col("_frame").isNotNull())
+        .alias("_trade_is_object"),
+        *[_member(trade, w).alias(f"_m_{ours}") for w, ours in TRADE_MEMBERS],
     )
-    m = {w: F.col(f"_m_{ours}") for w, ours in TRADE_MEMBERS}
+    out = out.select(
+        "*",
+        *[F.schema_of_variant(F.col(f"_m_{ours}")).alias(f"_k_{ours}") for _, ours in TRADE_MEMBERS],
+        *[F.try_variant_get(F.col(f"_m_{ours}"), "$", "string").alias(f"_s_{ours}") for _, ours in TRADE_MEMBERS],
+    )
+    # The number token as written in the frame, looked up only for numeric text members.
+    text_members = [("e", "event_type"), ("p", "price_raw"), ("q", "quantity_raw")]
+    out = out.select(
+        "*",
+        *[
+            F.when(F.col(f"_k_{ours}").rlike(_NUMBER_TYPES), _number_token(F.col(value_col), wire)).alias(f"_tok_{ours}")
+            for wire, ours in text_members
+        ],
+    )
+
+    def long_of(ours: str) -> Column:
+        kind, text = F.col(f"_k_{ours}"), F.col(f"_s_{ours}")
+        return (
+            F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(F.col(f"_m_{ours}"), "$", "bigint"))
+            .when((kind == F.lit("STRING")) & text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+        )
+
+    def text_of(wire: str, ours: str) -> Column:
+        member, kind, text = F.col(f"_m_{ours}"), F.col(f"_k_{ours}"), F.col(f"_s_{ours}")
+        token = F.col(f"_tok_{ours}")
+        same_value = token.try_cast("double") == F.try_variant_get(member, "$", "double")
+        return (
+            F.when(kind == F.lit("VOID"), F.lit(""))
+            .when(kind == F.lit("STRING"), text)
+            .when(F.coalesce((token != F.lit("")) & same_value, F.lit(False)), token)
+            .otherwise(F.to_json(member))
+        )
+
     missing = F.lit(False)
-    for w, _ in TRADE_MEMBERS:
-        missing = missing | m[w].isNull()
-    symbol_ok = F.coalesce(F.schema_of_variant(m["s"]) == F.lit("STRING"), F.lit(False))
-    out = out.withColumn("_event_ms", member_long(m["E"])).withColumn("_trade_ms", member_long(m["T"]))
+    for _, ours in TRADE_MEMBERS:
+        missing = missing | F.col(f"_m_{ours}").isNull()
+    out = out.select("*", long_of("event_ms").alias("_event_ms"), long_of("trade_ms").alias("_trade_ms"))
     reason = (
         F.when(~F.col("_is_object"), F.lit("not_object"))
         .when(~F.col("_trade_is_object"), F.lit("bad_payload"))
         .when(missing, F.lit("missing_field"))
-        .when(~symbol_ok, F.lit("null_symbol"))
+        .when(F.coalesce(F.col("_k_symbol") != F.lit("STRING"), F.lit(True)), F.lit("null_symbol"))
         .when(F.col("_event_ms").isNull() | F.col("_trade_ms").isNull(), F.lit("bad_time"))
     )
     out = out.withColumn("reject_reason", reason)
@@ -152,11 +186,11 @@ def with_contract(frames: DataFrame, value_col: str = "value") -> DataFrame:
         *frames.columns,
         "has_envelope",
         "reject_reason",
-        F.when(ok, member_text(m["e"], F.col(value_col), "e")).alias("event_type"),
+        F.when(ok, text_of("e", "event_type")).alias("event_type"),
         F.when(ok, F.col("_event_ms")).alias("event_ms"),
-        F.when(ok, F.try_variant_get(m["s"], "$", "string")).alias("symbol"),
-        F.when(ok, member_text(m["p"], F.col(value_col), "p")).alias("price_raw"),
-        F.when(ok, member_text(m["q"], F.col(value_col), "q")).alias("quantity_raw"),
+        F.when(ok, F.col("_s_symbol")).alias("symbol"),
+        F.when(ok, text_of("p", "price_raw")).alias("price_raw"),
+        F.when(ok, text_of("q", "quantity_raw")).alias("quantity_raw"),
         F.when(ok, F.col("_trade_ms")).alias("trade_ms"),
     )
 

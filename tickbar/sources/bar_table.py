@@ -3,7 +3,7 @@
 Layout below the table root (nothing is ever deleted by this module):
 
     _generations/          append-only log of (generation, kind, stream_generation)
-    data-<g>/batch_id=<n>/ bar rows written by micro-batch n into data generation g
+    data-<g>/              bar rows of data generation g, each with the batch id that wrote it
     commits-<g>/           append-only log of the batch ids completed in generation g
     checkpoint-<s>/        streaming checkpoint of stream generation s
 
@@ -63,7 +63,7 @@ def _log_generation(spark: SparkSession, root: str, generation: int, kind: str,
 
 
 def _write_empty(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([], BAR_VERSION_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(path)
+    spark.createDataFrame([], BAR_VERSION_SCHEMA).write.mode("append").parquet(path)
 
 
 def create_bars_table(spark: SparkSession, root: str) -> None:
@@ -96,8 +96,8 @@ def _is_committed(spark: SparkSession, root: str, gen: int, batch_id: int) -> bo
 def write_batch(bars: DataFrame, root: str, batch_id: int) -> bool:
     """Upsert one micro-batch of bars; returns False when the batch id was already committed.
 
-    The rows are appended under ``batch_id=<n>`` of the current data generation and the
-    id is then recorded in the commit log. Readers resolve keys to their highest
+    The rows are appended, tagged with the batch id, to the current data generation and
+    the id is then recorded in the commit log. Readers resolve keys to their highest
     committed batch, so an upsert never rewrites earlier files.
     """
     spark = bars.sparkSession
@@ -105,7 +105,7 @@ def write_batch(bars: DataFrame, root: str, batch_id: int) -> bool:
     if _is_committed(spark, root, gen, batch_id):
         return False
     rows = bars.select(*BAR_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    rows.write.mode("append").partitionBy("batch_id").parquet(f"{root}/data-{gen}")
+    rows.write.mode("append").parquet(f"{root}/data-{gen}")
     spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root}/commits-{gen}"
     )
@@ -124,7 +124,7 @@ def upsert_bars(root: str):
 def write_versions(versions: DataFrame, root: str) -> None:
     """Upsert many micro-batches at once: ``versions`` holds bar rows with their ``batch_id``.
 
-    All batches are appended in one job, each into its own ``batch_id`` folder, then
+    All batches are appended in one job, each row tagged with its batch id, then
     committed together; the result equals applying them one by one in rising order.
     Batches already committed are left out, so a repeated call changes nothing.
     """
@@ -136,7 +136,7 @@ def write_versions(versions: DataFrame, root: str) -> None:
     except Exception:
         pass
     rows = versions.select(*BAR_COLUMNS, F.col("batch_id").cast("bigint"))
-    rows.write.mode("append").partitionBy("batch_id").parquet(f"{root}/data-{gen}")
+    rows.write.mode("append").parquet(f"{root}/data-{gen}")
     new_ids = spark.read.schema(BAR_VERSION_SCHEMA).parquet(f"{root}/data-{gen}").select("batch_id").distinct()
     try:
         done = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/commits-{gen}")
@@ -180,7 +180,7 @@ def compact_bars(spark: SparkSession, root: str) -> None:
     gen, stream_gen = _state(spark, root)
     compacted = current_bars(read_bar_versions(spark, root), keep_batch_id=True)
     target = f"{root}/data-{gen + 1}"
-    compacted.write.mode("errorifexists").partitionBy("batch_id").parquet(target)
+    compacted.write.mode("errorifexists").parquet(target)
     ids = spark.read.schema(BAR_VERSION_SCHEMA).parquet(target).select("batch_id").distinct()
     ids.coalesce(1).write.mode("append").parquet(f"{root}/commits-{gen + 1}")
     _log_generation(spark, root, gen + 1, "compact", stream_gen)
