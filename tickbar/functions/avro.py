@@ -75,20 +75,27 @@ def parse_record_schema(schema_json: str) -> list[AvroField]:
 
 
 def zigzag_varint(value: Column) -> Column:
-    """Avro ``long`` encoding of a bigint column: zig-zag, then 7-bit little-endian groups."""
+    """Avro ``long`` encoding of a bigint column: zig-zag, then 7-bit little-endian groups.
+
+    The byte count comes from the bit length of the zig-zag value (``bin`` prints a
+    negative long in all 64 bits, which is right for the unsigned reading). Bytes 0-7
+    are packed into one long and bytes 8-9 into another, each printed once in hex; the
+    first ``2 * n`` hex digits are the encoding.
+    """
     x = value.cast("bigint")
     zz = F.shiftleft(x, 1).bitwiseXOR(F.shiftright(x, 63))
-    hex_bytes = []
-    n_bytes = F.lit(1)
-    for k in range(10):
+    n = F.greatest(F.lit(1), F.ceil(F.length(F.bin(zz)) / 7).cast("int"))
+
+    def byte(k: int) -> Column:
         group = F.shiftrightunsigned(zz, 7 * k).bitwiseAND(F.lit(0x7F))
-        more = F.shiftrightunsigned(zz, 7 * (k + 1)) != 0 if k < 9 else F.lit(False)
-        byte = F.when(more, group.bitwiseOR(F.lit(0x80))).otherwise(group)
-        hex_bytes.append(F.lpad(F.hex(byte), 2, "0"))
-        if k > 0:
-            n_bytes = n_bytes + F.when(F.shiftrightunsigned(zz, 7 * k) != 0, 1).otherwise(0)
-    all_hex = F.concat(*hex_bytes)
-    return F.unhex(F.substring(all_hex, 1, 20).substr(F.lit(1), n_bytes * 2))
+        return F.when(F.lit(k) < n - 1, group.bitwiseOR(F.lit(0x80))).otherwise(group)
+
+    head = byte(0)
+    for k in range(1, 8):
+        head = F.shiftleft(head, 8).bitwiseOR(byte(k))
+    tail = F.shiftleft(byte(8), 8).bitwiseOR(byte(9))
+    digits = F.concat(F.lpad(F.hex(head), 16, "0"), F.lpad(F.hex(tail), 4, "0"))
+    return F.unhex(digits.substr(F.lit(1), n * 2))
 
 
 def encode_string(text: Column) -> Column:

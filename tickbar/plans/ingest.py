@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import ingest as ig
-from ..session import table_path
+from ..session import new_run_dir, table_path
 from ..sources.frames import read_frames as _read_frames
 
 
@@ -118,7 +118,10 @@ SPLIT_REJECTS_SQL = f"{_CONTRACT} SELECT received_at, value, reject_reason FROM
 
 
 def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ig.split_rejects(_checked(spark, tables_dir))[1]
+    """Rejected frames with their reason, written to a quarantine folder and read back."""
+    target = new_run_dir(spark, "frame-quarantine")
+    ig.split_rejects(_checked(spark, tables_dir))[1].write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 CAST_AMOUNTS_SQL = f"""{_CONTRACT}

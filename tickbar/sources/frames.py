@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import FRAME_SCHEMA
-
-
-def _base_path(path: str) -> str | None:
-    """Folder to use as ``basePath`` when a stream reads a single file."""
-    return os.path.dirname(path.rstrip("/")) if path.endswith(".parquet") else None
+from .topic import stream_path
 
 
 def read_frames(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet",
@@ -36,10 +30,7 @@ def read_frames(spark: SparkSession, path: str, streaming: bool = False, fmt: st
         )
     if streaming:
         reader = spark.readStream.schema(FRAME_SCHEMA)
-        base = _base_path(path)
-        if base:
-            reader = reader.option("basePath", base)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path).select("received_at", "connection", "value")
+        return reader.parquet(stream_path(path)).select("received_at", "connection", "value")
     return spark.read.schema(FRAME_SCHEMA).parquet(path).select("received_at", "connection", "value")

@@ -6,8 +6,6 @@ offline, the topic is a folder of Parquet files with the consumer's columns.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +14,15 @@ from ..schemas import MESSAGE_SCHEMA
 TOPIC_PARTITIONS = 6
 
 
+def stream_path(path: str) -> str:
+    """Path for a file stream. A single landed file is turned into a glob matching only
+    itself, since a stream's base path must be a folder; folders pass unchanged."""
+    path = path.rstrip("/")
+    if path.endswith(".parquet") and "[" not in path:
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_topic(spark: SparkSession, source: str, streaming: bool = False, starting_offsets: str = "earliest",
                fail_on_data_loss: bool = False, fmt: str = "parquet", kafka_options: dict | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,11 +43,9 @@ def read_topic(spark: SparkSession, source: str, streaming: bool = False, starti
         return reader.load().select(*[f.name for f in MESSAGE_SCHEMA.fields])
     if streaming:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
-        if source.endswith(".parquet"):
-            reader = reader.option("basePath", os.path.dirname(source.rstrip("/")))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(source)
+        return reader.parquet(stream_path(source))
     return spark.read.schema(MESSAGE_SCHEMA).parquet(source)
 
 
