@@ -35,6 +35,9 @@ CASES = [
     ("bar_revision_report", sv.bar_revision_report, sv.BAR_REVISION_REPORT_SQL, False),
     ("replayed_batches", sv.replayed_batches, sv.REPLAYED_BATCHES_SQL, False),
     ("volume_panel", sv.volume_panel, sv.VOLUME_PANEL_SQL, True),
+    ("price_panel", sv.price_panel, sv.PRICE_PANEL_SQL, True),
+    ("swing_panel", sv.swing_panel, sv.SWING_PANEL_SQL, True),
+    ("log_price_panel", sv.log_price_panel, sv.LOG_PRICE_PANEL_SQL, True),
 ]
 
 
@@ -43,3 +46,52 @@ CASES = [
 def test_serving_job_matches_reference_sql(spark, request, which, name, job, sql, ordered):
     tables = request.getfixturevalue(which)
     compare_with_sql(job(spark, tables), sql, tables, ordered=ordered)
+
+
+def test_split_series_columns_and_values(spark, sf01):
+    from conftest import duck
+
+    out = sv.split_series(spark, sf01)
+    symbols = sv.default_split_symbols(spark, sf01)
+    assert out.columns == ["time"] + symbols
+    assert symbols == sorted(symbols, key=lambda s: s.encode())
+    con = duck(sf01)
+    expected = {}
+    for t, m, v in con.execute(f"{sv._CUR} SELECT window_start, symbol, average_price FROM cur").fetchall():
+        if m in symbols:
+            expected.setdefault(t, {})[m] = v
+    got = {r["time"]: r.asDict() for r in out.collect()}
+    assert len(got) == len(expected)
+    import math
+    for t, row in expected.items():
+        g = got[t.replace(tzinfo=None)] if t.replace(tzinfo=None) in got else got[t]
+        for m in symbols:
+            a, b = g[m], row.get(m)
+            assert (a is None and b is None) or (a is not None and b is not None and (a == b or (math.isnan(a) and math.isnan(b))))
+
+
+def test_format_report_text(spark, sf01):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    def fixed(x, places, suffix=""):
+        if x is None:
+            return "NULL"
+        if x != x:
+            return "NaN" + suffix
+        return str(Decimal(repr(x)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)) + suffix
+
+    cur = {(r.window_start, r.symbol): r for r in sv.current_bars(spark, sf01).collect()}
+    for r in sv.format_report(spark, sf01).collect():
+        b = cur[(r.window_start, r.symbol)]
+        assert r.price_text == fixed(b.average_price, 4)
+        assert r.volume_text == fixed(b.total_volume, 5)
+        assert r.swing_text == fixed(b.price_swing_pct, 3, "%")
+        assert r.flag_text == ("YES" if b.is_anomaly else "no")
+        assert r.window_text == r.window_start.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def test_terminal_report_sections(spark, sf01):
+    out = sv.terminal_report(spark, sf01)
+    counts = {r.section: r["count"] for r in out.groupBy("section").count().collect()}
+    assert counts["total"] == 1 and counts["latest"] == 20
+    assert counts.get("anomaly", 0) == sv.anomaly_count(spark, sf01).first()[0]

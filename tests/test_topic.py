@@ -138,3 +138,27 @@ def test_write_topic_keeps_keys_together(spark, sf01):
     n = duck(sf01).execute("SELECT count(*) FROM trade_messages WHERE key IS NOT NULL AND value IS NOT NULL").fetchone()[0]
     assert out.count() == n
     assert out.agg(F.min("partition"), F.max("partition")).first()[0] >= 0
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_schema_id_census(spark, request, which):
+    tables = request.getfixturevalue(which)
+    reg = registry(tables)
+    subjects = {sid: (sub, ver) for sub, ver, sid in duck(tables).execute(
+        "SELECT DISTINCT subject, version, schema_id FROM schema_versions").fetchall()}
+    stats = {}
+    for value, ts in duck(tables).execute("SELECT value, timestamp FROM trade_messages").fetchall():
+        value = bytes(value) if value is not None else None
+        sid = int.from_bytes(value[1:5], "big") if value is not None and len(value) >= 5 else None
+        ok = 0
+        if sid is not None and value[0] == 0 and sid in reg:
+            try:
+                read_record(value, 5, reg[sid][1])
+                ok = 1
+            except Short:
+                ok = 0
+        n, d, lo, hi = stats.get(sid, (0, 0, ts, ts))
+        stats[sid] = (n + 1, d + ok, min(lo, ts), max(hi, ts))
+    expected = [(sid,) + subjects.get(sid, (None, None)) + v for sid, v in stats.items()]
+    got = [tuple(r) for r in tj.schema_id_census(spark, tables).collect()]
+    assert_same_rows(got, expected)

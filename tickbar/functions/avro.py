@@ -336,7 +336,9 @@ def decode_bodies(
             out.append(pa.array(ok_all, type=pa.bool_()))
             yield pa.RecordBatch.from_arrays(out, names=[f.name for f in out_schema.fields])
 
-    return frame.select(*keep, value_col, *extra).mapInArrow(
+    from ..session import spread_for_cpu
+
+    return spread_for_cpu(frame.select(*keep, value_col, *extra)).mapInArrow(
         decode_batches, out_schema
     )
 

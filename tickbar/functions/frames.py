@@ -12,6 +12,8 @@ whole contract is evaluated in the JVM inside generated code, with no Python per
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ REJECT_REASONS = ["not_object", "bad_payload", "missing_field", "null_symbol", "
 
 ACCEPTED = "accepted"
 
+# Name prefix of the observed frame counts of each contract check.
+CONTRACT_METRICS = "frame_contract"
+
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
@@ -182,7 +187,7 @@ def with_contract(frames: DataFrame, value_col: str = "value") -> DataFrame:
     )
     out = out.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    return out.select(
+    checked = out.select(
         *frames.columns,
         "has_envelope",
         "reject_reason",
@@ -193,6 +198,14 @@ def with_contract(frames: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(ok, text_of("q", "quantity_raw")).alias("quantity_raw"),
         F.when(ok, F.col("_trade_ms")).alias("trade_ms"),
     )
+    # Frame counts per run, published as observed metrics. The metrics node also keeps
+    # later filters on the reject reason from being rewritten into the contract's
+    # inputs, which would repeat the JSON parse inside the filter.
+    return checked.observe(
+        f"{CONTRACT_METRICS}_{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("frames"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    )
 
 
 def message_key(symbol: str | Column = "symbol") -> Column:

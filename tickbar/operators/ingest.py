@@ -12,6 +12,7 @@ from ..functions.amounts import decimal_text_to_double
 from ..functions.avro import encode_record, frame_header, parse_record_schema
 from ..functions.frames import ACCEPTED, is_json_object, message_key, with_contract, with_trade_payload
 from ..schemas import CONFORMED_TRADE_SCHEMA, TRADE_FIELD_NAMES
+from ..session import spread_for_cpu
 
 CONFORMED_COLUMNS = [f.name for f in CONFORMED_TRADE_SCHEMA.fields]
 
@@ -32,7 +33,7 @@ def unwrap_envelope(frames: DataFrame) -> DataFrame:
 
 def check_frames(frames: DataFrame) -> DataFrame:
     """Frames with the conformed trade columns and ``reject_reason`` (NULL if accepted)."""
-    return with_contract(frames)
+    return with_contract(spread_for_cpu(frames))
 
 
 def conform_trades(checked: DataFrame) -> DataFrame:

@@ -158,32 +158,33 @@ def bridge_gaps(series: DataFrame, step: str | timedelta = "1 minute", bucket_se
         "_p", "_b", "_t", "_v",
         F.lead("_t").over(in_bucket).alias("_t2"),
         F.lead("_v").over(in_bucket).alias("_v2"),
+        F.lag("_t").over(in_bucket).isNull().alias("_is_first"),
     )
-    firsts = points.groupBy("_p", "_b").agg(F.min_by(F.struct("_t", "_v"), "_t").alias("_first"))
-    next_bucket = Window.partitionBy("_p").orderBy("_b")
+    # One row per (metric, bucket): the first point of the next non-empty bucket.
+    firsts = with_next.where("_is_first").select("_p", "_b", F.struct("_t", "_v").alias("_first"))
     bucket_next = firsts.select(
-        "_p", "_b", F.lead("_first").over(next_bucket).alias("_next_first")
+        "_p", "_b", F.lead("_first").over(Window.partitionBy("_p").orderBy("_b")).alias("_next")
     )
-    tails = with_next.where(F.col("_t2").isNull()).join(bucket_next, ["_p", "_b"], "left").select(
-        "_p", "_t", "_v", F.col("_next_first._t").alias("_t2"), F.col("_next_first._v").alias("_v2")
-    )
-    pairs = with_next.where(F.col("_t2").isNotNull()).select("_p", "_t", "_v", "_t2", "_v2").unionByName(tails)
-
-    observed = pairs.select(
-        F.col("_t").alias(time_col), F.col("_p").alias(partition_col), F.col("_v").alias(value_col),
-        F.lit(False).alias("interpolated"),
+    pairs = with_next.join(bucket_next, ["_p", "_b"], "left").select(
+        "_p", "_t", "_v",
+        F.coalesce("_t2", "_next._t").alias("_t2"),
+        F.when(F.col("_t2").isNull(), F.col("_next._v")).otherwise(F.col("_v2")).alias("_v2"),
     )
     t1 = F.unix_micros("_t")
     t2 = F.unix_micros("_t2")
     step_us = step_seconds * 1_000_000
-    gaps = pairs.where(F.col("_t2").isNotNull() & (t2 - t1 > step_us))
-    filled = gaps.select(
-        "_p", "_t", "_v", "_t2", "_v2",
-        F.explode(F.sequence(t1 + step_us, t2 - 1, F.lit(step_us))).alias("_tk"),
-    ).select(
+    # Each point emits itself and the grid times before its successor, in one pass.
+    grid = F.when(F.col("_t2").isNull() | (t2 - t1 <= step_us), F.array(t1)).otherwise(
+        F.sequence(t1, t2 - 1, F.lit(step_us))
+    )
+    exploded = pairs.select("_p", "_t", "_v", "_t2", "_v2", F.explode(grid).alias("_tk"))
+    observed = F.col("_tk") == t1
+    value = F.when(observed, F.col("_v")).otherwise(
+        F.col("_v") + (F.col("_v2") - F.col("_v")) * (F.col("_tk") - t1) / (t2 - t1)
+    )
+    return exploded.select(
         F.timestamp_micros("_tk").alias(time_col),
         F.col("_p").alias(partition_col),
-        (F.col("_v") + (F.col("_v2") - F.col("_v")) * (F.col("_tk") - t1) / (t2 - t1)).alias(value_col),
-        F.lit(True).alias("interpolated"),
+        value.alias(value_col),
+        (~observed).alias("interpolated"),
     )
-    return observed.unionByName(filled)

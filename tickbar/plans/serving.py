@@ -419,3 +419,42 @@ r AS (SELECT window_start AS time, symbol AS metric, total_volume AS value FROM
       WHERE window_start BETWEEN TIMESTAMPTZ '{PANEL_NOW}+00' - INTERVAL 30 MINUTE AND TIMESTAMPTZ '{PANEL_NOW}+00')
 SELECT time, metric, value, sum(value) OVER (PARTITION BY metric) AS symbol_total FROM r ORDER BY time, metric
 """
+
+
+def _bridged_sql(value_expr: str, point_filter: str, span: str) -> str:
+    """DuckDB SQL of bridged points of current bars in ``[now - span, now]``."""
+    return f"""{_CUR},
+r AS (SELECT * FROM cur WHERE window_start BETWEEN TIMESTAMPTZ '{PANEL_NOW}+00' - INTERVAL {span}
+                                              AND TIMESTAMPTZ '{PANEL_NOW}+00'),
+pts AS (SELECT window_start AS t, {value_expr} AS v, symbol AS m FROM r WHERE {point_filter}),
+nxt AS (SELECT m, t, v, lead(t) OVER (PARTITION BY m ORDER BY t) AS t2,
+               lead(v) OVER (PARTITION BY m ORDER BY t) AS v2 FROM pts),
+lines AS (
+  SELECT t AS time, m AS metric, v AS value, false AS interpolated FROM nxt
+  UNION ALL
+  SELECT g.tk, m, v + (v2 - v) * (epoch_us(g.tk) - epoch_us(t)) / (epoch_us(t2) - epoch_us(t)), true
+  FROM nxt, LATERAL (SELECT unnest(generate_series(t + INTERVAL 1 MINUTE, t2 - INTERVAL 1 MICROSECOND,
+                                                   INTERVAL 1 MINUTE)) AS tk) g
+  WHERE t2 IS NOT NULL AND t2 > t + INTERVAL 1 MINUTE)"""
+
+
+PRICE_PANEL_SQL = _bridged_sql("average_price", "average_price IS NOT NULL", "30 MINUTE") + """,
+legend AS (SELECT symbol AS metric, arg_max_null(average_price, window_start) AS last_value,
+                  max(average_price) AS max_value, min(average_price) AS min_value FROM r GROUP BY symbol)
+SELECT l.time, l.metric, l.value, l.interpolated, g.last_value, g.max_value, g.min_value
+FROM lines l LEFT JOIN legend g ON l.metric = g.metric ORDER BY l.time, l.metric
+"""
+
+SWING_PANEL_SQL = _bridged_sql("price_swing_pct", "price_swing_pct IS NOT NULL AND NOT isnan(price_swing_pct)",
+                               "30 MINUTE") + """,
+maxima AS (SELECT symbol AS metric, max(price_swing_pct) AS max_swing FROM r GROUP BY symbol)
+SELECT l.time, l.metric, l.value, l.interpolated,
+       CASE WHEN l.value >= 1.5 THEN 'red' WHEN l.value < 1.5 THEN 'green' END AS band, x.max_swing
+FROM lines l LEFT JOIN maxima x ON l.metric = x.metric ORDER BY l.time, l.metric
+"""
+
+LOG_PRICE_PANEL_SQL = _bridged_sql("average_price", "average_price > 0", "3 HOUR") + """
+SELECT time, metric, value, CASE WHEN isnan(value) THEN value WHEN value > 0 THEN log10(value) END AS log_value,
+       interpolated
+FROM lines ORDER BY time, metric
+"""

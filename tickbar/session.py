@@ -43,3 +43,19 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy row work (JSON parsing, Avro decoding).
+
+    A batch scan yields one task per file split; a few large unsplittable files would
+    leave most cores idle. When the plan has fewer partitions than the session's default
+    parallelism, rows are spread round-robin; otherwise (the usual case at scale) the
+    frame is returned unchanged and no shuffle is added. Streams are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -137,13 +137,8 @@ def write_versions(versions: DataFrame, root: str) -> None:
         pass
     rows = versions.select(*BAR_COLUMNS, F.col("batch_id").cast("bigint"))
     rows.write.mode("append").parquet(f"{root}/data-{gen}")
-    new_ids = spark.read.schema(BAR_VERSION_SCHEMA).parquet(f"{root}/data-{gen}").select("batch_id").distinct()
-    try:
-        done = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/commits-{gen}")
-        new_ids = new_ids.join(done, "batch_id", "left_anti")
-    except Exception:
-        pass
-    new_ids.coalesce(1).write.mode("append").parquet(f"{root}/commits-{gen}")
+    # The ids are committed only after every row is written.
+    rows.select("batch_id").distinct().write.mode("append").parquet(f"{root}/commits-{gen}")
 
 
 def read_bar_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -60,10 +60,17 @@ def decoded_stream(messages: DataFrame, registry: DataFrame, topic: str) -> Data
     return tp.typed_trades(observed.where(F.col("decoded")))
 
 
+def with_watermark(trades: DataFrame, delay: str = "1 minute", time_col: str = "trade_timestamp") -> DataFrame:
+    """Bound the job's state: one watermark on trade time for all symbols. A window's
+    state is dropped, and later trades for it are ignored, once the watermark passes
+    the window's end."""
+    return trades.withWatermark(time_col, delay)
+
+
 def bar_stream(cfg: BarJobConfig) -> DataFrame:
     """The enriched, flagged bar stream of the job, before the sink."""
     trades = decoded_stream(cfg.messages, cfg.registry, cfg.topic)
-    watermarked = trades.withWatermark("trade_timestamp", cfg.watermark)
+    watermarked = with_watermark(trades, cfg.watermark)
     bars = aggregate_bars(watermarked, cfg.window)
     if cfg.only_anomalies:
         bars = bars.where(F.col("is_anomaly"))
@@ -92,6 +99,13 @@ def run_until_done(query: StreamingQuery) -> dict:
     """Wait for a query with an ``availableNow`` or ``once`` trigger; return a summary of
     its progress: input rows, rows dropped behind the watermark, undecodable messages."""
     query.awaitTermination()
+    return late_data_report(query)
+
+
+def late_data_report(query: StreamingQuery) -> dict:
+    """What the query's recent micro-batches dropped or set aside: input rows, rows the
+    watermark filtered out (counted after partial aggregation, so per window and
+    symbol, not per trade) and undecodable messages."""
     progress = [json.loads(p.json) if hasattr(p, "json") else p for p in (query.recentProgress or [])]
     summary = {"batches": len(progress), "input_rows": 0, "dropped_by_watermark": 0, "undecodable": 0}
     for p in progress:
