@@ -133,3 +133,12 @@ def test_late_trade_report_model(spark):
     trades = spark.createDataFrame(data, "partition int, offset long, symbol string, trade_timestamp timestamp, timestamp timestamp")
     late = [(r.offset,) for r in bar_job.late_trade_report(trades).collect()]
     assert late == [(12,)]
+
+
+def test_bar_job_progress(spark, sf01):
+    out = sj.bar_job_progress(spark, sf01).collect()
+    assert out and out[0].batch_id == 0
+    from conftest import duck
+    n = duck(sf01).execute("SELECT count(*) FROM trade_messages").fetchone()[0]
+    assert sum(r.input_rows for r in out) == n
+    assert sum(r.undecodable for r in out) > 0

@@ -86,3 +86,27 @@ def stream_frames_to_topic(spark: SparkSession, tables_dir: str, version: int =
     query = ij.start_ingest_job(frames, sid, schema, f"{run}/topic", f"{run}/checkpoint")
     query.awaitTermination()
     return ij.published_messages(spark, f"{run}/topic").select("key", "value")
+
+
+def bar_job_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch of the streaming bar job over the topic: input messages,
+    undecodable ones, rows the watermark dropped and bars held in state, from the
+    query's progress reports (one small row per batch)."""
+    root = new_run_dir(spark, "bar-progress")
+    query = bj.start_bar_job(_config(spark, tables_dir, root))
+    query.awaitTermination()
+    rows = []
+    for p in bj.progress_reports(query):
+        ops = p.get("stateOperators") or []
+        metrics = (p.get("observedMetrics") or {}).get(bj.DECODE_METRICS) or {}
+        rows.append((
+            int(p["batchId"]),
+            int(p.get("numInputRows") or 0),
+            int(metrics.get("undecodable") or 0),
+            sum(int(o.get("numRowsDroppedByWatermark") or 0) for o in ops),
+            sum(int(o.get("numRowsTotal") or 0) for o in ops),
+            sum(int(o.get("numRowsUpdated") or 0) for o in ops),
+        ))
+    schema = ("batch_id bigint, input_rows bigint, undecodable bigint, dropped_by_watermark bigint, "
+              "state_rows bigint, updated_bars bigint")
+    return spark.createDataFrame(rows, schema)

@@ -102,11 +102,16 @@ def run_until_done(query: StreamingQuery) -> dict:
     return late_data_report(query)
 
 
+def progress_reports(query: StreamingQuery) -> list[dict]:
+    """The query's recent progress reports as plain dictionaries."""
+    return [json.loads(p.json) if hasattr(p, "json") else p for p in (query.recentProgress or [])]
+
+
 def late_data_report(query: StreamingQuery) -> dict:
     """What the query's recent micro-batches dropped or set aside: input rows, rows the
     watermark filtered out (counted after partial aggregation, so per window and
     symbol, not per trade) and undecodable messages."""
-    progress = [json.loads(p.json) if hasattr(p, "json") else p for p in (query.recentProgress or [])]
+    progress = progress_reports(query)
     summary = {"batches": len(progress), "input_rows": 0, "dropped_by_watermark": 0, "undecodable": 0}
     for p in progress:
         summary["input_rows"] += int(p.get("numInputRows", 0) or 0)
