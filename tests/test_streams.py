@@ -142,3 +142,26 @@ def test_bar_job_progress(spark, sf01):
     n = duck(sf01).execute("SELECT count(*) FROM trade_messages").fetchone()[0]
     assert sum(r.input_rows for r in out) == n
     assert sum(r.undecodable for r in out) > 0
+
+
+def test_stream_ingest_restart_neither_loses_nor_repeats(spark, sf01):
+    from tickbar.session import table_path
+    from tickbar.sources.frames import read_frames
+    from tickbar.streaming import ingest_job
+
+    landed = tempfile.mkdtemp(prefix="run-frames-")
+    frames = read_frames(spark, table_path(sf01, "trade_frames"))
+    cut = F.lit(datetime(2024, 6, 3, 12, tzinfo=timezone.utc))
+    frames.where(F.col("received_at") < cut).coalesce(1).write.mode("append").parquet(landed)
+    time.sleep(1.1)
+    frames.where(F.col("received_at") >= cut).coalesce(1).write.mode("append").parquet(landed)
+    sid, schema = tj.subject_schema(spark, sf01, 1)
+    run = tempfile.mkdtemp(prefix="run-ingest-")
+    stream = read_frames(spark, landed, streaming=True, max_files_per_trigger=1)
+    first = ingest_job.start_ingest_job(stream, sid, schema, f"{run}/topic", f"{run}/ck", trigger={"processingTime": "1 second"})
+    bar_job.stop_after_first_batch(first)
+    stream = read_frames(spark, landed, streaming=True, max_files_per_trigger=1)
+    ingest_job.start_ingest_job(stream, sid, schema, f"{run}/topic", f"{run}/ck").awaitTermination()
+    published = sorted((bytes(r.key), bytes(r.value)) for r in ingest_job.published_messages(spark, f"{run}/topic").collect())
+    batch = sorted((bytes(r.key), bytes(r.value)) for r in tj.ingest_frames_to_topic(spark, sf01).collect())
+    assert published == batch

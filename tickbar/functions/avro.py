@@ -291,8 +291,8 @@ def decode_bodies(
         if name not in kinds:
             raise ValueError(f"field {name} is in no schema")
     _ship_with_tasks()
-    extra = [c for c in ([schema_id_col] if schema_id_col else []) if c not in keep]
-    in_schema = frame.select(*keep, value_col, *extra).schema
+    inputs = list(dict.fromkeys([*keep, value_col, *([schema_id_col] if schema_id_col else [])]))
+    in_schema = frame.select(*inputs).schema
     out_fields = [in_schema[c] for c in keep]
     out_fields += [T.StructField(rename.get(n, n), SPARK_TYPES[kinds[n]]) for n in target_fields]
     out_fields.append(T.StructField("decoded", T.BooleanType(), False))
@@ -338,7 +338,7 @@ def decode_bodies(
 
     from ..session import spread_for_cpu
 
-    return spread_for_cpu(frame.select(*keep, value_col, *extra)).mapInArrow(
+    return spread_for_cpu(frame.select(*inputs)).mapInArrow(
         decode_batches, out_schema
     )
 
