@@ -74,17 +74,20 @@ def parse_record_schema(schema_json: str) -> list[AvroField]:
 # ---------------------------------------------------------------------------
 
 
-def zigzag_varint(value: Column) -> Column:
-    """Avro ``long`` encoding of a bigint column: zig-zag, then 7-bit little-endian groups.
-
-    The byte count comes from the bit length of the zig-zag value (``bin`` prints a
-    negative long in all 64 bits, which is right for the unsigned reading). Bytes 0-7
-    are packed into one long and bytes 8-9 into another, each printed once in hex; the
-    first ``2 * n`` hex digits are the encoding.
-    """
+def _zigzag(value: Column) -> Column:
     x = value.cast("bigint")
-    zz = F.shiftleft(x, 1).bitwiseXOR(F.shiftright(x, 63))
-    n = F.greatest(F.lit(1), F.ceil(F.length(F.bin(zz)) / 7).cast("int"))
+    return F.shiftleft(x, 1).bitwiseXOR(F.shiftright(x, 63))
+
+
+def _varint_length(zz: Column) -> Column:
+    """Bytes needed for a zig-zag value: its bit length (``bin`` prints a negative long
+    in all 64 bits, right for the unsigned reading) in groups of seven."""
+    return F.greatest(F.lit(1), F.ceil(F.length(F.bin(zz)) / 7).cast("int"))
+
+
+def _varint_bytes(zz: Column, n: Column) -> Column:
+    """The ``n`` varint bytes of a zig-zag value: bytes 0-7 packed into one long and
+    bytes 8-9 into another, each printed once in hex, cut to ``2 * n`` digits."""
 
     def byte(k: int) -> Column:
         group = F.shiftrightunsigned(zz, 7 * k).bitwiseAND(F.lit(0x7F))
@@ -98,6 +101,12 @@ def zigzag_varint(value: Column) -> Column:
     return F.unhex(digits.substr(F.lit(1), n * 2))
 
 
+def zigzag_varint(value: Column) -> Column:
+    """Avro ``long`` encoding of a bigint column: zig-zag, then 7-bit little-endian groups."""
+    zz = _zigzag(value)
+    return _varint_bytes(zz, _varint_length(zz))
+
+
 def encode_string(text: Column) -> Column:
     raw = F.encode(text, "UTF-8")
     return F.concat(zigzag_varint(F.octet_length(raw)), raw)
@@ -126,11 +135,52 @@ def encode_record(columns: dict[str, Column], fields: list[AvroField]) -> Column
     """Avro binary body of a record: the fields' encodings concatenated in schema order.
 
     ``columns`` maps each schema field name to the column holding its value. A NULL in
-    a non-union field makes the body NULL (the record cannot be written).
+    a non-union field makes the body NULL (the record cannot be written). For wide
+    records prefer ``with_avro_body``, which keeps the generated code small.
     """
     return F.concat(*[encode_field(columns[f.name], f) for f in fields])
 
 
+def with_avro_body(df: DataFrame, columns: dict[str, Column], fields: list[AvroField], out_col: str = "body",
+                   prefix: Column | None = None) -> DataFrame:
+    """Add the Avro body of each row (optionally after a ``prefix``) as ``out_col``.
+
+    Runs in two projections: the first computes each field's raw bytes or zig-zag
+    value and its varint byte count, the second assembles the bytes. Each field's
+    expressions then read plain columns, which keeps every generated method small.
+    """
+    staged = []
+    parts = []
+    for i, f in enumerate(fields):
+        value = columns[f.name]
+        if f.kind in ("string", "bytes"):
+            raw = F.encode(value, "UTF-8") if f.kind == "string" else value
+            staged += [raw.alias(f"_raw{i}"), _zigzag(F.octet_length(raw)).alias(f"_zz{i}")]
+            payload = lambda i=i: F.concat(_varint_bytes(F.col(f"_zz{i}"), F.col(f"_n{i}")), F.col(f"_raw{i}"))
+        elif f.kind in ("int", "long"):
+            staged += [_zigzag(value).alias(f"_zz{i}")]
+            payload = lambda i=i: _varint_bytes(F.col(f"_zz{i}"), F.col(f"_n{i}"))
+        elif f.kind == "boolean":
+            staged += [value.alias(f"_b{i}")]
+            payload = lambda i=i: F.when(F.col(f"_b{i}"), F.unhex(F.lit("01"))).otherwise(F.unhex(F.lit("00")))
+        else:
+            raise ValueError(f"encoding {f.kind} is not supported")
+        if f.null_branch is not None:
+            staged.append(value.isNull().alias(f"_null{i}"))
+            null_idx = F.unhex(F.lit("%02X" % (2 * f.null_branch)))
+            value_idx = F.unhex(F.lit("%02X" % (2 * (1 - f.null_branch))))
+            parts.append(lambda i=i, payload=payload, null_idx=null_idx, value_idx=value_idx: F.when(
+                F.col(f"_null{i}"), null_idx).otherwise(F.concat(value_idx, payload())))
+        else:
+            parts.append(payload)
+    base = df.select("*", *staged)
+    with_n = base.select("*", *[_varint_length(F.col(f"_zz{i}")).alias(f"_n{i}")
+                                for i, f in enumerate(fields) if f.kind != "boolean"])
+    body = F.concat(*([prefix] if prefix is not None else []), *[p() for p in parts])
+    temps = [c for c in with_n.columns if c not in df.columns]
+    return with_n.select("*", body.alias(out_col)).drop(*temps)
+
+
 def frame_header(schema_id: int | Column) -> Column:
     """Wire header: a zero magic byte and the schema id as 4 big-endian bytes."""
     sid = F.lit(schema_id) if isinstance(schema_id, int) else schema_id

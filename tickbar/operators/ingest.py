@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.amounts import decimal_text_to_double
-from ..functions.avro import encode_record, frame_header, parse_record_schema
+from ..functions.avro import frame_header, parse_record_schema, with_avro_body
 from ..functions.frames import ACCEPTED, is_json_object, message_key, with_contract, with_trade_payload
 from ..schemas import CONFORMED_TRADE_SCHEMA, TRADE_FIELD_NAMES
 from ..session import spread_for_cpu
@@ -93,7 +93,7 @@ def encode_avro(trades: DataFrame, schema_text: str) -> DataFrame:
     if missing:
         raise ValueError(f"trades lack required fields {missing}")
     cols = {f.name: by_wire.get(f.name, F.lit(None).cast("string")) for f in fields}
-    return trades.select("symbol", "trade_ms", encode_record(cols, fields).alias("body"))
+    return with_avro_body(trades, cols, fields, "body").select("symbol", "trade_ms", "body")
 
 
 def frame_payload(bodies: DataFrame, schema_id: int, body_col: str = "body") -> DataFrame:
@@ -107,8 +107,8 @@ def to_messages(trades: DataFrame, schema_id: int, schema_text: str) -> DataFram
     fields = parse_record_schema(schema_text)
     by_wire = {wire: F.col(ours) for wire, ours in TRADE_FIELD_NAMES.items() if ours in trades.columns}
     cols = {f.name: by_wire.get(f.name, F.lit(None).cast("string")) for f in fields}
-    value = F.concat(frame_header(schema_id), encode_record(cols, fields))
-    return trades.select(message_key("symbol").alias("key"), value.alias("value"))
+    framed = with_avro_body(trades, cols, fields, "_message", prefix=frame_header(schema_id))
+    return framed.select(message_key("symbol").alias("key"), F.col("_message").alias("value"))
 
 
 def ingest_outcomes(frames: DataFrame, schema_id: int, schema_text: str, partitions: int) -> DataFrame:
@@ -120,12 +120,13 @@ def ingest_outcomes(frames: DataFrame, schema_id: int, schema_text: str, partiti
     fields = parse_record_schema(schema_text)
     by_wire = {wire: F.col(ours) for wire, ours in TRADE_FIELD_NAMES.items() if ours in checked.columns}
     cols = {f.name: by_wire.get(f.name, F.lit(None).cast("string")) for f in fields}
+    checked = with_avro_body(checked, cols, fields, "_message", prefix=frame_header(schema_id))
     key = message_key("symbol")
     return checked.select(
         F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
         F.when(ok, F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")).alias("partition"),
         F.when(ok, key).alias("key"),
-        F.when(ok, F.concat(frame_header(schema_id), encode_record(cols, fields))).alias("value"),
+        F.when(ok, F.col("_message")).alias("value"),
         F.when(~ok, F.col("received_at")).alias("received_at"),
         F.when(~ok, F.col("value")).alias("frame"),
         "reject_reason",
