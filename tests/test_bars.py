@@ -160,3 +160,17 @@ def test_bar_measures_on_hand_made_trades(spark):
     g0 = get("GGG", m0)
     assert math.isnan(g0.high_price) and g0.low_price == 3.0 and math.isnan(g0.price_swing_pct) and g0.is_anomaly
     assert len(rows) == 8
+
+
+def test_read_metadata_from_csv(spark, tmp_path):
+    from tickbar.sources.metadata import read_metadata
+
+    # A small made-up dimension: one repeated row, one symbol whose rows disagree.
+    csv = tmp_path / "assets.csv"
+    csv.write_text("symbol,asset_name,category\nAAA,Alpha,Core\nBBB,Beta,Core\nBBB,Beta,Utility\n"
+                   "CCC,Gamma,Utility\nCCC,Gamma,Utility\nDDD,Delta,\n")
+    out = {r.symbol: r for r in read_metadata(spark, str(csv)).collect()}
+    assert (out["AAA"].asset_name, out["AAA"].category, out["AAA"].conflict) == ("Alpha", "Core", False)
+    assert (out["BBB"].asset_name, out["BBB"].category, out["BBB"].conflict) == (None, None, True)
+    assert (out["CCC"].asset_name, out["CCC"].conflict) == ("Gamma", False)
+    assert out["DDD"].category is None and out["DDD"].conflict is False

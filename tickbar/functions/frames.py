@@ -64,49 +64,13 @@ def _member(v: Column, name: str) -> Column:
     )
 
 
-def _is_json_null(member: Column) -> Column:
-    return F.coalesce(F.is_variant_null(member), F.lit(False))
-
-
 def _number_token(raw: Column, name: str) -> Column:
-    """The first number token written as the value of member ``name`` in the raw text."""
-    pattern = '"' + name + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
-    return F.regexp_extract(raw, pattern, 1)
-
-
-def member_text(member: Column, raw: Column | None = None, name: str | None = None) -> Column:
-    """Text of a member: a string unchanged, JSON null as '', any other value as its JSON text.
+    """The first number token written as the value of member ``name`` in the raw text.
 
     A VARIANT keeps a number's value but not its spelling (``50797.0`` reads back as
-    ``50797``). When the raw frame text and the member name are given, a numeric
-    member takes the token as written in the frame, provided it parses to the same
-    value; otherwise the value's JSON rendering is used.
-    """
-    kind = F.schema_of_variant(member)
-    text = F.when(member.isNull(), F.lit(None).cast("string")).when(_is_json_null(member), F.lit("")).when(
-        kind == F.lit("STRING"), F.try_variant_get(member, "$", "string")
-    )
-    if raw is not None and name is not None:
-        token = _number_token(raw, name)
-        same_value = token.try_cast("double") == F.try_variant_get(member, "$", "double")
-        text = text.when(kind.rlike(_NUMBER_TYPES) & (token != F.lit("")) & F.coalesce(same_value, F.lit(False)), token)
-    return text.otherwise(F.to_json(member))
-
-
-def member_long(member: Column) -> Column:
-    """A member coerced to a 64-bit integer, or NULL when it cannot be.
-
-    Integers pass; other numbers are truncated toward zero; text passes only when it is
-    an optional sign followed by digits. Booleans, null, fractional text, text with
-    spaces and out-of-range values give NULL.
-    """
-    kind = F.schema_of_variant(member)
-    text = F.try_variant_get(member, "$", "string")
-    return (
-        F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(member, "$", "bigint"))
-        .when((kind == F.lit("STRING")) & text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
-        .otherwise(F.lit(None).cast("bigint"))
-    )
+    ``50797``); the contract wants the JSON text, so it is taken from the frame."""
+    pattern = '"' + name + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+    return F.regexp_extract(raw, pattern, 1)
 
 
 def is_object_variant(v: Column) -> Column:
