@@ -139,3 +139,17 @@ def anomaly_rate_by_category(bars: DataFrame) -> DataFrame:
 def current_key_count(store: DataFrame) -> DataFrame:
     """Bar count straight from a versioned store: distinct keys, two columns read."""
     return bar_count(store.select(*BAR_KEY).distinct())
+
+
+def alert_feed(bars: DataFrame, start, end, only_anomalies: bool = False) -> DataFrame:
+    """Average price of every bar whose window starts in ``[start, end]``, newest first
+    (symbol breaking ties), as ``(time, metric, value)``; with ``only_anomalies`` just
+    the flagged bars. Without it the feed lists every bar, whatever its title says."""
+    from .bar_store import in_time_range
+
+    ranged = in_time_range(bars, start, end)
+    if only_anomalies:
+        ranged = ranged.where(F.col("is_anomaly"))
+    return ranged.select(
+        F.col("window_start").alias("time"), F.col("symbol").alias("metric"), F.col("average_price").alias("value")
+    ).orderBy(F.col("time").desc(), F.col("metric").asc())

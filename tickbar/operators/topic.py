@@ -168,3 +168,16 @@ def schema_id_census(messages: DataFrame, registry: DataFrame, topic: str) -> Da
     ids = registry.select(F.col("schema_id").cast("bigint").alias("schema_id"), "subject", "version").distinct()
     out = per_id.join(F.broadcast(ids) if ids.limit(100_001).count() <= 100_000 else ids, "schema_id", "left")
     return out.select("schema_id", "subject", "version", "messages", "decoded", "first_time", "last_time")
+
+
+def flatten_record(decoded: DataFrame, struct_col: str = "data") -> DataFrame:
+    """Expand a decoded record struct (as ``from_avro`` returns it) into columns named
+    as here (``e`` -> ``event_type`` ...), matching fields by position so the wire names
+    ``e`` and ``E`` never meet in one case-insensitive namespace."""
+    fields = decoded.schema[struct_col].dataType.fields
+    rest = [c for c in decoded.columns if c != struct_col]
+    names = [TRADE_FIELD_NAMES.get(f.name, f.name) for f in fields]
+    target = ", ".join(f"{n}: {f.dataType.simpleString()}" for n, f in zip(names, fields))
+    return decoded.select(*rest, F.col(struct_col).cast(f"struct<{target}>").alias(struct_col)).select(
+        *rest, f"{struct_col}.*"
+    )

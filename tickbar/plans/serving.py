@@ -199,11 +199,7 @@ ORDER BY time DESC, metric ASC
 def alert_feed(spark: SparkSession, tables_dir: str, start: str = RANGE_START, end: str = RANGE_END,
                only_anomalies: bool = False) -> DataFrame:
     bars = bs.current_bars_in_range(_store(spark, tables_dir), start, end)
-    if only_anomalies:
-        bars = bars.where(F.col("is_anomaly"))
-    return bars.select(
-        F.col("window_start").alias("time"), F.col("symbol").alias("metric"), F.col("average_price").alias("value")
-    ).orderBy(F.col("time").desc(), F.col("metric").asc())
+    return sm.alert_feed(bars, start, end, only_anomalies)
 
 
 PRICE_SUMMARY_SQL = f"""{_CUR}
