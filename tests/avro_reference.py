@@ -2,7 +2,7 @@
 
 import json
 
-from conftest import duck
+from tb_helpers import duck
 
 
 class Short(Exception):

@@ -1,12 +1,9 @@
-import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["trade_frames", "trade_messages", "schema_versions", "asset_metadata", "bar_store", "events"]
-
 
 def data_root() -> str:
     root = os.environ["TEST_DATA_DIR"]
@@ -41,64 +38,3 @@ def sf01():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")
-
-
-def duck(tables_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    import datetime as dt
-
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return v
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=dt.timezone.utc)
-        return v.astimezone(dt.timezone.utc)
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    return v
-
-
-def _close(a, b, rel=1e-9):
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-12)
-    return a == b
-
-
-def _sort_key(row):
-    return tuple((0, "") if v is None else (1, repr(v)) if not isinstance(v, (int, float)) else (1, "%.6e" % v) for v in row)
-
-
-def assert_same_rows(spark_rows, duck_rows, ordered=False, rel=1e-9):
-    a = [tuple(_norm(v) for v in r) for r in spark_rows]
-    b = [tuple(_norm(v) for v in r) for r in duck_rows]
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
-    if not ordered:
-        a = sorted(a, key=_sort_key)
-        b = sorted(b, key=_sort_key)
-    for i, (ra, rb) in enumerate(zip(a, b)):
-        assert len(ra) == len(rb), f"row {i} widths differ: {ra} vs {rb}"
-        for x, y in zip(ra, rb):
-            assert _close(x, y, rel), f"row {i} differs:\n spark {ra}\n ref   {rb}"
-
-
-def compare_with_sql(df, sql: str, tables_dir: str, ordered=False, rel=1e-9):
-    con = duck(tables_dir)
-    expected = con.execute(sql).fetchall()
-    actual = [tuple(r) for r in df.collect()]
-    assert_same_rows(actual, expected, ordered=ordered, rel=rel)
-    return actual

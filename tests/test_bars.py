@@ -11,7 +11,7 @@ from tickbar.plans import bars as bj
 from tickbar.plans import serving as sv
 
 from avro_reference import duck_with_trades
-from conftest import assert_same_rows, compare_with_sql
+from tb_helpers import assert_same_rows, compare_with_sql
 
 _AMOUNT = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 

@@ -7,7 +7,7 @@ import pytest
 from tickbar.functions.frames import with_contract
 from tickbar.plans import ingest as ij
 
-from conftest import compare_with_sql, duck
+from tb_helpers import compare_with_sql, duck
 
 CASES = [
     ("read_frames", ij.read_frames, ij.READ_FRAMES_SQL),

@@ -4,7 +4,7 @@ import pytest
 
 from tickbar.plans import serving as sv
 
-from conftest import compare_with_sql
+from tb_helpers import compare_with_sql
 
 CASES = [
     ("current_bars", sv.current_bars, sv.CURRENT_BARS_SQL, False),
@@ -38,6 +38,7 @@ CASES = [
     ("price_panel", sv.price_panel, sv.PRICE_PANEL_SQL, True),
     ("swing_panel", sv.swing_panel, sv.SWING_PANEL_SQL, True),
     ("log_price_panel", sv.log_price_panel, sv.LOG_PRICE_PANEL_SQL, True),
+    ("bar_gap_report", sv.bar_gap_report, sv.BAR_GAP_REPORT_SQL, False),
 ]
 
 
@@ -49,7 +50,7 @@ def test_serving_job_matches_reference_sql(spark, request, which, name, job, sql
 
 
 def test_split_series_columns_and_values(spark, sf01):
-    from conftest import duck
+    from tb_helpers import duck
 
     out = sv.split_series(spark, sf01)
     symbols = sv.default_split_symbols(spark, sf01)

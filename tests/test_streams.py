@@ -18,7 +18,7 @@ from tickbar.sources import bar_table as bt
 from tickbar.sources.topic import read_topic
 from tickbar.streaming import bar_job
 
-from conftest import assert_same_rows
+from tb_helpers import assert_same_rows
 
 
 def rows(df):
@@ -138,7 +138,7 @@ def test_late_trade_report_model(spark):
 def test_bar_job_progress(spark, sf01):
     out = sj.bar_job_progress(spark, sf01).collect()
     assert out and out[0].batch_id == 0
-    from conftest import duck
+    from tb_helpers import duck
     n = duck(sf01).execute("SELECT count(*) FROM trade_messages").fetchone()[0]
     assert sum(r.input_rows for r in out) == n
     assert sum(r.undecodable for r in out) > 0

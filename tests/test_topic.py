@@ -10,7 +10,7 @@ from tickbar.plans import ingest as ij
 from tickbar.plans import topic as tj
 
 from avro_reference import Short, read_record, reference_decode, registry
-from conftest import assert_same_rows, compare_with_sql, duck
+from tb_helpers import assert_same_rows, compare_with_sql, duck
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])

@@ -132,23 +132,15 @@ def split_series(series: DataFrame, symbols: list[str]) -> DataFrame:
     return wide.select("time", *[F.col(f"`{s}`").cast("double").alias(s) for s in symbols])
 
 
-def bridge_gaps(series: DataFrame, step: str | timedelta = "1 minute", bucket_seconds: int = 86400,
-                partition_col: str = "metric", time_col: str = "time", value_col: str = "value") -> DataFrame:
-    """Fill the gaps between consecutive points of each metric by linear interpolation.
-
-    For consecutive points ``(t1, v1)``, ``(t2, v2)`` of a metric, every time
-    ``t1 + k * step < t2`` with ``k >= 1`` gets ``v1 + (v2 - v1) * (t - t1) / (t2 - t1)``;
-    nothing is added before the first or after the last point. Observed points keep
-    their values and ``interpolated`` is false for them. Points with a NULL value are
-    not points.
+def next_points(series: DataFrame, bucket_seconds: int = 86400, partition_col: str = "metric",
+                time_col: str = "time", value_col: str = "value") -> DataFrame:
+    """Each non-NULL point of a metric with the metric's next point: ``_p, _t, _v, _t2, _v2``
+    (``_t2``/``_v2`` NULL for the last point).
 
     A metric may hold a large share of all points, so the next point is found within
-    ``(metric, time bucket)`` partitions; only the last point of a bucket looks into
-    the next non-empty bucket, through a table of one row per bucket.
+    ``(metric, time bucket)`` partitions; only the last point of a bucket looks into the
+    next non-empty bucket, through a table of one row per bucket.
     """
-    step_seconds = int(parse_duration(step).total_seconds())
-    if step_seconds <= 0:
-        raise ValueError("step must be positive")
     points = series.where(F.col(value_col).isNotNull()).select(
         F.col(partition_col).alias("_p"), F.col(time_col).alias("_t"), F.col(value_col).alias("_v")
     )
@@ -165,11 +157,28 @@ def bridge_gaps(series: DataFrame, step: str | timedelta = "1 minute", bucket_se
     bucket_next = firsts.select(
         "_p", "_b", F.lead("_first").over(Window.partitionBy("_p").orderBy("_b")).alias("_next")
     )
-    pairs = with_next.join(bucket_next, ["_p", "_b"], "left").select(
+    return with_next.join(bucket_next, ["_p", "_b"], "left").select(
         "_p", "_t", "_v",
         F.coalesce("_t2", "_next._t").alias("_t2"),
         F.when(F.col("_t2").isNull(), F.col("_next._v")).otherwise(F.col("_v2")).alias("_v2"),
     )
+
+
+def bridge_gaps(series: DataFrame, step: str | timedelta = "1 minute", bucket_seconds: int = 86400,
+                partition_col: str = "metric", time_col: str = "time", value_col: str = "value") -> DataFrame:
+    """Fill the gaps between consecutive points of each metric by linear interpolation.
+
+    For consecutive points ``(t1, v1)``, ``(t2, v2)`` of a metric, every time
+    ``t1 + k * step < t2`` with ``k >= 1`` gets ``v1 + (v2 - v1) * (t - t1) / (t2 - t1)``;
+    nothing is added before the first or after the last point. Observed points keep
+    their values and ``interpolated`` is false for them. Points with a NULL value are
+    not points. Successors are found as in ``next_points``, so no metric's whole
+    history meets in one task.
+    """
+    step_seconds = int(parse_duration(step).total_seconds())
+    if step_seconds <= 0:
+        raise ValueError("step must be positive")
+    pairs = next_points(series, bucket_seconds, partition_col, time_col, value_col)
     t1 = F.unix_micros("_t")
     t2 = F.unix_micros("_t2")
     step_us = step_seconds * 1_000_000
@@ -188,3 +197,20 @@ def bridge_gaps(series: DataFrame, step: str | timedelta = "1 minute", bucket_se
         value.alias(value_col),
         (~observed).alias("interpolated"),
     )
+
+
+def feed_gaps(series: DataFrame, step: str | timedelta = "1 minute", bucket_seconds: int = 86400) -> DataFrame:
+    """Runs of missing points: for consecutive points of a metric more than one ``step``
+    apart, the first and last missing grid time and how many steps are missing."""
+    step_us = int(parse_duration(step).total_seconds()) * 1_000_000
+    pairs = next_points(series, bucket_seconds).where(F.col("_t2").isNotNull())
+    gap_us = F.unix_micros("_t2") - F.unix_micros("_t")
+    missing = F.ceil(gap_us / F.lit(step_us)).cast("bigint") - 1
+    return pairs.where(gap_us > step_us).select(
+        F.col("_p").alias("metric"),
+        F.col("_t").alias("last_seen"),
+        F.col("_t2").alias("next_seen"),
+        F.timestamp_micros(F.unix_micros("_t") + step_us).alias("first_missing"),
+        F.timestamp_micros(F.unix_micros("_t") + missing * step_us).alias("last_missing"),
+        missing.alias("missing_steps"),
+    )

@@ -391,9 +391,6 @@ def replayed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bs.replayed_batches(_store(spark, tables_dir))
 
 
-PRICE_PANEL_SQL = None  # bridging plus legend; tested against the bridging reference instead
-
-
 def price_panel(spark: SparkSession, tables_dir: str, now: str = PANEL_NOW) -> DataFrame:
     return panels.price_panel(_store(spark, tables_dir), now)
 
@@ -454,3 +451,19 @@ SELECT time, metric, value, CASE WHEN isnan(value) THEN value WHEN value > 0 THE
        interpolated
 FROM lines ORDER BY time, metric
 """
+
+
+BAR_GAP_REPORT_SQL = f"""{_CUR},
+nxt AS (SELECT symbol, window_start AS t, lead(window_start) OVER (PARTITION BY symbol ORDER BY window_start) AS t2
+        FROM cur WHERE average_price IS NOT NULL)
+SELECT symbol AS metric, t AS last_seen, t2 AS next_seen, t + INTERVAL 1 MINUTE AS first_missing,
+       t + (CAST(ceil((epoch_us(t2) - epoch_us(t)) / 60000000.0) AS BIGINT) - 1) * INTERVAL 1 MINUTE AS last_missing,
+       CAST(ceil((epoch_us(t2) - epoch_us(t)) / 60000000.0) AS BIGINT) - 1 AS missing_steps
+FROM nxt WHERE t2 IS NOT NULL AND t2 > t + INTERVAL 1 MINUTE
+"""
+
+
+def bar_gap_report(spark: SparkSession, tables_dir: str, step: str = "1 minute") -> DataFrame:
+    """Feed gaps per symbol: runs of minutes without a current bar (with a price)
+    between two bars that have one, with their first and last missing minute."""
+    return sr.feed_gaps(sr.price_series(_current(spark, tables_dir)), step)
