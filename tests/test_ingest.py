@@ -86,6 +86,10 @@ EDGE = [
     ("null", "not_object", None),
     ('"trade"', "not_object", None),
     (json.dumps(B) + " x", "not_object", None),
+    (json.dumps(B) + "}", "not_object", None),
+    (json.dumps(B) + "," + json.dumps(B), "not_object", None),
+    (json.dumps(B) + json.dumps(B), "not_object", None),
+    (" " + json.dumps(B) + "\n", None, ("trade", 1704067200001, "AAA", "100.50", "2", 1704067200000)),
     (json.dumps(B)[:-3], "not_object", None),
 ]
 

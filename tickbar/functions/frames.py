@@ -46,15 +46,17 @@ def _col(c: str | Column) -> Column:
 def is_json_object(value: str | Column, parsed: Column | None = None) -> Column:
     """True when the whole text parses as one JSON object (RFC 8259), else false.
 
-    Arrays, scalars, ``null``, empty, truncated or invalid text are not objects. Text
-    after the object is not allowed either. ``parsed`` may pass an existing
+    Arrays, scalars, ``null``, empty, truncated or invalid text are not objects. Spark's
+    JSON parsers stop after the first complete value, so text after the object (a
+    second object, a stray brace) is caught by reading the text wrapped in brackets,
+    which must be an array of exactly one element. ``parsed`` may pass an existing
     ``try_parse_json`` of the same text so it is not parsed twice.
     """
     value = _col(value)
     parsed = F.try_parse_json(value) if parsed is None else parsed
     starts = value.rlike(r"^[ \t\r\n]*\{")
-    ends = value.rlike(r"\}[ \t\r\n]*$")
-    return F.coalesce(starts & ends & parsed.isNotNull(), F.lit(False))
+    single = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(starts & single & parsed.isNotNull(), F.lit(False))
 
 
 def _member(v: Column, name: str) -> Column:
