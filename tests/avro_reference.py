@@ -78,7 +78,8 @@ def reference_decode(tables):
 
 
 def reference_trades(tables):
-    """Decoded topic trades as rows of (partition, offset, timestamp, symbol, price_raw, quantity_raw, trade_ms)."""
+    """Decoded topic trades as rows of
+    (partition, offset, timestamp, symbol, price_raw, quantity_raw, trade_ms, event_ms)."""
     reg = registry(tables)
     msgs = duck(tables).execute('SELECT partition, "offset", timestamp, value FROM trade_messages').fetchall()
     out = []
@@ -93,7 +94,7 @@ def reference_trades(tables):
             rec = read_record(value, 5, reg[sid][1])
         except Short:
             continue
-        out.append((part, off, ts, rec["s"], rec["p"], rec["q"], rec["T"]))
+        out.append((part, off, ts, rec["s"], rec["p"], rec["q"], rec["T"], rec["E"]))
     return out
 
 
@@ -103,6 +104,7 @@ def duck_with_trades(tables):
 
     con = duck(tables)
     df = pd.DataFrame(reference_trades(tables),
-                      columns=["partition", "offset", "timestamp", "symbol", "price_raw", "quantity_raw", "trade_ms"])
+                      columns=["partition", "offset", "timestamp", "symbol", "price_raw", "quantity_raw", "trade_ms",
+                               "event_ms"])
     con.register("topic_trades_raw", df)
     return con

@@ -22,7 +22,7 @@ def _typed(col):
 
 TOPIC_TYPED = f"""
 SELECT partition, "offset", timestamp, symbol, {_typed('price_raw')} AS price, {_typed('quantity_raw')} AS quantity,
-       CAST(make_timestamp(trade_ms * 1000) AS TIMESTAMPTZ) AS ts, trade_ms
+       CAST(make_timestamp(trade_ms * 1000) AS TIMESTAMPTZ) AS ts, trade_ms, event_ms
 FROM topic_trades_raw
 """
 
@@ -174,3 +174,13 @@ def test_read_metadata_from_csv(spark, tmp_path):
     assert (out["BBB"].asset_name, out["BBB"].category, out["BBB"].conflict) == (None, None, True)
     assert (out["CCC"].asset_name, out["CCC"].conflict) == ("Gamma", False)
     assert out["DDD"].category is None and out["DDD"].conflict is False
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_typed_trades(spark, request, which):
+    from tickbar.plans import topic as tj
+
+    tables = request.getfixturevalue(which)
+    con = duck_with_trades(tables)
+    check(tj.typed_trades(spark, tables),
+          f"SELECT partition, \"offset\", symbol, price, quantity, ts, event_ms, trade_ms FROM ({TOPIC_TYPED})", con)
