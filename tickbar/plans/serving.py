@@ -274,6 +274,13 @@ def format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sm.format_report(_current(spark, tables_dir), tz)
 
 
+def _utc_wall_clock(col: str, session_time_zone: str):
+    """A timestamp shifted so that formatting it in the session time zone prints UTC."""
+    if session_time_zone.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
+        return F.col(col)
+    return F.to_utc_timestamp(F.col(col), session_time_zone)
+
+
 def terminal_report(spark: SparkSession, tables_dir: str, sample: int = 20) -> DataFrame:
     """The terminal check of stored bars as one text table.
 
@@ -299,7 +306,7 @@ def terminal_report(spark: SparkSession, tables_dir: str, sample: int = 20) -> D
     flagged = sm.anomaly_list(current)
     anomalies = flagged.select(
         F.lit("anomaly").alias("section"), F.lit(0).alias("position"), "window_start", "symbol",
-        F.concat_ws(" ", F.col("symbol"), F.date_format("window_start", "yyyy-MM-dd HH:mm:ss"),
+        F.concat_ws(" ", F.col("symbol"), F.date_format(_utc_wall_clock("window_start", tz), "yyyy-MM-dd HH:mm:ss"),
                     F.concat(F.lit("swing="), F.coalesce(F.format_string("%.3f%%", "price_swing_pct"), F.lit("NULL"))),
                     F.concat(F.lit("high="), F.coalesce(F.col("high_price").cast("string"), F.lit("NULL"))),
                     F.concat(F.lit("low="), F.coalesce(F.col("low_price").cast("string"), F.lit("NULL")))).alias("line"),
