@@ -78,10 +78,11 @@ def bar_revision_report(store: DataFrame) -> DataFrame:
     Per key: ``versions`` (distinct batch ids), ``current_batch``, ``current_volume``
     (volume of the highest batch) and ``peak_volume`` (greatest non-null volume). A key
     appears when it has several versions and its current volume is NULL or below the
-    peak, the mark of a restart that overwrote a bar with a partial one. The store is
-    shuffled once by key; both aggregation levels then run without another exchange.
+    peak, the mark of a restart that overwrote a bar with a partial one. Repeated copies
+    of a batch collapse map-side in the first aggregation, so even a batch written many
+    times over never meets in one task.
     """
-    by_key = store.select(*BAR_KEY, "batch_id", "total_volume").repartition(*BAR_KEY)
+    by_key = store.select(*BAR_KEY, "batch_id", "total_volume")
     per_batch = by_key.groupBy(*BAR_KEY, "batch_id").agg(
         F.max("total_volume").alias("batch_volume"),
     )

@@ -2,6 +2,8 @@
 
 Each panel reads current bars of a trailing range and returns the rows it draws,
 ordered by time then metric, with the legend values repeated on every row of a symbol.
+Legends have one row per symbol; adaptive execution sees their size at run time and
+broadcasts them, so a symbol with many points is not gathered into one join task.
 """
 
 from __future__ import annotations

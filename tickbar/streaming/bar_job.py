@@ -145,7 +145,9 @@ def late_trade_report(trades: DataFrame, trigger_interval: str = "1 minute", wat
     delay; a row is dropped when its window ends at or before that watermark.
 
     The per-batch maxima form a small table (one row per batch); only that table is
-    ordered globally, and it is joined back by batch id.
+    ordered globally. It is joined back by batch id; adaptive execution measures it at
+    run time and broadcasts it (or splits a skewed batch), so a batch holding a large
+    share of all trades does not become one hot join task.
     """
     interval_s = int(_seconds(trigger_interval))
     delay_us = int(_seconds(watermark) * 1_000_000)
