@@ -45,6 +45,9 @@ class BarJobConfig:
     only_anomalies: bool = False
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
     query_name: str | None = None
+    # State partitions of the windowed aggregation, fixed by the checkpoint at the first
+    # run; None means twice the cores the cluster offers.
+    state_partitions: int | None = None
 
 
 def decoded_stream(messages: DataFrame, registry: DataFrame, topic: str) -> DataFrame:
@@ -92,7 +95,24 @@ def start_bar_job(cfg: BarJobConfig) -> StreamingQuery:
     )
     if cfg.query_name:
         writer = writer.queryName(cfg.query_name)
-    return writer.start()
+    partitions = cfg.state_partitions or 2 * spark.sparkContext.defaultParallelism
+    return _start_with_partitions(spark, writer, partitions)
+
+
+def _start_with_partitions(spark: SparkSession, writer, partitions: int) -> StreamingQuery:
+    """Start a query whose shuffles (and state store) use ``partitions`` partitions.
+
+    A streaming query copies the session's settings when it starts and keeps the
+    partition count of its first run in its checkpoint, so the setting is changed only
+    around ``start`` and the caller's session is left as it was.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def run_until_done(query: StreamingQuery) -> dict:
