@@ -108,11 +108,13 @@ def zigzag_varint(value: Column) -> Column:
 
 
 def encode_string(text: Column) -> Column:
+    """Avro ``string`` encoding: the UTF-8 byte length as a zig-zag varint, then the bytes."""
     raw = F.encode(text, "UTF-8")
     return F.concat(zigzag_varint(F.octet_length(raw)), raw)
 
 
 def encode_field(value: Column, field: AvroField) -> Column:
+    """Avro encoding of one field's value; a nullable field is prefixed by its union branch."""
     kind = field.kind
     if kind == "string":
         body = encode_string(value)

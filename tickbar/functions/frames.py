@@ -76,6 +76,7 @@ def _number_token(raw: Column, name: str) -> Column:
 
 
 def is_object_variant(v: Column) -> Column:
+    """True when a VARIANT holds a JSON object."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 

@@ -69,6 +69,7 @@ def current_bars_in_range(store: DataFrame, start: str | datetime, end: str | da
 
 
 def current_bars_in_last(store: DataFrame, now: str | datetime, duration: str | timedelta) -> DataFrame:
+    """Current bars of the trailing range ``[now - duration, now]``; the range is applied before version resolution."""
     return current_bars(in_last(store, now, duration))
 
 

@@ -32,14 +32,17 @@ def bar_series(bars: DataFrame, measure: str) -> DataFrame:
 
 
 def price_series(bars: DataFrame) -> DataFrame:
+    """Average price per bar as ``(time, value, metric)``."""
     return bar_series(bars, "average_price")
 
 
 def volume_series(bars: DataFrame) -> DataFrame:
+    """Total volume per bar as ``(time, value, metric)``."""
     return bar_series(bars, "total_volume")
 
 
 def swing_series(bars: DataFrame) -> DataFrame:
+    """Swing percent per bar as ``(time, value, metric)``."""
     return bar_series(bars, "price_swing_pct")
 
 

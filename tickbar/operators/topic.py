@@ -18,6 +18,7 @@ HEADER_BYTES = 5
 
 
 def value_subject(topic: str) -> str:
+    """Registry subject holding a topic's value schemas: ``<topic>-value``."""
     return f"{topic}-value"
 
 

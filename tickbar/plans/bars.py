@@ -29,6 +29,7 @@ def _metadata_path(tables_dir: str) -> str:
 
 
 def resolved_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The asset dimension with one row per exact symbol (conflicting symbols get NULL description)."""
     return _read_metadata(spark, _metadata_path(tables_dir), fmt="parquet")
 
 
@@ -64,6 +65,7 @@ GROUP BY symbol
 
 
 def read_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the asset dimension as text and report, per symbol, its one description or a conflict."""
     return resolved_metadata(spark, tables_dir)
 
 
@@ -124,14 +126,17 @@ def replay_frames_to_bars(spark: SparkSession, tables_dir: str, duration: str =
 
 
 def unmatched_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traded symbols the asset dimension cannot describe (missing or conflicting), with trade counts and span."""
     return rc.unmatched_symbols(topic_trades(spark, tables_dir), resolved_metadata(spark, tables_dir))
 
 
 def frame_topic_volume_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades and volume per symbol and UTC hour in archived frames against the topic, to spot feed loss."""
     return rc.frame_topic_volume_check(frame_trades(spark, tables_dir), topic_trades(spark, tables_dir))
 
 
 def trade_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and UTC hour: messages, largest delay from trade time to topic arrival, and arrivals beyond the one-minute watermark allowance."""
     trades = topic_trades(spark, tables_dir, keep=("partition", "offset", "timestamp"))
     return rc.trade_latency_report(trades)
 

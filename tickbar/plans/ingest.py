@@ -88,6 +88,7 @@ READ_FRAMES_SQL = "SELECT received_at, connection, value FROM trade_frames"
 
 
 def read_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed frame as ``received_at, connection, value``, text unchanged."""
     return _frames(spark, tables_dir)
 
 
@@ -95,6 +96,7 @@ PARSE_FRAMES_SQL = f"{_CONTRACT} SELECT value, is_object FROM contract"
 
 
 def parse_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frame with whether its whole text is one JSON object."""
     return ig.parse_frames(_frames(spark, tables_dir))
 
 
@@ -102,6 +104,7 @@ UNWRAP_ENVELOPE_SQL = f"{_CONTRACT} SELECT value, has_envelope, CAST(trade AS VA
 
 
 def unwrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object frames with their trade: the ``data`` member when present, else the frame."""
     return ig.unwrap_envelope(_frames(spark, tables_dir))
 
 
@@ -111,6 +114,7 @@ SELECT event_type, event_ms, symbol, price_raw, quantity_raw, trade_ms FROM cont
 
 
 def conform_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted frames as six-field trades (text and integer columns), repeats kept."""
     return ig.conform_trades(_checked(spark, tables_dir))
 
 
@@ -131,6 +135,7 @@ FROM contract WHERE reject_reason IS NULL
 
 
 def cast_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted trades' price and quantity text and their doubles (bad text NULL, NaN kept)."""
     return ig.cast_trade_amounts(ig.conform_trades(_checked(spark, tables_dir)))
 
 
@@ -138,6 +143,7 @@ MESSAGE_KEY_SQL = f"{_CONTRACT} SELECT symbol, encode(symbol) AS key FROM contra
 
 
 def message_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted trades' symbol and its message key (UTF-8 bytes, unchanged)."""
     return ig.keyed_trades(ig.conform_trades(_checked(spark, tables_dir)))
 
 
@@ -148,4 +154,5 @@ FROM contract GROUP BY ALL
 
 
 def frame_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per connection and outcome: frames delivered and distinct frame texts."""
     return ig.frame_reject_summary(_checked(spark, tables_dir))

@@ -44,6 +44,7 @@ _CUR = f"WITH cur AS ({CURRENT_BARS_SQL})"
 
 
 def current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current bars: for each (window_start, symbol) the whole row of its highest batch id."""
     return _current(spark, tables_dir)
 
 
@@ -54,6 +55,7 @@ WHERE window_start BETWEEN TIMESTAMPTZ '{RANGE_START}+00' AND TIMESTAMPTZ '{RANG
 
 
 def in_time_range(spark: SparkSession, tables_dir: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
+    """Current bars whose window starts within ``[start, end]``."""
     return bs.current_bars_in_range(_store(spark, tables_dir), start, end)
 
 
@@ -64,6 +66,7 @@ WHERE window_start BETWEEN TIMESTAMPTZ '{PANEL_NOW}+00' - INTERVAL 3 HOUR AND TI
 
 
 def in_last(spark: SparkSession, tables_dir: str, now: str = PANEL_NOW, duration: str = "3 hours") -> DataFrame:
+    """Current bars of a trailing range ending at ``now`` (an argument, never the clock)."""
     return bs.current_bars_in_last(_store(spark, tables_dir), now, duration)
 
 
@@ -73,14 +76,17 @@ SWING_SERIES_SQL = f"{_CUR} SELECT window_start AS time, price_swing_pct AS valu
 
 
 def price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average price of every current bar as a dashboard series."""
     return sr.price_series(_current(spark, tables_dir))
 
 
 def volume_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total volume of every current bar as a dashboard series."""
     return sr.volume_series(_current(spark, tables_dir))
 
 
 def swing_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Swing percent of every current bar as a dashboard series."""
     return sr.swing_series(_current(spark, tables_dir))
 
 
@@ -92,6 +98,7 @@ UNION ALL SELECT window_start, price_swing_pct, symbol, 'price_swing_pct' FROM c
 
 
 def merge_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price, volume and swing series of current bars in one long table tagged by measure."""
     return sr.measures_long(_current(spark, tables_dir))
 
 
@@ -99,6 +106,7 @@ SORT_SERIES_SQL = f"{PRICE_SERIES_SQL} ORDER BY time, metric"
 
 
 def sort_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price series ordered by time, then symbol, as panels draw it."""
     return sr.sort_series(sr.price_series(_current(spark, tables_dir)))
 
 
@@ -111,6 +119,7 @@ FROM cur
 
 
 def rename_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel labels 'value SYMBOL' rewritten to the bare symbol."""
     labelled = sr.series_label(sr.price_series(_current(spark, tables_dir)))
     return sr.rename_series(labelled).select("time", "label", "label_out", "value")
 
@@ -124,6 +133,7 @@ FROM cur
 
 
 def log_scale_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base-10 logarithm of each current bar's average price."""
     s = sr.log_scale(sr.price_series(_current(spark, tables_dir)))
     return s.select("time", "metric", "value", "log_value")
 
@@ -137,6 +147,7 @@ FROM cur
 
 
 def threshold_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Colour band of each swing point: green below 1.5 percent, red from 1.5 up."""
     s = sr.threshold_band(sr.swing_series(_current(spark, tables_dir)))
     return s.select("time", "metric", "value", "band")
 
@@ -150,6 +161,7 @@ FROM cur
 
 
 def rank_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At each window start, symbols ranked by descending average price."""
     return sr.rank_at_time(sr.price_series(_current(spark, tables_dir)))
 
 
@@ -166,6 +178,7 @@ def default_split_symbols(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def split_series(spark: SparkSession, tables_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """The price series pivoted to one column per listed symbol, one row per time."""
     if symbols is None:
         symbols = default_split_symbols(spark, tables_dir)
     return sr.split_series(sr.price_series(_current(spark, tables_dir)), symbols)
@@ -186,6 +199,7 @@ WHERE t2 IS NOT NULL AND t2 > t + INTERVAL 1 MINUTE
 
 
 def bridge_gaps(spark: SparkSession, tables_dir: str, step: str = "1 minute") -> DataFrame:
+    """The price series with missing minutes between observed points filled linearly."""
     return sr.bridge_gaps(sr.price_series(_current(spark, tables_dir)), step)
 
 
@@ -198,6 +212,7 @@ ORDER BY time DESC, metric ASC
 
 def alert_feed(spark: SparkSession, tables_dir: str, start: str = RANGE_START, end: str = RANGE_END,
                only_anomalies: bool = False) -> DataFrame:
+    """Average price of every current bar in a range, newest first; optionally flagged bars only."""
     bars = bs.current_bars_in_range(_store(spark, tables_dir), start, end)
     return sm.alert_feed(bars, start, end, only_anomalies)
 
@@ -211,6 +226,7 @@ GROUP BY symbol
 
 
 def price_summary(spark: SparkSession, tables_dir: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
+    """Per symbol over a range: last, highest and lowest average price."""
     return sm.price_summary(bs.current_bars_in_range(_store(spark, tables_dir), start, end))
 
 
@@ -222,6 +238,7 @@ GROUP BY symbol
 
 
 def volume_summary(spark: SparkSession, tables_dir: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
+    """Per symbol over a range: total traded volume."""
     return sm.volume_summary(bs.current_bars_in_range(_store(spark, tables_dir), start, end))
 
 
@@ -233,6 +250,7 @@ GROUP BY symbol
 
 
 def swing_summary(spark: SparkSession, tables_dir: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
+    """Per symbol over a range: largest swing percent."""
     return sm.swing_summary(bs.current_bars_in_range(_store(spark, tables_dir), start, end))
 
 
@@ -240,6 +258,7 @@ BAR_COUNT_SQL = "SELECT count(*) AS bars FROM (SELECT DISTINCT window_start, sym
 
 
 def bar_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of bars currently stored (distinct keys)."""
     return sm.current_key_count(_store(spark, tables_dir))
 
 
@@ -247,6 +266,7 @@ ANOMALY_COUNT_SQL = f"{_CUR} SELECT count(*) FILTER (WHERE is_anomaly) AS anomal
 
 
 def anomaly_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of current bars flagged as anomalies."""
     return sm.anomaly_count(_current(spark, tables_dir))
 
 
@@ -256,6 +276,7 @@ SELECT window_start, symbol, price_swing_pct, high_price, low_price FROM cur WHE
 
 
 def anomaly_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current flagged bar with window start, symbol, swing, high and low."""
     return sm.anomaly_list(_current(spark, tables_dir))
 
 
@@ -266,10 +287,12 @@ FROM cur ORDER BY window_start DESC, symbol ASC LIMIT 20
 
 
 def latest_bars(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` most recent current bars with six report columns, newest first."""
     return sm.latest_bars(_current(spark, tables_dir), n)
 
 
 def format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bars as fixed-format report text."""
     tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
     return sm.format_report(_current(spark, tables_dir), tz)
 
@@ -326,6 +349,7 @@ GROUP BY ALL
 
 
 def category_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly volume, bars and flagged bars per asset category (from the dimension)."""
     enriched = enrich_bars(_current(spark, tables_dir), read_table(spark, tables_dir, "asset_metadata"))
     return sm.category_volume(enriched)
 
@@ -342,6 +366,7 @@ FROM cur c LEFT JOIN meta m ON c.symbol = m.symbol
 
 
 def enrich_current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bars with asset name and category re-attached from the dimension."""
     return enrich_bars(_current(spark, tables_dir), read_table(spark, tables_dir, "asset_metadata"))
 
 
@@ -355,6 +380,7 @@ FROM cur GROUP BY ALL
 
 
 def symbol_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily digest per symbol: bars, anomalies, volume, price range, largest swing, first and last average."""
     return sm.symbol_day_summary(_current(spark, tables_dir))
 
 
@@ -368,6 +394,7 @@ FROM g
 
 
 def anomaly_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of current bars flagged per stored category, ranked."""
     return sm.anomaly_rate_by_category(_current(spark, tables_dir))
 
 
@@ -382,6 +409,7 @@ SELECT * FROM k WHERE versions > 1 AND (current_volume IS NULL OR current_volume
 
 
 def bar_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose current version is smaller than an earlier one (a restart overwrote them)."""
     return bs.bar_revision_report(_store(spark, tables_dir))
 
 
@@ -395,22 +423,27 @@ FROM keys GROUP BY batch_id HAVING max(rows) > 1
 
 
 def replayed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Micro-batches written more than once, and whether their copies agree."""
     return bs.replayed_batches(_store(spark, tables_dir))
 
 
 def price_panel(spark: SparkSession, tables_dir: str, now: str = PANEL_NOW) -> DataFrame:
+    """The price panel: 30 minutes of bridged price lines with last/max/min per symbol."""
     return panels.price_panel(_store(spark, tables_dir), now)
 
 
 def volume_panel(spark: SparkSession, tables_dir: str, now: str = PANEL_NOW) -> DataFrame:
+    """The volume panel: 30 minutes of volume per bar with each symbol's total."""
     return panels.volume_panel(_store(spark, tables_dir), now)
 
 
 def swing_panel(spark: SparkSession, tables_dir: str, now: str = PANEL_NOW) -> DataFrame:
+    """The swing panel: 30 minutes of bridged swing lines with bands and each symbol's maximum."""
     return panels.swing_panel(_store(spark, tables_dir), now)
 
 
 def log_price_panel(spark: SparkSession, tables_dir: str, now: str = PANEL_NOW) -> DataFrame:
+    """The log-scale price dashboard: 3 hours of bridged positive prices with their base-10 logarithm."""
     return panels.log_price_panel(_store(spark, tables_dir), now)
 
 

@@ -74,6 +74,7 @@ def stream_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_trade_report(spark: SparkSession, tables_dir: str, trigger_interval: str = "1 minute") -> DataFrame:
+    """Topic trades the streaming job would leave out of their bar as behind the watermark."""
     trades = topic_trades(spark, tables_dir, keep=("partition", "offset", "timestamp"))
     return bj.late_trade_report(trades, trigger_interval)
 

@@ -42,6 +42,7 @@ READ_TOPIC_SQL = "SELECT key, value, partition, \"offset\", timestamp FROM trade
 
 
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic message: key, value, partition, offset and timestamp."""
     return _messages(spark, tables_dir).select("key", "value", "partition", "offset", "timestamp")
 
 
@@ -55,6 +56,7 @@ FROM trade_messages
 
 
 def unframe_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message value split into magic byte, schema id and Avro body."""
     return tp.unframe_payload(_messages(spark, tables_dir))
 
 
@@ -65,19 +67,23 @@ WHERE subject = 'market_trades-value' ORDER BY version DESC LIMIT 1
 
 
 def latest_schema(spark: SparkSession, tables_dir: str, topic: str = TRADE_TOPIC) -> DataFrame:
+    """The newest registered value schema of the topic; fails for an unknown subject."""
     return tp.latest_schema(_registry(spark, tables_dir), topic)
 
 
 def decode_avro(spark: SparkSession, tables_dir: str, topic: str = TRADE_TOPIC) -> DataFrame:
+    """Every message body decoded with the latest trade schema; bodies that do not fit give NULL fields."""
     _, schema = subject_schema(spark, tables_dir, None, topic)
     return tp.decode_avro(_messages(spark, tables_dir), schema)
 
 
 def decode_versions(spark: SparkSession, tables_dir: str, topic: str = TRADE_TOPIC) -> DataFrame:
+    """Messages decoded by the registered version their header names; others left out."""
     return tp.decode_versions(_messages(spark, tables_dir), _registry(spark, tables_dir), topic)
 
 
 def typed_trades(spark: SparkSession, tables_dir: str, topic: str = TRADE_TOPIC) -> DataFrame:
+    """Decoded trades with price and quantity doubles and an event-time column."""
     decoded = tp.decode_versions(_messages(spark, tables_dir), _registry(spark, tables_dir), topic)
     return tp.typed_trades(decoded)
 
@@ -91,6 +97,7 @@ def undecodable_messages(spark: SparkSession, tables_dir: str, topic: str = TRAD
 
 
 def schema_id_census(spark: SparkSession, tables_dir: str, topic: str = TRADE_TOPIC) -> DataFrame:
+    """Messages per header schema id, how many decode, and when they were first and last seen."""
     return tp.schema_id_census(_messages(spark, tables_dir), _registry(spark, tables_dir), topic)
 
 
@@ -100,11 +107,13 @@ def _conformed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_avro(spark: SparkSession, tables_dir: str, version: int = 1) -> DataFrame:
+    """Accepted frames' trades as Avro binary bodies under a registered schema version."""
     _, schema = subject_schema(spark, tables_dir, version)
     return ig.encode_avro(_conformed(spark, tables_dir), schema)
 
 
 def frame_payload(spark: SparkSession, tables_dir: str, version: int = 1, schema_id: int | None = None) -> DataFrame:
+    """Accepted frames' trades as framed topic values (magic byte, schema id, Avro body)."""
     sid, schema = subject_schema(spark, tables_dir, version)
     bodies = ig.encode_avro(_conformed(spark, tables_dir), schema)
     return ig.frame_payload(bodies, sid if schema_id is None else schema_id).select("symbol", "value")

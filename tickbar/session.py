@@ -42,6 +42,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One Parquet table of a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

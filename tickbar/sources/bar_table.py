@@ -81,6 +81,7 @@ def checkpoint_location(spark: SparkSession, root: str) -> str:
 
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Batch ids completed in the table's current generation."""
     gen, _ = _state(spark, root)
     return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/commits-{gen}")
 
@@ -182,4 +183,5 @@ def compact_bars(spark: SparkSession, root: str) -> None:
 
 
 def empty_bars(spark: SparkSession) -> DataFrame:
+    """An empty DataFrame with the bars table's eleven columns."""
     return spark.createDataFrame([], BAR_SCHEMA)

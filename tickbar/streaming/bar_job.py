@@ -202,4 +202,5 @@ def _seconds(duration: str) -> float:
 
 
 def read_bar_job_result(spark: SparkSession, table_root: str) -> DataFrame:
+    """The bars the job has stored: current rows of committed batches."""
     return bt.read_bars(spark, table_root)

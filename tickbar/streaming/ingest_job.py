@@ -37,6 +37,7 @@ def published_messages(spark: SparkSession, target: str) -> DataFrame:
 
 
 def quarantined_frames(spark: SparkSession, target: str) -> DataFrame:
+    """Frames the job rejected, with their reason."""
     return spark.read.parquet(target).where(F.col("outcome") == "rejected").select(
         "received_at", F.col("frame").alias("value"), "reject_reason"
     )
