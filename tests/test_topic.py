@@ -127,8 +127,8 @@ def test_ingest_job_writes_topic_and_quarantine(spark, sf01):
     msgs = tj.ingest_frames_to_topic(spark, sf01).collect()
     conformed = duck(sf01).execute(ij.CONFORM_TRADES_SQL).fetchall()
     assert len(msgs) == len(conformed)
-    assert all(bytes(m.key) == read_record(bytes(m.value), 5, tj.subject_schema(spark, sf01, 1)[1])["s"].encode()
-               for m in msgs[:200])
+    _, v1 = tj.subject_schema(spark, sf01, 1)
+    assert all(bytes(m.key) == read_record(bytes(m.value), 5, v1)["s"].encode() for m in msgs)
 
 
 def test_write_topic_keeps_keys_together(spark, sf01):
