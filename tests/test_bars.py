@@ -184,3 +184,22 @@ def test_typed_trades(spark, request, which):
     con = duck_with_trades(tables)
     check(tj.typed_trades(spark, tables),
           f"SELECT partition, \"offset\", symbol, price, quantity, ts, event_ms, trade_ms FROM ({TOPIC_TYPED})", con)
+
+
+def test_exact_average_is_independent_of_partitioning(spark, sf01):
+    from tickbar.plans import bars as plans
+
+    trades = plans.topic_trades(spark, sf01).cache()
+    one = {(r.window_start, r.symbol): r.average_price
+           for r in aggregate_bars(trades.repartition(1), "1 hour", exact=True).collect()}
+    many = {(r.window_start, r.symbol): r.average_price
+            for r in aggregate_bars(trades.repartition(16), "1 hour", exact=True).collect()}
+    plain = {(r.window_start, r.symbol): r.average_price for r in aggregate_bars(trades, "1 hour").collect()}
+    assert one.keys() == many.keys() == plain.keys()
+    for k in one:
+        a, b, c = one[k], many[k], plain[k]
+        if a is None or (a != a):
+            assert (b is None and c is None) or (b != b and c != c)
+        else:
+            assert a == b and math.isclose(a, c, rel_tol=1e-12)
+    trades.unpersist()

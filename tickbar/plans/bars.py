@@ -77,19 +77,22 @@ def _store_bars(spark: SparkSession, bars: DataFrame, name: str) -> DataFrame:
     return bt.read_bars(spark, root)
 
 
-def topic_bars_batch(spark: SparkSession, tables_dir: str, duration: str = "1 minute") -> DataFrame:
+def topic_bars_batch(spark: SparkSession, tables_dir: str, duration: str = "1 minute",
+                     exact: bool = False) -> DataFrame:
     """Replay the whole topic in batch into enriched, flagged bars and store them.
 
-    No watermark applies; every decodable trade counts, repeats included.
+    No watermark applies; every decodable trade counts, repeats included. ``exact``
+    averages prices through a decimal sum (see ``operators.bars.average_price``).
     """
-    bars = aggregate_bars(topic_trades(spark, tables_dir), duration)
+    bars = aggregate_bars(topic_trades(spark, tables_dir), duration, exact=exact)
     enriched = enrich_bars(bars, resolved_metadata(spark, tables_dir), resolved=True)
     return _store_bars(spark, enriched, "topic-bars")
 
 
-def bars_by_duration(spark: SparkSession, tables_dir: str, duration: str = "1 hour") -> DataFrame:
+def bars_by_duration(spark: SparkSession, tables_dir: str, duration: str = "1 hour",
+                     exact: bool = False) -> DataFrame:
     """Bars of a chosen window length with a trade count, from decoded topic trades."""
-    return aggregate_bars(topic_trades(spark, tables_dir), duration, with_trade_count=True)
+    return aggregate_bars(topic_trades(spark, tables_dir), duration, with_trade_count=True, exact=exact)
 
 
 _FRAME_BARS = f"""
