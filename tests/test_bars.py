@@ -109,6 +109,7 @@ def _trade(symbol, ms, price, qty):
     return (symbol, T0 + ms, price, qty)
 
 
+# Trades made up for the test, each group probing one rule of the bar measures.
 FX = [
     _trade("AAA", 0, "100", "1"), _trade("AAA", 30000, "102", "3"), _trade("AAA", 59999, "101", "0.5"),
     _trade("AAA", 60000, "103", "2"),

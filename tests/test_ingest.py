@@ -39,6 +39,7 @@ def test_unwrap_envelope_matches_as_json_values(spark, request, which):
         assert json.loads(t1) == json.loads(t2), v1
 
 
+# A trade made up for the test; the frames below vary it, some deliberately broken.
 B = {"e": "trade", "E": 1704067200001, "s": "AAA", "p": "100.50", "q": "2", "T": 1704067200000}
 
 

@@ -87,6 +87,7 @@ def _volumes(spark, root):
     return out
 
 
+# Seconds after T0 of made-up trades, one landed file each.
 FILES = [[10, 20], [200], [30], [40, 125]]
 
 
@@ -123,6 +124,7 @@ def test_restart_resumes_open_windows_and_skips_replays(spark):
 
 
 def test_late_trade_report_model(spark):
+    # Trades and arrival times made up for the test: the same timeline as the file test above.
     base = datetime(2024, 1, 1, tzinfo=timezone.utc)
     data = [(0, i, "AAA", base.replace(second=s), base.replace(minute=m)) for i, (s, m) in
             enumerate([(10, 0), (20, 0)])]

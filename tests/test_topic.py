@@ -80,6 +80,7 @@ def test_latest_schema_unknown_subject_fails(spark, sf01):
 
 
 def test_golden_bytes(spark):
+    # A made-up trade and schema whose Avro bytes are known from the Avro specification.
     schema = json.dumps({"type": "record", "name": "T", "fields": [
         {"name": "e", "type": "string"}, {"name": "E", "type": "long"}, {"name": "s", "type": "string"},
         {"name": "p", "type": "string"}, {"name": "q", "type": "string"}, {"name": "T", "type": "long"}]})
