@@ -163,3 +163,18 @@ def test_schema_id_census(spark, request, which):
     expected = [(sid,) + subjects.get(sid, (None, None)) + v for sid, v in stats.items()]
     got = [tuple(r) for r in tj.schema_id_census(spark, tables).collect()]
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_ingest_split_quarantines_every_rejected_frame(spark, request, which):
+    from tickbar.operators.ingest import ingest_outcomes
+    from tickbar.session import table_path
+    from tickbar.sources.frames import read_frames
+
+    tables = request.getfixturevalue(which)
+    sid, v1 = tj.subject_schema(spark, tables, 1)
+    out = ingest_outcomes(read_frames(spark, table_path(tables, "trade_frames")), sid, v1, 6)
+    rejected = out.where("outcome = 'rejected'").select("received_at", "frame", "reject_reason")
+    compare_with_sql(rejected, ij.SPLIT_REJECTS_SQL, tables)
+    accepted = out.where("outcome = 'accepted'")
+    assert accepted.where("key IS NULL OR value IS NULL OR partition IS NULL").count() == 0
