@@ -167,3 +167,19 @@ def test_stream_ingest_restart_neither_loses_nor_repeats(spark, sf01):
     published = sorted((bytes(r.key), bytes(r.value)) for r in ingest_job.published_messages(spark, f"{run}/topic").collect())
     batch = sorted((bytes(r.key), bytes(r.value)) for r in tj.ingest_frames_to_topic(spark, sf01).collect())
     assert published == batch
+
+
+def test_bar_job_plan_has_one_shuffle_and_a_broadcast_join(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="run-topic-")
+    _write_file(spark, folder, [10, 20], 0)
+    root = os.path.join(tempfile.mkdtemp(prefix="run-bars-"), "bars")
+    query = bar_job.start_bar_job(_config(spark, folder, root, {"availableNow": True}))
+    query.awaitTermination()
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    stream_side = plan.split("BroadcastExchange")[0]
+    assert "EventTimeWatermark" in plan and "StateStoreSave" in plan
+    assert stream_side.count("Exchange hashpartitioning") == 1
+    assert "partial_avg" in plan or "partial_" in plan
+    assert "BroadcastHashJoin" in plan
