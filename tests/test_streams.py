@@ -183,3 +183,22 @@ def test_bar_job_plan_has_one_shuffle_and_a_broadcast_join(spark, capsys):
     assert stream_side.count("Exchange hashpartitioning") == 1
     assert "partial_avg" in plan or "partial_" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_stream_reads_equal_batch_reads(spark, sf01):
+    from tickbar.session import table_path
+    from tickbar.sources.frames import read_frames
+
+    for name, reader, cols in [
+        ("trade_messages", lambda s: read_topic(spark, table_path(sf01, "trade_messages"), streaming=s),
+         ["key", "value", "partition", "offset", "timestamp"]),
+        ("trade_frames", lambda s: read_frames(spark, table_path(sf01, "trade_frames"), streaming=s),
+         ["received_at", "connection", "value"]),
+    ]:
+        run = tempfile.mkdtemp(prefix=f"run-{name}-")
+        reader(True).select(*cols).writeStream.format("parquet").option("checkpointLocation", f"{run}/ck") \
+            .trigger(availableNow=True).start(f"{run}/out").awaitTermination()
+        streamed = spark.read.parquet(f"{run}/out").select(*cols)
+        batch = reader(False).select(*cols)
+        assert streamed.count() == batch.count()
+        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
