@@ -19,6 +19,7 @@ from ..session import new_run_dir, read_table, table_path
 from ..sources import bar_table as bt
 from ..sources.frames import read_frames
 from ..sources.metadata import read_metadata as _read_metadata
+from ..sources.metadata import read_metadata_rows
 from ..sources.topic import read_topic
 from .ingest import FRAME_CONTRACT_SQL, _duck_amount
 from .topic import TRADE_TOPIC
@@ -28,6 +29,10 @@ def _metadata_path(tables_dir: str) -> str:
     return table_path(tables_dir, "asset_metadata")
 
 
+def _metadata_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_metadata_rows(spark, _metadata_path(tables_dir), fmt="parquet")
+
+
 def resolved_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The asset dimension with one row per exact symbol (conflicting symbols get NULL description)."""
     return _read_metadata(spark, _metadata_path(tables_dir), fmt="parquet")
@@ -85,7 +90,7 @@ def topic_bars_batch(spark: SparkSession, tables_dir: str, duration: str = "1 mi
     averages prices through a decimal sum (see ``operators.bars.average_price``).
     """
     bars = aggregate_bars(topic_trades(spark, tables_dir), duration, exact=exact)
-    enriched = enrich_bars(bars, resolved_metadata(spark, tables_dir), resolved=True)
+    enriched = enrich_bars(bars, _metadata_rows(spark, tables_dir))
     return _store_bars(spark, enriched, "topic-bars")
 
 
@@ -121,7 +126,7 @@ def replay_frames_to_bars(spark: SparkSession, tables_dir: str, duration: str =
     """
     run = new_run_dir(spark, "frame-replay")
     trades = frame_trades(spark, tables_dir, quarantine=f"{run}/quarantine")
-    bars = enrich_bars(aggregate_bars(trades, duration), resolved_metadata(spark, tables_dir), resolved=True)
+    bars = enrich_bars(aggregate_bars(trades, duration), _metadata_rows(spark, tables_dir))
     root = f"{run}/bars"
     bt.create_bars_table(spark, root)
     bt.write_batch(bars, root, 0)
