@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickbar.llm.storage import saved
 from tickbar.llm.text_arrays import LOWER, NOT_SPACE, hash_ranges, per_row, slices, utf8
 
 DEPTH = 5
@@ -212,7 +213,7 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text") -> DataFrame:
     new = StructType.fromDDL(ADDED)
     docs = docs.drop(*new.names)
     counts = docs.select(F.col(text).alias("text"), F.col(learn).alias("learn")).mapInArrow(count_keys, "key long, n long")
-    counts = counts.groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    counts = counts.groupBy("key").agg(F.sum("n").alias("n")).transform(saved)
     strings, words = counts.where("key >= 0"), counts.where("key < 0")
     n_train, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbar.llm.storage import saved
 from tickbar.llm.text_arrays import ALPHANUMERIC, Words, hash_ranges, shingles, split_words, utf8, with_text_columns
 
 #: Benchmark text that one pass over the documents looks for; a larger benchmark takes more passes.
@@ -159,7 +160,7 @@ def mark_benchmark_text(
                 {"hits": joined_hits(F.concat("hits_before", "hits")), "items": F.array_sort(F.array_union("items_before", "items"))}
             ).drop("hits_before", "items_before")
         if k < parts - 1:
-            marked = marked.checkpoint()
+            marked = marked.transform(saved)
     return marked
 
 

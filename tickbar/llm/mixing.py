@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbar.llm.storage import saved
+
 
 def poisson_steps(mean: float) -> list[float]:
     """P(count <= k) for k = 0, 1, ... until a 53-bit uniform number can't lie above it."""
@@ -52,7 +54,7 @@ def mix_sources(
     numbers a document's copies from 0 and replaces a column of that name. NULL is a source
     like any other. Rows that agree in id and text are drawn alike.
     """
-    sizes = source_sizes(docs, source, text).checkpoint()  # a row for each source; the texts are read for it once
+    sizes = source_sizes(docs, source, text).transform(saved)  # a row for each source; the texts are read for it once
     shares = tempered_weights(sizes) if weights is None else weights
     wanted = sizes.join(shares.withColumnRenamed("source", "_named"), F.col("source").eqNullSafe(F.col("_named"))).where("weight > 0")
     in_all, in_weights = sizes.agg(F.sum("size")).first()[0] or 0, wanted.agg(F.sum("weight")).first()[0] or 1

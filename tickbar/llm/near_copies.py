@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbar.llm.components import component_roots
+from tickbar.llm.storage import saved
 from tickbar.llm.text_arrays import NOT_SPACE, hash_ranges, mix, shingles, split_words, with_text_columns
 
 SEGMENTS = 40
@@ -91,7 +92,7 @@ def tested(pairs: DataFrame, docs: DataFrame, sets: DataFrame, text: str, size:
     likely = (
         pairs.join(side("a"), "a").where("n_a > 0").join(side("b"), "b")
         .where(similar(n, m, F.least(n, m), threshold) & similar(n, m, F.floor((n + m - apart) / 2), threshold))
-        .select("a", "b").checkpoint()
+        .select("a", "b").transform(saved)
     )
     needed = likely.select(F.col("a").alias("own")).union(likely.select("b")).distinct()
 
@@ -114,7 +115,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, text: str, size: int, threshold:
     """Root of each set that is linked with another (``node``, ``root``)."""
     keys = sets.select("own", F.size("segments").alias("n_segments"), F.explode("segments").alias("segment"))
     filled = keys.groupBy("segment").agg(F.count("*").alias("members")).where("members > 1")
-    shared = keys.join(filled, "segment").checkpoint()
+    shared = keys.join(filled, "segment").transform(saved)
 
     small = shared.where(F.col("members") <= SMALL_BUCKET).select("segment", "own")
     other = small.select("segment", F.col("own").alias("b"))
@@ -125,19 +126,19 @@ def link_sets(docs: DataFrame, sets: DataFrame, text: str, size: int, threshold:
     # bucket's first member, and what that leaves apart is tested in full.
     large = shared.where(F.col("members") > SMALL_BUCKET)
     common = large.groupBy("own", "n_segments").agg(F.count("*").alias("n")).where(F.col("n") > COMMON_SHARE * F.col("n_segments"))
-    large = large.join(common.select("own"), "own").select("segment", "own").checkpoint()
+    large = large.join(common.select("own"), "own").select("segment", "own").transform(saved)
     first = large.groupBy("segment").agg(F.min("own").alias("a"))
     stars = large.join(first, "segment").where("own != a").select("a", F.col("own").alias("b"))
-    links = tested(pairs.union(stars).distinct(), docs, sets, text, size, threshold).checkpoint()
+    links = tested(pairs.union(stars).distinct(), docs, sets, text, size, threshold).transform(saved)
     roots = component_roots(links)
 
     apart = large.join(roots, large["own"] == roots["node"], "left").select("segment", "own", F.coalesce("root", "own").alias("root"))
     sizes = apart.groupBy("segment", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("segment").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    apart = apart.join(main, "segment").checkpoint()
+    apart = apart.join(main, "segment").transform(saved)
     rest = apart.where("root != main").select("segment", F.col("own").alias("x"), F.col("root").alias("root_x"))
     pairs = rest.join(apart, "segment").where("root_x != root").select(F.least("x", "own").alias("a"), F.greatest("x", "own").alias("b")).distinct()
-    more = tested(pairs, docs, sets, text, size, threshold).checkpoint() if not rest.isEmpty() else links.limit(0)
+    more = tested(pairs, docs, sets, text, size, threshold).transform(saved) if not rest.isEmpty() else links.limit(0)
     return roots if more.isEmpty() else component_roots(links.union(more))
 
 
@@ -150,8 +151,8 @@ def near_copy_groups(docs: DataFrame, ident: str = "doc_id", text: str = "text",
     union (in whole hundredths), and a group is what links connect. A document without
     words is a group of its own. NULL ids are never the least id.
     """
-    sketched = sketch_sets(docs.select(ident, text), text, size, threshold).checkpoint()
-    sets = sketched.where("own is not null").groupBy("own").agg(*(F.first(c).alias(c) for c in ("n_shingles", "bits", "segments"))).checkpoint()
+    sketched = sketch_sets(docs.select(ident, text), text, size, threshold).transform(saved)
+    sets = sketched.where("own is not null").groupBy("own").agg(*(F.first(c).alias(c) for c in ("n_shingles", "bits", "segments"))).transform(saved)
     roots = link_sets(docs, sets, text, size, threshold)
     members = sketched.select(ident, "n_shingles", "own").join(roots, F.col("own") == F.col("node"), "left").withColumn("root", F.coalesce("root", "own"))
     least = members.groupBy("root").agg(F.min(ident).alias("_least")).where("root is not null")
@@ -163,7 +164,7 @@ def without_near_copies(docs: DataFrame, ident: str = "doc_id", text: str = "tex
 
     Documents without an id or without words stay. Of rows that repeat an id and its text one stays.
     """
-    groups = near_copy_groups(docs, ident, text, size, threshold).checkpoint()
+    groups = near_copy_groups(docs, ident, text, size, threshold).transform(saved)
     kept = docs.join(groups.where(F.col(ident) != F.col("component_id")).select(ident).distinct(), ident, "left_anti").select(*docs.columns)
     repeated = groups.where(F.col(ident).isNotNull()).groupBy(ident).count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates([ident, text])
