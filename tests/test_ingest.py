@@ -63,7 +63,16 @@ EDGE = [
     ('{"e":"trade","E":1704067200001,"s":"AAA","p":50797.0,"q":100.50,"T":1704067200000}', None,
      ("trade", 1704067200001, "AAA", "50797.0", "100.50", 1704067200000)),
     ('{"stream":"x","p":7,"data":{"e":"trade","E":1704067200001,"s":"AAA","p":5.0,"q":"1","T":1704067200000}}', None,
-     ("trade", 1704067200001, "AAA", "5", "1", 1704067200000)),
+     ("trade", 1704067200001, "AAA", "5.0", "1", 1704067200000)),
+    ('{"stream":"x","p":7,"data":{"p":100.50,"e":"trade","E":1704067200001,"s":"AAA","q":1e2,"T":1704067200000}}', None,
+     ("trade", 1704067200001, "AAA", "100.50", "1e2", 1704067200000)),
+    (json.dumps(B) + "]", "not_object", None),
+    (json.dumps(B) + "]x", "not_object", None),
+    (json.dumps(B) + "], [2", "not_object", None),
+    (json.dumps(B) + "}", "not_object", None),
+    (json.dumps(B)[:-1] + ',"p":01}', "not_object", None),
+    (json.dumps(B)[:-1] + ',"p":7.50}', None, ("trade", 1704067200001, "AAA", "7.50", "2", 1704067200000)),
+    (_frame(T="1704067200000\n"), "bad_time", None),
     (_frame(p=None), None, ("trade", 1704067200001, "AAA", "", "2", 1704067200000)),
     (_frame(T="1704067200000"), None, ("trade", 1704067200001, "AAA", "100.50", "2", 1704067200000)),
     ('{"e":"trade","E":1704067200001,"s":"AAA","p":"100.50","q":"2","T":1704067200000.9}', None,

@@ -4,10 +4,14 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
+from tickbar.functions.amounts import decimal_text_to_double
 from tickbar.operators.bar_store import parse_duration
 from tickbar.operators.bars import aggregate_bars, bars_sql, enrich_bars, resolve_metadata
+from tickbar.operators.series import split_series
+from tickbar.operators.summaries import format_report
 from tickbar.operators.topic import flatten_record
 from tickbar.plans import bars as plans
+from tickbar.plans.serving import WIDEST_BARS
 from tickbar.sources.frames import read_frames
 
 from tb_helpers import assert_same_rows
@@ -16,10 +20,9 @@ from tb_helpers import assert_same_rows
 def test_sql_enrichment_equals_dataframe_enrichment(spark, sf01):
     bars = aggregate_bars(plans.topic_trades(spark, sf01))
     dim = plans.resolved_metadata(spark, sf01)
-    via_sql = bars_sql(spark, bars, dim.select("symbol", "asset_name", "category"))
+    via_sql = bars_sql(spark, bars, dim, "SELECT b.*, asset_name, category FROM {bars} b LEFT JOIN {metadata} USING (symbol)")
     via_df = enrich_bars(bars, dim, resolved=True)
-    assert via_sql.columns == via_df.columns
-    assert_same_rows([tuple(r) for r in via_sql.collect()], [tuple(r) for r in via_df.collect()])
+    assert_same_rows([tuple(r) for r in via_sql.select(via_df.columns).collect()], [tuple(r) for r in via_df.collect()])
 
 
 def test_flatten_record_matches_fields_by_position(spark):
@@ -66,3 +69,30 @@ def test_anomaly_flag_edges(spark):
     df = spark.createDataFrame([(1.5,), (1.5000000000000036,), (None,), (float("nan"),), (-3.0,)], "s double")
     got = [r.f for r in df.select(anomaly_flag(F.col("s")).alias("f")).collect()]
     assert got == [False, True, False, True, False]
+
+
+def test_symbols_that_differ_by_case_stay_apart(spark):
+    series = spark.createDataFrame([(1, "ABC", 1.0), (1, "abc", 2.0)], "time int, metric string, value double")
+    wide = split_series(series, ["ABC", "abc"])
+    assert wide.columns == ["time", "ABC", "abc"] and [tuple(r) for r in wide.collect()] == [(1, 1.0, 2.0)]
+
+
+def test_report_text_of_numbers_that_are_none(spark):
+    bars = spark.createDataFrame([(None, "A", float("nan"), None, float("nan"), True), (None, "B", 1.5, 2.0, 1.2345, False)],
+                                 "window_start timestamp, symbol string, average_price double, total_volume double, price_swing_pct double, is_anomaly boolean")
+    got = [(r.price_text, r.volume_text, r.swing_text) for r in format_report(bars).orderBy("symbol").collect()]
+    assert got == [("NaN", "NULL", "NaN"), ("1.5000", "2.00000", got[1][2])] and got[1][2].endswith("%")
+
+
+def test_white_space_around_a_number_is_no_number(spark):
+    texts = spark.createDataFrame([("100.5",), ("100.5\n",), (" 1",), ("NaN",)], "t string")
+    assert [str(r[0]) for r in texts.select(decimal_text_to_double("t")).collect()] == ["100.5", "None", "None", "nan"]
+
+
+def test_widest_bar_of_each_category(spark):
+    # Bars and assets made up for the test.
+    bars = spark.createDataFrame([("A", 1, 2.0), ("A", 2, 5.0), ("B", 1, 5.0), ("C", 3, None), ("D", 1, 9.0)], "symbol string, minute int, price_swing_pct double")
+    bars = bars.withColumn("window_start", F.timestamp_seconds(F.col("minute") * 60)).withColumn("is_anomaly", F.col("price_swing_pct") > 1.5)
+    dim = spark.createDataFrame([("A", "x"), ("B", "x"), ("C", "y")], "symbol string, category string")
+    got = bars_sql(spark, bars, dim, WIDEST_BARS).collect()
+    assert sorted((str(r.category), r.bars, r.anomalies, r.symbol, r.price_swing_pct) for r in got) == [("None", 1, 1, "D", 9.0), ("x", 3, 3, "B", 5.0), ("y", 1, 0, None, None)]

@@ -6,6 +6,7 @@ import tempfile
 import time
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickbar.operators.bars import resolve_metadata
@@ -103,6 +104,70 @@ def test_late_rows_follow_micro_batch_boundaries(spark):
     assert summary["input_rows"] == 6
 
 
+def test_progress_reports_cover_every_micro_batch(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-topic-")
+    for i in range(5):
+        _write_file(spark, folder, [i], i * 10)
+    root = os.path.join(tempfile.mkdtemp(prefix="run-bars-"), "bars")
+    job = bar_job.start_bar_job(_config(spark, folder, root, {"availableNow": True}))
+    kept = bar_job.progress_reports
+    # as if the query kept a single report
+    monkeypatch.setattr(bar_job, "progress_reports", lambda query: kept(query)[-1:])
+    monkeypatch.setattr(type(job), "awaitTermination", lambda self, timeout=None, wait=type(job).awaitTermination: wait(self, 0.05))
+    summary = bar_job.run_until_done(job)
+    assert summary["input_rows"] == 5 and summary["batches"] >= 5
+
+
+def test_interrupted_writes_and_compactions_leave_no_rows(spark, monkeypatch):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-bars-"), "bars")
+    bt.create_bars_table(spark, root)
+    assert bt.read_bars(spark, root).count() == 0
+    row = bt.BAR_VERSION_SCHEMA
+    bar = spark.createDataFrame([(None, None, "AAA", 1.0, 1.0, 1.0, 1.0, 0.0, False, None, None, 0)], row).drop("batch_id")
+    # an attempt that wrote its rows and ended before its commit
+    bar.withColumn("batch_id", F.lit(0).cast("long")).write.parquet(f"{bt._current(spark, root).folder}/data/attempt=lost")
+    assert bt.read_bars(spark, root).count() == 0
+    assert bt.write_batch(bar, root, 0) and not bt.write_batch(bar, root, 0)
+    assert bt.read_bar_versions(spark, root).count() == 1
+
+    log = bt._log
+    def stop(spark, root, number, kind, finished, *folders):
+        if finished:
+            raise KeyboardInterrupt
+        log(spark, root, number, kind, finished, *folders)
+    monkeypatch.setattr(bt, "_log", stop)
+    with pytest.raises(KeyboardInterrupt):
+        bt.compact_bars(spark, root)
+    monkeypatch.setattr(bt, "_log", log)
+    assert bt.read_bars(spark, root).count() == 1 and len(bt.unused_folders(spark, root)) == 1
+    bt.compact_bars(spark, root)
+    assert bt.read_bars(spark, root).count() == 1 and not bt.write_batch(bar, root, 0)
+    bt.reset_bars(spark, root)
+    assert bt.read_bars(spark, root).count() == 0 and len(bt.unused_folders(spark, root)) == 4
+
+
+def test_a_commit_log_that_cannot_be_read_is_an_error(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-bars-"), "bars")
+    bt.create_bars_table(spark, root)
+    folder = bt._current(spark, root).folder
+    os.makedirs(f"{folder}/bulk_commits")
+    with open(f"{folder}/bulk_commits/part-0.parquet", "w") as file:
+        file.write("not parquet")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        bt.committed_batches(spark, root).count()
+
+
+def test_a_bar_that_calms_down_is_no_alert(spark):
+    """A price of 0 leaves a bar without a swing, so its earlier alert must go."""
+    flagged = spark.createDataFrame([(0, True), (1, False)], "batch long, flag boolean")
+    root = os.path.join(tempfile.mkdtemp(prefix="run-bars-"), "bars")
+    bt.create_bars_table(spark, root)
+    for batch, flag in [(r.batch, r.flag) for r in flagged.orderBy("batch").collect()]:
+        bar = spark.createDataFrame([(None, None, "AAA", 1.0, 1.0, 1.0, 0.0 if batch else 0.5, None, flag, None, None, 0)], bt.BAR_VERSION_SCHEMA)
+        bt.write_batch(bar.drop("batch_id"), root, batch)
+        assert bt.read_bars(spark, root).where("is_anomaly").count() == int(flag)
+
+
 def test_restart_resumes_open_windows_and_skips_replays(spark):
     folder = tempfile.mkdtemp(prefix="run-topic-")
     _write_file(spark, folder, [10, 20], 0)
@@ -123,20 +188,6 @@ def test_restart_resumes_open_windows_and_skips_replays(spark):
     assert bt.checkpoint_location(spark, root) != before
 
 
-def test_late_trade_report_model(spark):
-    # Trades and arrival times made up for the test: the same timeline as the file test above.
-    base = datetime(2024, 1, 1, tzinfo=timezone.utc)
-    data = [(0, i, "AAA", base.replace(second=s), base.replace(minute=m)) for i, (s, m) in
-            enumerate([(10, 0), (20, 0)])]
-    data += [(0, 10, "AAA", base.replace(minute=3, second=20), base.replace(minute=1))]
-    data += [(0, 11, "AAA", base.replace(second=30), base.replace(minute=2))]
-    data += [(0, 12, "AAA", base.replace(second=40), base.replace(minute=3)),
-             (0, 13, "AAA", base.replace(minute=2, second=5), base.replace(minute=3))]
-    trades = spark.createDataFrame(data, "partition int, offset long, symbol string, trade_timestamp timestamp, timestamp timestamp")
-    late = [(r.offset,) for r in bar_job.late_trade_report(trades).collect()]
-    assert late == [(12,)]
-
-
 def test_bar_job_progress(spark, sf01):
     out = sj.bar_job_progress(spark, sf01).collect()
     assert out and out[0].batch_id == 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. No surrounding white space, thousands separators or
 # words; the literal NaN is handled separately.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def decimal_text_to_double(text: str | Column) -> Column:
@@ -30,8 +30,3 @@ def cast_amounts(trades, price_col: str = "price_raw", quantity_col: str = "quan
     return trades.withColumn("price", decimal_text_to_double(price_col)).withColumn(
         "quantity", decimal_text_to_double(quantity_col)
     )
-
-
-def with_trade_time(trades, ms_col: str = "trade_ms", out_col: str = "trade_timestamp"):
-    """Event time from epoch milliseconds, kept to the millisecond."""
-    return trades.withColumn(out_col, F.timestamp_millis(F.col(ms_col)))

@@ -258,7 +258,6 @@ def decode_arrow_bodies(values, fields: list[AvroField], skip: int, rows_mask=No
             present = ok & (idx != f.null_branch)
         if f.kind in ("string", "bytes"):
             length, new_pos, ok2 = _read_varint(np, data, pos, end, ok & present, 5)
-            length = length.astype(np.int32).astype(np.int64)
             ok2 &= (length >= 0) & (new_pos + np.maximum(length, 0) <= end)
             ok = ok & (~present | ok2)
             start = new_pos

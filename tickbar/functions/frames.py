@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Members of a trade, wire name first, then our column name.
@@ -35,7 +35,10 @@ ACCEPTED = "accepted"
 # Name prefix of the observed frame counts of each contract check.
 CONTRACT_METRICS = "frame_contract"
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+
+# A JSON number as the value of a member that the contract takes as text.
+_TEXT_MEMBER_NUMBER = r'("[epq]"[ \t\r\n]*:[ \t\r\n]*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n]*[,}])'
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 
@@ -48,14 +51,16 @@ def is_json_object(value: str | Column, parsed: Column | None = None) -> Column:
 
     Arrays, scalars, ``null``, empty, truncated or invalid text are not objects. Spark's
     JSON parsers stop after the first complete value, so text after the object (a
-    second object, a stray brace) is caught by reading the text wrapped in brackets,
-    which must be an array of exactly one element. ``parsed`` may pass an existing
-    ``try_parse_json`` of the same text so it is not parsed twice.
+    second object, a stray brace or bracket) is caught by reading the text wrapped in
+    brackets and as the one member of an object, which must both hold a single value.
+    ``parsed`` may pass an existing ``try_parse_json`` of the same text so it is not
+    parsed twice.
     """
     value = _col(value)
     parsed = F.try_parse_json(value) if parsed is None else parsed
     starts = value.rlike(r"^[ \t\r\n]*\{")
     single = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    single &= F.size(F.json_object_keys(F.concat(F.lit('{"x":'), value, F.lit("}")))) == 1
     return F.coalesce(starts & single & parsed.isNotNull(), F.lit(False))
 
 
@@ -66,24 +71,26 @@ def _member(v: Column, name: str) -> Column:
     )
 
 
-def _number_token(raw: Column, name: str) -> Column:
-    """The first number token written as the value of member ``name`` in the raw text.
-
-    A VARIANT keeps a number's value but not its spelling (``50797.0`` reads back as
-    ``50797``); the contract wants the JSON text, so it is taken from the frame."""
-    pattern = '"' + name + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
-    return F.regexp_extract(raw, pattern, 1)
-
-
 def is_object_variant(v: Column) -> Column:
     """True when a VARIANT holds a JSON object."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def with_trade_payload(frames: DataFrame, value_col: str = "value") -> DataFrame:
+def keep_last_of_repeated_members(spark: SparkSession) -> None:
+    """Let the session read an object that repeats a member name, with the last value given."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def with_trade_payload(frames: DataFrame, value_col: str = "value", text_numbers: bool = False) -> DataFrame:
     """Add ``_frame`` (parsed frame or NULL when not an object), ``has_envelope`` and
-    ``_trade`` (the ``data`` member when present, else the frame)."""
-    out = frames.withColumn("_parsed", F.try_parse_json(F.col(value_col)))
+    ``_trade`` (the ``data`` member when present, else the frame).
+
+    A VARIANT keeps a number's value but not its spelling (``50797.0`` reads back as
+    ``50797``). With ``text_numbers``, numbers of the members that the contract takes as
+    text are quoted before parsing, and so keep it."""
+    keep_last_of_repeated_members(frames.sparkSession)
+    text = F.regexp_replace(value_col, _TEXT_MEMBER_NUMBER, '$1"$2"') if text_numbers else F.col(value_col)
+    out = frames.withColumn("_parsed", F.try_parse_json(text))
     out = out.withColumn("_frame", F.when(is_json_object(value_col, F.col("_parsed")), F.col("_parsed"))).drop("_parsed")
     data = _member(F.col("_frame"), "data")
     out = out.withColumn("has_envelope", data.isNotNull())
@@ -97,7 +104,7 @@ def with_contract(frames: DataFrame, value_col: str = "value") -> DataFrame:
     name and text are computed once, in their own projection, so the generated code
     stays small and no member is looked up twice.
     """
-    out = with_trade_payload(frames, value_col)
+    out = with_trade_payload(frames, value_col, text_numbers=True)
     trade = F.col("_trade")
     out = out.select(
         *frames.columns,
@@ -113,16 +120,6 @@ def with_contract(frames: DataFrame, value_col: str = "value") -> DataFrame:
         *[F.schema_of_variant(F.col(f"_m_{ours}")).alias(f"_k_{ours}") for _, ours in TRADE_MEMBERS],
         *[F.try_variant_get(F.col(f"_m_{ours}"), "$", "string").alias(f"_s_{ours}") for _, ours in TRADE_MEMBERS],
     )
-    # The number token as written in the frame, looked up only for numeric text members.
-    text_members = [("e", "event_type"), ("p", "price_raw"), ("q", "quantity_raw")]
-    out = out.select(
-        "*",
-        *[
-            F.when(F.col(f"_k_{ours}").rlike(_NUMBER_TYPES), _number_token(F.col(value_col), wire)).alias(f"_tok_{ours}")
-            for wire, ours in text_members
-        ],
-    )
-
     def long_of(ours: str) -> Column:
         kind, text = F.col(f"_k_{ours}"), F.col(f"_s_{ours}")
         return (
@@ -130,14 +127,11 @@ def with_contract(frames: DataFrame, value_col: str = "value") -> DataFrame:
             .when((kind == F.lit("STRING")) & text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
         )
 
-    def text_of(wire: str, ours: str) -> Column:
+    def text_of(ours: str) -> Column:
         member, kind, text = F.col(f"_m_{ours}"), F.col(f"_k_{ours}"), F.col(f"_s_{ours}")
-        token = F.col(f"_tok_{ours}")
-        same_value = token.try_cast("double") == F.try_variant_get(member, "$", "double")
         return (
             F.when(kind == F.lit("VOID"), F.lit(""))
             .when(kind == F.lit("STRING"), text)
-            .when(F.coalesce((token != F.lit("")) & same_value, F.lit(False)), token)
             .otherwise(F.to_json(member))
         )
 
@@ -158,11 +152,11 @@ def with_contract(frames: DataFrame, value_col: str = "value") -> DataFrame:
         *frames.columns,
         "has_envelope",
         "reject_reason",
-        F.when(ok, text_of("e", "event_type")).alias("event_type"),
+        F.when(ok, text_of("event_type")).alias("event_type"),
         F.when(ok, F.col("_event_ms")).alias("event_ms"),
         F.when(ok, F.col("_s_symbol")).alias("symbol"),
-        F.when(ok, text_of("p", "price_raw")).alias("price_raw"),
-        F.when(ok, text_of("q", "quantity_raw")).alias("quantity_raw"),
+        F.when(ok, text_of("price_raw")).alias("price_raw"),
+        F.when(ok, text_of("quantity_raw")).alias("quantity_raw"),
         F.when(ok, F.col("_trade_ms")).alias("trade_ms"),
     )
     # Frame counts per run, published as observed metrics. The metrics node also keeps

@@ -128,8 +128,3 @@ def replayed_batches(store: DataFrame) -> DataFrame:
         "keys",
         (F.col("max_variants") == 1).alias("consistent"),
     )
-
-
-def distinct_bar_keys(store: DataFrame) -> DataFrame:
-    """The distinct ``(window_start, symbol)`` keys of the store: one per current bar."""
-    return store.select(*BAR_KEY).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.amounts import decimal_text_to_double
 from ..functions.avro import frame_header, parse_record_schema, with_avro_body
-from ..functions.frames import ACCEPTED, is_json_object, message_key, with_contract, with_trade_payload
+from ..functions.frames import ACCEPTED, is_json_object, keep_last_of_repeated_members, message_key, with_contract, with_trade_payload
 from ..schemas import CONFORMED_TRADE_SCHEMA, TRADE_FIELD_NAMES
 from ..session import spread_for_cpu
 
@@ -19,6 +19,7 @@ CONFORMED_COLUMNS = [f.name for f in CONFORMED_TRADE_SCHEMA.fields]
 
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Every frame with ``is_object``: whether its text is one JSON object."""
+    keep_last_of_repeated_members(frames.sparkSession)
     return frames.select("value", is_json_object("value").alias("is_object"))
 
 
@@ -69,12 +70,12 @@ def frame_reject_summary(checked: DataFrame) -> DataFrame:
     """Per connection and outcome (``accepted`` or a reject reason): frames delivered,
     repeats included, and distinct frame texts.
 
-    The distinct count shuffles on ``(connection, outcome, value)``, which spreads a
-    hot connection over many tasks; the final count is then a small partial
+    The distinct count shuffles on ``(connection, outcome, digest of the text)``, which
+    spreads a hot connection over many tasks and moves no text; the final count is then a small partial
     aggregation per connection.
     """
     outcome = F.coalesce(F.col("reject_reason"), F.lit(ACCEPTED)).alias("outcome")
-    per_text = checked.groupBy("connection", outcome, "value").agg(F.count(F.lit(1)).alias("n"))
+    per_text = checked.groupBy("connection", outcome, F.sha2("value", 256).alias("text")).agg(F.count(F.lit(1)).alias("n"))
     return per_text.groupBy("connection", "outcome").agg(
         F.sum("n").cast("bigint").alias("frames"),
         F.count(F.lit(1)).alias("distinct_frames"),

@@ -132,7 +132,9 @@ def split_series(series: DataFrame, symbols: list[str]) -> DataFrame:
         .pivot("metric", symbols)
         .agg(F.first("value", ignorenulls=True))
     )
-    return wide.select("time", *[F.col(f"`{s}`").cast("double").alias(s) for s in symbols])
+    # by position, as names that differ only by case can't be told apart by name
+    wide = wide.toDF("time", *[f"_{k}" for k in range(len(symbols))])
+    return wide.select("time", *[F.col(f"_{k}").cast("double") for k in range(len(symbols))]).toDF("time", *symbols)
 
 
 def next_points(series: DataFrame, bucket_seconds: int = 86400, partition_col: str = "metric",

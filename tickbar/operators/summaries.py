@@ -69,7 +69,7 @@ def latest_bars(bars: DataFrame, n: int = 20) -> DataFrame:
 def _fixed(value: Column, decimals: int, suffix: str = "") -> Column:
     text = F.format_string(f"%.{decimals}f", value)
     if suffix:
-        text = F.concat(text, F.lit(suffix))
+        text = F.when(F.isnan(value), text).otherwise(F.concat(text, F.lit(suffix)))
     return F.when(value.isNull(), F.lit("NULL")).otherwise(text)
 
 

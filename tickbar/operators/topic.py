@@ -156,7 +156,8 @@ def schema_id_census(messages: DataFrame, registry: DataFrame, topic: str) -> Da
     subject and version, how many decode as trades, first and last message time.
 
     Counted map-side per id before the shuffle, so the id most producers use is not a
-    hot key; the registry side has one row per schema id.
+    hot key. An id registered under several subjects counts as the topic's own, or else as
+    the first by name.
     """
     checked = decode_versions(messages, registry, topic, only_decoded=False,
                               keep=("header_schema_id", "timestamp"))
@@ -166,7 +167,10 @@ def schema_id_census(messages: DataFrame, registry: DataFrame, topic: str) -> Da
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
     )
-    ids = registry.select(F.col("schema_id").cast("bigint").alias("schema_id"), "subject", "version").distinct()
+    own_first = F.struct(F.col("subject") != value_subject(topic), "subject", "version")
+    ids = registry.groupBy(F.col("schema_id").cast("bigint").alias("schema_id")).agg(
+        F.min_by("subject", own_first).alias("subject"), F.min_by("version", own_first).alias("version")
+    )
     out = per_id.join(F.broadcast(ids) if ids.limit(100_001).count() <= 100_000 else ids, "schema_id", "left")
     return out.select("schema_id", "subject", "version", "messages", "decoded", "first_time", "last_time")
 

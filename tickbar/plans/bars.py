@@ -46,11 +46,17 @@ def topic_trades(spark: SparkSession, tables_dir: str, keep=("partition", "offse
 
 
 def frame_trades(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Typed trades of every accepted frame; rejected frames go to ``quarantine`` if given."""
+    """Typed trades of every accepted frame; with ``quarantine``,
+    that folder gets accepted trades and rejected frames with their reasons, apart."""
     frames = read_frames(spark, table_path(tables_dir, "trade_frames"))
     checked = ig.check_frames(frames)
     if quarantine is not None:
-        ig.split_rejects(checked)[1].write.mode("errorifexists").parquet(quarantine)
+        # one parse writes both kinds; the trades are then read back
+        accepted = F.col("reject_reason").isNull()
+        checked.select(
+            *ig.CONFORMED_COLUMNS, "received_at", F.when(~accepted, F.col("value")).alias("value"), "reject_reason", accepted.alias("accepted")
+        ).write.partitionBy("accepted").parquet(quarantine)
+        checked = spark.read.parquet(quarantine).where("accepted = 'true'")
     trades = ig.conform_trades(checked)
     return trades.select(
         "symbol",
@@ -125,7 +131,7 @@ def replay_frames_to_bars(spark: SparkSession, tables_dir: str, duration: str =
     Late frames count in their own window; repeated frames count each time.
     """
     run = new_run_dir(spark, "frame-replay")
-    trades = frame_trades(spark, tables_dir, quarantine=f"{run}/quarantine")
+    trades = frame_trades(spark, tables_dir, quarantine=f"{run}/frames")
     bars = enrich_bars(aggregate_bars(trades, duration), _metadata_rows(spark, tables_dir))
     root = f"{run}/bars"
     bt.create_bars_table(spark, root)

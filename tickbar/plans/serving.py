@@ -15,7 +15,7 @@ from ..operators import bar_store as bs
 from ..operators import panels
 from ..operators import series as sr
 from ..operators import summaries as sm
-from ..operators.bars import enrich_bars
+from ..operators.bars import bars_sql, enrich_bars, resolve_metadata
 from ..session import read_table
 
 # Default dashboard range: the working morning of the stored trading day (UTC).
@@ -354,6 +354,24 @@ def category_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sm.category_volume(enriched)
 
 
+# Over all bars of a category; of equally wide ones the first by time and symbol is named.
+WIDEST_BARS = """
+SELECT category, count(*) AS bars, count_if(is_anomaly) AS anomalies,
+       min_by(symbol, struct(-price_swing_pct, window_start, symbol)) FILTER (WHERE price_swing_pct IS NOT NULL) AS symbol,
+       min_by(window_start, struct(-price_swing_pct, window_start, symbol)) FILTER (WHERE price_swing_pct IS NOT NULL) AS window_start,
+       max(price_swing_pct) AS price_swing_pct
+FROM {bars} LEFT JOIN {metadata} USING (symbol)
+GROUP BY category
+"""
+
+
+def widest_bars_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per asset category: bars, flagged bars, and the bar with the widest price swing, by SQL over both tables."""
+    bars = _current(spark, tables_dir).drop("asset_name", "category")
+    dim = resolve_metadata(read_table(spark, tables_dir, "asset_metadata")).select("symbol", "category")
+    return bars_sql(spark, bars, dim, WIDEST_BARS)
+
+
 ENRICH_BARS_SQL = f"""{_CUR},
 meta AS (SELECT symbol, CASE WHEN count(*) = 1 THEN any_value(asset_name) END AS asset_name,
                 CASE WHEN count(*) = 1 THEN any_value(category) END AS category

@@ -17,7 +17,7 @@ from ..sources.frames import read_frames
 from ..sources.topic import read_topic
 from ..streaming import bar_job as bj
 from ..streaming import ingest_job as ij
-from .bars import resolved_metadata, topic_trades
+from .bars import resolved_metadata
 from .topic import TRADE_TOPIC, subject_schema
 
 
@@ -64,21 +64,17 @@ def bar_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts raised while windows are open: flagged bars only, upserted by key so each
-    bar holds its final swing, high and low."""
+    """Bars whose final swing is above the threshold, with their swing, high and low.
+
+    All bars are stored and the flag is read from their last version, so a bar that a
+    later trade takes out of the alerts does not stay in them."""
     root = new_run_dir(spark, "alerts")
-    bj.run_until_done(bj.start_bar_job(_config(spark, tables_dir, root, only_anomalies=True)))
-    return bt.read_bars(spark, root).select(
+    bj.run_until_done(bj.start_bar_job(_config(spark, tables_dir, root)))
+    return bt.read_bars(spark, root).where("is_anomaly").select(
         "window_start", "symbol", "price_swing_pct", "high_price", "low_price", "asset_name"
     )
 
 
-def late_trade_report(spark: SparkSession, tables_dir: str, trigger_interval: str = "1 minute") -> DataFrame:
-    """Topic trades the streaming job would leave out of their bar as behind the watermark."""
-    trades = topic_trades(spark, tables_dir, keep=("partition", "offset", "timestamp"))
-    return bj.late_trade_report(trades, trigger_interval)
-
-
 def stream_frames_to_topic(spark: SparkSession, tables_dir: str, version: int = 1) -> DataFrame:
     """Run the continuous ingest job over the landed frames; return the published messages."""
     sid, schema = subject_schema(spark, tables_dir, version)
@@ -94,10 +90,8 @@ def bar_job_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     undecodable ones, rows the watermark dropped and bars held in state, from the
     query's progress reports (one small row per batch)."""
     root = new_run_dir(spark, "bar-progress")
-    query = bj.start_bar_job(_config(spark, tables_dir, root))
-    query.awaitTermination()
     rows = []
-    for p in bj.progress_reports(query):
+    for p in bj.progress_until_done(bj.start_bar_job(_config(spark, tables_dir, root))):
         ops = p.get("stateOperators") or []
         metrics = (p.get("observedMetrics") or {}).get(bj.DECODE_METRICS) or {}
         rows.append((

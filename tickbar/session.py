@@ -49,14 +49,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy row work (JSON parsing, Avro decoding).
 
-    A batch scan yields one task per file split; a few large unsplittable files would
-    leave most cores idle. When the plan has fewer partitions than the session's default
-    parallelism, rows are spread round-robin; otherwise (the usual case at scale) the
-    frame is returned unchanged and no shuffle is added. Streams are left as they are.
+    A batch scan yields one task per file split, which suits tables of many files. A few
+    large files that can't be split leave most cores idle: set the session's
+    ``spark.tickbar.spreadPartitions`` to the number of tasks wanted then, at the price of
+    a shuffle of the input. Unset, the plan has no such shuffle. Streams are left as they are.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = df.sparkSession.conf.get("spark.tickbar.spreadPartitions", None)
+    return df if df.isStreaming or not partitions else df.repartition(int(partitions))

@@ -1,157 +1,172 @@
 """The keyed bars table on files: last-write-wins upserts that survive replays and restarts.
 
-Layout below the table root (nothing is ever deleted by this module):
+Layout below the table root (nothing is ever deleted or overwritten by this module):
 
-    _generations/          append-only log of (generation, kind, stream_generation)
-    data-<g>/              bar rows of data generation g, each with the batch id that wrote it
-    commits-<g>/           append-only log of the batch ids completed in generation g
-    checkpoint-<s>/        streaming checkpoint of stream generation s
+    _generations/                    append-only log of generations, begun and finished
+    <folder>/data/attempt=<a>/       bar rows that one write put down, with their batch ids
+    <folder>/commits/batch=<id>/     the attempt that completed a micro-batch
+    <folder>/bulk_commits/           the attempts that completed many batches at once
+    checkpoint-<s>/                  streaming checkpoint
 
 A bar key ``(window_start, symbol)`` may have a row in many batches; the current bar is
 the whole row of its highest committed batch id. A replayed batch id (Spark's
-``foreachBatch`` is at-least-once) is skipped once committed; if a crash left it
-uncommitted, its rows are written again identical, which leaves reads unchanged.
+``foreachBatch`` is at-least-once) is skipped once committed; its commit is one path,
+looked up directly. Rows of a write that never committed belong to no reader's attempt.
 
 ``reset`` starts a new generation with no rows and a new checkpoint, so the next run
-starts at batch 0; ``compact`` writes one row per key into a new data generation and
-keeps the stream's checkpoint. Old generations stay on disk, unreferenced, until an
-operator removes them.
+starts at batch 0; ``compact`` writes one row per key into a new generation and keeps
+the stream's checkpoint. Every generation has a folder name of its own, so what an
+interrupted run left is never taken for data. ``unused_folders`` lists what may go.
 """
 
 from __future__ import annotations
 
+import uuid
+from typing import NamedTuple
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators.bar_store import current_bars
-from ..schemas import BAR_COLUMNS, BAR_SCHEMA, BAR_VERSION_SCHEMA
+from ..schemas import BAR_COLUMNS, BAR_VERSION_SCHEMA
+
+_GENERATIONS = "generation int, kind string, finished boolean, folder string, checkpoint string"
+_COMMITS = "attempt string, batch bigint"
+_DATA = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in BAR_VERSION_SCHEMA.fields)}, attempt string"
 
-_GEN_SCHEMA = T.StructType(
-    [
-        T.StructField("generation", T.IntegerType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("stream_generation", T.IntegerType()),
-    ]
-)
-_COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
 
+class Generation(NamedTuple):
+    """Where the table's current rows, commits and stream progress are."""
 
-def _generations(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(_GEN_SCHEMA).parquet(f"{root}/_generations")
+    number: int
+    folder: str
+    checkpoint: str
 
 
-def _exists(spark: SparkSession, root: str) -> bool:
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet rows below a path, or None where the path does not exist; other errors surface."""
     try:
-        return _generations(spark, root).limit(1).count() > 0
-    except Exception:
-        return False
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def _state(spark: SparkSession, root: str) -> tuple[int, int]:
-    """(current data generation, current stream generation)."""
-    row = _generations(spark, root).orderBy(F.col("generation").desc()).first()
-    if row is None:
-        raise FileNotFoundError(f"no bars table at {root}")
-    return int(row["generation"]), int(row["stream_generation"])
+def _generation(spark: SparkSession, root: str) -> Generation | None:
+    """The last finished generation, or None where no table is."""
+    log = _read(spark, f"{root}/_generations", _GENERATIONS)
+    row = None if log is None else log.where("finished").orderBy(F.desc("generation")).first()
+    return row and Generation(row.generation, f"{root}/{row.folder}", f"{root}/{row.checkpoint}")
 
 
-def _log_generation(spark: SparkSession, root: str, generation: int, kind: str, stream_generation: int) -> None:
-    spark.createDataFrame([(generation, kind, stream_generation)], _GEN_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{root}/_generations")
+def _current(spark: SparkSession, root: str) -> Generation:
+    generation = _generation(spark, root)
+    if generation is None:
+        raise FileNotFoundError(f"no bars table at {root}")
+    return generation
 
 
-def _write_empty(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([], BAR_VERSION_SCHEMA).write.mode("append").parquet(path)
+def _log(spark: SparkSession, root: str, number: int, kind: str, finished: bool, folder: str, checkpoint: str) -> None:
+    row = [(number, kind, finished, folder, checkpoint)]
+    spark.createDataFrame(row, _GENERATIONS).coalesce(1).write.mode("append").parquet(f"{root}/_generations")
 
 
 def create_bars_table(spark: SparkSession, root: str) -> None:
     """Create the empty bars table at ``root``; an existing table is left untouched."""
-    if _exists(spark, root):
-        return
-    _write_empty(spark, f"{root}/data-0")
-    _log_generation(spark, root, 0, "create", 0)
+    if _generation(spark, root) is None:
+        name = uuid.uuid4().hex[:12]
+        _log(spark, root, 0, "create", True, f"bars-{name}", f"checkpoint-{name}")
 
 
 def checkpoint_location(spark: SparkSession, root: str) -> str:
-    """Checkpoint folder of the table's current stream generation."""
-    _, stream_gen = _state(spark, root)
-    return f"{root}/checkpoint-{stream_gen}"
+    """Checkpoint folder of the table's stream."""
+    return _current(spark, root).checkpoint
+
+
+def _commits(spark: SparkSession, generation: Generation) -> DataFrame:
+    """Attempt and batch id of every completed micro-batch."""
+    found = [_read(spark, f"{generation.folder}/{name}", _COMMITS) for name in ("commits", "bulk_commits")]
+    empty = spark.createDataFrame([], _COMMITS)
+    return empty.unionByName(found[0] if found[0] is not None else empty).unionByName(found[1] if found[1] is not None else empty)
 
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame:
     """Batch ids completed in the table's current generation."""
-    gen, _ = _state(spark, root)
-    return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/commits-{gen}")
+    return _commits(spark, _current(spark, root)).select(F.col("batch").alias("batch_id")).distinct()
 
 
-def _is_committed(spark: SparkSession, root: str, gen: int, batch_id: int) -> bool:
-    try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/commits-{gen}")
-        return commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-    except Exception:
-        return False
+def _is_committed(spark: SparkSession, generation: Generation, batch_id: int) -> bool:
+    if _read(spark, f"{generation.folder}/commits/batch={batch_id}", "attempt string") is not None:
+        return True
+    bulk = _read(spark, f"{generation.folder}/bulk_commits", _COMMITS)
+    return bulk is not None and not bulk.where(F.col("batch") == batch_id).isEmpty()
 
 
-def write_batch(bars: DataFrame, root: str, batch_id: int) -> bool:
+def write_batch(bars: DataFrame, root: str, batch_id: int, generation: Generation | None = None) -> bool:
     """Upsert one micro-batch of bars; returns False when the batch id was already committed.
 
-    The rows are appended, tagged with the batch id, to the current data generation and
-    the id is then recorded in the commit log. Readers resolve keys to their highest
-    committed batch, so an upsert never rewrites earlier files.
+    The rows go to a folder of this attempt, which the batch's commit then names. Readers
+    resolve keys to their highest committed batch, so an upsert never rewrites earlier
+    files. ``generation`` saves looking up the table's state for each of many batches.
     """
     spark = bars.sparkSession
-    gen, _ = _state(spark, root)
-    if _is_committed(spark, root, gen, batch_id):
+    generation = generation or _current(spark, root)
+    if _is_committed(spark, generation, batch_id):
         return False
+    attempt = uuid.uuid4().hex
     rows = bars.select(*BAR_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    rows.write.mode("append").parquet(f"{root}/data-{gen}")
-    spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{root}/commits-{gen}"
-    )
+    rows.write.parquet(f"{generation.folder}/data/attempt={attempt}")
+    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.parquet(f"{generation.folder}/commits/batch={batch_id}")
     return True
 
 
 def upsert_bars(root: str):
-    """A ``foreachBatch`` function that upserts each micro-batch into the table at ``root``."""
+    """A ``foreachBatch`` function that upserts each micro-batch into the table at ``root``.
+
+    The table's generation is looked up at the first batch; start the stream anew after a
+    reset or a compaction.
+    """
+    known: list[Generation] = []
 
     def sink(batch_df: DataFrame, batch_id: int) -> None:
-        write_batch(batch_df, root, int(batch_id))
+        if not known:
+            known.append(_current(batch_df.sparkSession, root))
+        write_batch(batch_df, root, int(batch_id), known[0])
 
     return sink
 
 
+def _write_many(versions: DataFrame, folder: str) -> None:
+    """Write the rows of many batches, then commit all of their ids together."""
+    attempt = uuid.uuid4().hex
+    path = f"{folder}/data/attempt={attempt}"
+    versions.select(*BAR_COLUMNS, F.col("batch_id").cast("bigint")).write.parquet(path)
+    ids = versions.sparkSession.read.schema(BAR_VERSION_SCHEMA).parquet(path).select(F.lit(attempt).alias("attempt"), F.col("batch_id").alias("batch"))
+    ids.distinct().write.mode("append").parquet(f"{folder}/bulk_commits")
+
+
 def write_versions(versions: DataFrame, root: str) -> None:
     """Upsert many micro-batches at once: ``versions`` holds bar rows with their ``batch_id``.
 
-    All batches are appended in one job, each row tagged with its batch id, then
-    committed together; the result equals applying them one by one in rising order.
-    Batches already committed are left out, so a repeated call changes nothing.
+    The result equals applying the batches one by one in rising order. Batches already
+    committed are left out, so a repeated call changes nothing.
     """
     spark = versions.sparkSession
-    gen, _ = _state(spark, root)
-    try:
-        done = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/commits-{gen}")
-        versions = versions.join(done, "batch_id", "left_anti")
-    except Exception:
-        pass
-    rows = versions.select(*BAR_COLUMNS, F.col("batch_id").cast("bigint"))
-    rows.write.mode("append").parquet(f"{root}/data-{gen}")
-    # The ids are committed only after every row is written.
-    rows.select("batch_id").distinct().write.mode("append").parquet(f"{root}/commits-{gen}")
+    generation = _current(spark, root)
+    done = _commits(spark, generation).select(F.col("batch").alias("batch_id"))
+    _write_many(versions.join(done, "batch_id", "left_anti"), generation.folder)
 
 
 def read_bar_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every stored bar row of committed batches, with its ``batch_id``."""
-    gen, _ = _state(spark, root)
-    data = spark.read.schema(BAR_VERSION_SCHEMA).parquet(f"{root}/data-{gen}")
-    try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/commits-{gen}").distinct()
-    except Exception:
-        return data.limit(0)
-    return data.join(F.broadcast(commits) if commits.limit(1_000_001).count() <= 1_000_000 else commits,
-                     "batch_id", "left_semi")
+    generation = _current(spark, root)
+    data = _read(spark, f"{generation.folder}/data", _DATA)
+    if data is None:
+        return spark.createDataFrame([], BAR_VERSION_SCHEMA)
+    attempts = _commits(spark, generation).select("attempt").distinct()
+    return data.join(attempts, "attempt", "left_semi").select(*BAR_VERSION_SCHEMA.names)
 
 
 def read_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -162,26 +177,29 @@ def read_bars(spark: SparkSession, root: str) -> DataFrame:
 def reset_bars(spark: SparkSession, root: str) -> None:
     """Empty the table and discard stream progress: a new generation with no rows and a new
     checkpoint folder, so the next run starts at batch id 0."""
-    if not _exists(spark, root):
+    before = _generation(spark, root)
+    if before is None:
         create_bars_table(spark, root)
         return
-    gen, stream_gen = _state(spark, root)
-    _write_empty(spark, f"{root}/data-{gen + 1}")
-    _log_generation(spark, root, gen + 1, "reset", gen + 1)
+    name = uuid.uuid4().hex[:12]
+    _log(spark, root, before.number + 1, "reset", True, f"bars-{name}", f"checkpoint-{name}")
 
 
 def compact_bars(spark: SparkSession, root: str) -> None:
     """Rewrite the table as one row per key (its current row, batch id kept) into a new
-    data generation; the stream's checkpoint is kept. Run while the stream is stopped."""
-    gen, stream_gen = _state(spark, root)
-    compacted = current_bars(read_bar_versions(spark, root), keep_batch_id=True)
-    target = f"{root}/data-{gen + 1}"
-    compacted.write.mode("errorifexists").parquet(target)
-    ids = spark.read.schema(BAR_VERSION_SCHEMA).parquet(target).select("batch_id").distinct()
-    ids.coalesce(1).write.mode("append").parquet(f"{root}/commits-{gen + 1}")
-    _log_generation(spark, root, gen + 1, "compact", stream_gen)
-
-
-def empty_bars(spark: SparkSession) -> DataFrame:
-    """An empty DataFrame with the bars table's eleven columns."""
-    return spark.createDataFrame([], BAR_SCHEMA)
+    generation; the stream's checkpoint is kept. Run while the stream is stopped."""
+    before = _current(spark, root)
+    entry = before.number + 1, "compact"
+    folder, checkpoint = f"bars-{uuid.uuid4().hex[:12]}", before.checkpoint.rsplit("/", 1)[1]
+    _log(spark, root, *entry, False, folder, checkpoint)
+    _write_many(current_bars(read_bar_versions(spark, root), keep_batch_id=True), f"{root}/{folder}")
+    # ids whose rows were all replaced since stay committed, so that a replay is still skipped
+    _commits(spark, before).write.mode("append").parquet(f"{root}/{folder}/bulk_commits")
+    _log(spark, root, *entry, True, folder, checkpoint)
+
+
+def unused_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders of past or unfinished generations, which can be deleted while no job uses the table."""
+    now = _current(spark, root)
+    rows = _read(spark, f"{root}/_generations", _GENERATIONS).select("folder", "checkpoint").collect()
+    return sorted({f"{root}/{name}" for row in rows for name in row} - {now.folder, now.checkpoint})

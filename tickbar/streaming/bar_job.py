@@ -17,6 +17,7 @@ checkpoint folder together with the emptied table.
 from __future__ import annotations
 
 import json
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,6 @@ class BarJobConfig:
     topic: str = "market_trades"
     window: str = "1 minute"
     watermark: str = "1 minute"
-    only_anomalies: bool = False
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
     query_name: str | None = None
     # State partitions of the windowed aggregation, fixed by the checkpoint at the first
@@ -75,8 +75,6 @@ def bar_stream(cfg: BarJobConfig) -> DataFrame:
     trades = decoded_stream(cfg.messages, cfg.registry, cfg.topic)
     watermarked = with_watermark(trades, cfg.watermark)
     bars = aggregate_bars(watermarked, cfg.window)
-    if cfg.only_anomalies:
-        bars = bars.where(F.col("is_anomaly"))
     dim = broadcast_if_small(cfg.metadata.select("symbol", "asset_name", "category"))
     enriched = bars.join(dim, "symbol", "left")
     return enriched.select(*BAR_COLUMNS)
@@ -96,42 +94,55 @@ def start_bar_job(cfg: BarJobConfig) -> StreamingQuery:
     if cfg.query_name:
         writer = writer.queryName(cfg.query_name)
     partitions = cfg.state_partitions or 2 * spark.sparkContext.defaultParallelism
-    return _start_with_partitions(spark, writer, partitions)
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    return _start_with(spark, writer, settings)
 
 
-def _start_with_partitions(spark: SparkSession, writer, partitions: int) -> StreamingQuery:
-    """Start a query whose shuffles (and state store) use ``partitions`` partitions.
+def _start_with(spark: SparkSession, writer, settings: dict[str, str]) -> StreamingQuery:
+    """Start a query under settings of its own, such as the partitions of its state store.
 
     A streaming query copies the session's settings when it starts and keeps the
     partition count of its first run in its checkpoint, so the setting is changed only
     around ``start`` and the caller's session is left as it was.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def run_until_done(query: StreamingQuery) -> dict:
     """Wait for a query with an ``availableNow`` or ``once`` trigger; return a summary of
     its progress: input rows, rows dropped behind the watermark, undecodable messages."""
-    query.awaitTermination()
-    return late_data_report(query)
+    return late_data_report(progress_until_done(query))
 
 
 def progress_reports(query: StreamingQuery) -> list[dict]:
-    """The query's recent progress reports as plain dictionaries."""
+    """The progress reports that the query still keeps, as plain dictionaries."""
     return [json.loads(p.json) if hasattr(p, "json") else p for p in (query.recentProgress or [])]
 
 
-def late_data_report(query: StreamingQuery) -> dict:
-    """What the query's recent micro-batches dropped or set aside: input rows, rows the
+def progress_until_done(query: StreamingQuery) -> list[dict]:
+    """Wait for a query to end; return the reports of all its micro-batches.
+
+    A query keeps only its latest reports, so they are gathered while it runs.
+    """
+    reports: dict[tuple, dict] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        reports |= {(p["batchId"], p["timestamp"]): p for p in progress_reports(query)}
+    return list(reports.values())
+
+
+def late_data_report(progress: list[dict]) -> dict:
+    """What micro-batches dropped or set aside: input rows, rows the
     watermark filtered out (counted after partial aggregation, so per window and
     symbol, not per trade) and undecodable messages."""
-    progress = progress_reports(query)
     summary = {"batches": len(progress), "input_rows": 0, "dropped_by_watermark": 0, "undecodable": 0}
     for p in progress:
         summary["input_rows"] += int(p.get("numInputRows", 0) or 0)
@@ -143,64 +154,8 @@ def late_data_report(query: StreamingQuery) -> dict:
     return summary
 
 
-def stop_after_first_batch(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Stop a running query once its first micro-batch has completed."""
-    import time
-
-    deadline = time.time() + timeout_s
-    while time.time() < deadline:
-        if query.lastProgress is not None or not query.isActive:
-            break
+def stop_after_first_batch(query: StreamingQuery) -> None:
+    """Stop a running query once its first micro-batch has completed, however long that takes."""
+    while query.isActive and query.lastProgress is None:
         time.sleep(0.2)
     query.stop()
-
-
-def late_trade_report(trades: DataFrame, trigger_interval: str = "1 minute", watermark: str = "1 minute",
-                      window: str = "1 minute") -> DataFrame:
-    """Trades the streaming job would leave out of their bar as too late.
-
-    Arrivals (message ``timestamp``) are grouped into micro-batches of
-    ``trigger_interval``. Spark filters late rows of batch N with the watermark as of the
-    start of batch N-1, that is the greatest event time of batches up to N-2 minus the
-    delay; a row is dropped when its window ends at or before that watermark.
-
-    The per-batch maxima form a small table (one row per batch); only that table is
-    ordered globally. It is joined back by batch id; adaptive execution measures it at
-    run time and broadcasts it (or splits a skewed batch), so a batch holding a large
-    share of all trades does not become one hot join task.
-    """
-    interval_s = int(_seconds(trigger_interval))
-    delay_us = int(_seconds(watermark) * 1_000_000)
-    window_us = int(_seconds(window) * 1_000_000)
-    t = trades.select(
-        "partition", "offset", "symbol", "trade_timestamp", F.col("timestamp").alias("arrived_at"),
-        F.floor(F.unix_seconds("timestamp") / interval_s).alias("batch"),
-    ).where(F.col("trade_timestamp").isNotNull())
-    per_batch = t.groupBy("batch").agg(F.max(F.unix_micros("trade_timestamp")).alias("max_event_us"))
-    from pyspark.sql import Window
-
-    upto = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seen = per_batch.select("batch", F.max("max_event_us").over(upto).alias("seen_us"))
-    # Batch N uses what was seen up to batch N-2; batches are consecutive only where
-    # arrivals exist, so step two batches back in arrival order.
-    ordered = Window.orderBy("batch")
-    marks = seen.select("batch", F.lag("seen_us", 2).over(ordered).alias("prior_us"))
-    window_end_us = (F.floor(F.unix_micros("trade_timestamp") / window_us) + 1) * window_us
-    out = t.join(marks, "batch", "left").select(
-        "partition", "offset", "symbol", "trade_timestamp", "arrived_at",
-        F.timestamp_micros(window_end_us).alias("window_end"),
-        F.timestamp_micros(F.col("prior_us") - delay_us).alias("watermark"),
-        (window_end_us <= F.col("prior_us") - delay_us).alias("_late"),
-    )
-    return out.where(F.col("_late")).drop("_late")
-
-
-def _seconds(duration: str) -> float:
-    from ..operators.bar_store import parse_duration
-
-    return parse_duration(duration).total_seconds()
-
-
-def read_bar_job_result(spark: SparkSession, table_root: str) -> DataFrame:
-    """The bars the job has stored: current rows of committed batches."""
-    return bt.read_bars(spark, table_root)
