@@ -26,9 +26,11 @@ from tickbar.llm.text_arrays import LOWER, NOT_SPACE, hash_ranges, per_row, slic
 
 DEPTH = 5
 #: Text of one block, in bytes.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
+#: Text that is turned into keys at a time; a key takes eight bytes for one of text.
+KEYED_BYTES = 1 << 20
 #: Distinct keys that a counting task gathers before it passes them on.
-GATHERED = 2 << 20
+GATHERED = 1 << 20
 
 WORD = np.uint64(1 << 63)  # set in keys of words, clear in those of byte strings
 END = 2**64 - 1
@@ -81,7 +83,7 @@ def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in held.pop()], ["key", "n"])
 
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", KEYED_BYTES):
             for learn in (True, False):
                 texts = part.column("text").filter(pc.equal(pc.fill_null(part.column("learn"), False), learn))
                 if len(texts):
@@ -227,7 +229,7 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text") -> DataFrame:
     def ask(table: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.uint64)]
         for batch in table.to_batches():
-            for part in slices(batch, text):
+            for part in slices(batch, text, KEYED_BYTES):
                 strings, _, tokens, _ = coded(part.column(text))
                 for keys in (strings, tokens):
                     keys = np.sort(keys)
@@ -242,7 +244,7 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text") -> DataFrame:
         value, index = answers.column("value").to_numpy(), pd.Index(answers.column("key").to_numpy())
         out = []
         for batch in table.to_batches():
-            for part in slices(batch, text):
+            for part in slices(batch, text, KEYED_BYTES):
                 strings, bytes_of, tokens, tokens_of = coded(part.column(text))
                 digits = per_row(value[index.get_indexer(strings.view(np.int64))], bytes_of)
                 n = value[index.get_indexer(tokens.view(np.int64))]
