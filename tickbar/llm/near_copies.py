@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ PER_SEGMENT = 3.5
 BITS = 2048
 #: All pairs are tested in buckets up to this size; larger ones go through representatives first.
 SMALL_BUCKET = 16
+#: Sets of a large bucket that are compared with as many others in one task.
+BLOCK = 1000
 #: Texts with a larger share of segments in large buckets consist mainly of common passages.
 COMMON_SHARE = 0.2
 
@@ -111,6 +114,38 @@ def tested(pairs: DataFrame, docs: DataFrame, sets: DataFrame, text: str, size:
     return likely.join(side("a"), "a").join(side("b"), "b").where(similar(F.size(a), F.size(b), shared, threshold)).select("a", "b")
 
 
+def likely_in_blocks(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``a``, ``b``) that bit sketches allow, of each bucket's sets outside its main component with all others.
+
+    A bucket is cut into blocks of about ``BLOCK`` sets, and a task compares one block with
+    another. Only likely pairs leave it, so a passage that many texts share makes no rows.
+    """
+    members = members.withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")).withColumn("own_block", F.pmod(F.xxhash64("own"), "blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    columns = ["segment", "own", "root", "n_shingles", "bits"]
+    rest = members.where("root != main").select(*columns, F.col("own_block").alias("x"), every.alias("y"))
+    others = members.select(*columns, every.alias("x"), F.col("own_block").alias("y"))
+    rest, others = (side.toDF(*side.columns) for side in (rest, others))  # columns of their own, as both come from one table
+    per_cent = round(100 * threshold)
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [np.zeros((2, 0), np.int64)]
+        if left.num_rows and right.num_rows:
+            own, root, n = ([t.column(c).to_numpy() for t in (left, right)] for c in ("own", "root", "n_shingles"))
+            bits = [pc.list_flatten(t.column("bits")).to_numpy().reshape(t.num_rows, -1) for t in (left, right)]
+            for k in range(0, left.num_rows, 32):
+                part = slice(k, k + 32)
+                apart = np.bitwise_count(bits[0][part, None] ^ bits[1][None]).sum(2, dtype=np.int64)
+                both = n[0][part, None] + n[1][None]
+                shared = np.minimum((both - apart) // 2, np.minimum(n[0][part, None], n[1][None]))
+                at = np.nonzero((100 * shared >= per_cent * (both - shared)) & (root[0][part, None] != root[1][None]))
+                found.append(np.sort([own[0][part][at[0]], own[1][at[1]]], axis=0))
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return rest.groupBy("segment", "x", "y").cogroup(others.groupBy("segment", "x", "y")).applyInArrow(compare, "a long, b long")
+
+
 def link_sets(docs: DataFrame, sets: DataFrame, text: str, size: int, threshold: float) -> DataFrame:
     """Root of each set that is linked with another (``node``, ``root``)."""
     keys = sets.select("own", F.size("segments").alias("n_segments"), F.explode("segments").alias("segment"))
@@ -134,11 +169,10 @@ def link_sets(docs: DataFrame, sets: DataFrame, text: str, size: int, threshold:
 
     apart = large.join(roots, large["own"] == roots["node"], "left").select("segment", "own", F.coalesce("root", "own").alias("root"))
     sizes = apart.groupBy("segment", "root").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("segment").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    main = sizes.groupBy("segment").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("members"), F.count("*").alias("parts")).where("parts > 1")
     apart = apart.join(main, "segment").transform(saved)
-    rest = apart.where("root != main").select("segment", F.col("own").alias("x"), F.col("root").alias("root_x"))
-    pairs = rest.join(apart, "segment").where("root_x != root").select(F.least("x", "own").alias("a"), F.greatest("x", "own").alias("b")).distinct()
-    more = tested(pairs, docs, sets, text, size, threshold).transform(saved) if not rest.isEmpty() else links.limit(0)
+    pairs = likely_in_blocks(apart.join(sets.select("own", "n_shingles", "bits"), "own"), threshold)
+    more = tested(pairs.distinct(), docs, sets, text, size, threshold).transform(saved)
     return roots if more.isEmpty() else component_roots(links.union(more))
 
 
