@@ -132,7 +132,7 @@ def likely_in_blocks(members: DataFrame, threshold: float) -> DataFrame:
         found = [np.zeros((2, 0), np.int64)]
         if left.num_rows and right.num_rows:
             own, root, n = ([t.column(c).to_numpy() for t in (left, right)] for c in ("own", "root", "n_shingles"))
-            bits = [pc.list_flatten(t.column("bits")).to_numpy().reshape(t.num_rows, -1) for t in (left, right)]
+            bits = [pc.list_flatten(t.column("bits")).to_numpy().view(np.uint64).reshape(t.num_rows, -1) for t in (left, right)]
             for k in range(0, left.num_rows, 32):
                 part = slice(k, k + 32)
                 apart = np.bitwise_count(bits[0][part, None] ^ bits[1][None]).sum(2, dtype=np.int64)
