@@ -159,19 +159,21 @@ def link_sets(docs: DataFrame, sets: DataFrame, text: str, size: int, threshold:
     # A text that is mostly its own shares a small bucket with every text that is similar to it.
     # Texts made of common passages may share large buckets only: each is tested with the
     # bucket's first member, and what that leaves apart is tested in full.
-    large = shared.where(F.col("members") > SMALL_BUCKET)
-    common = large.groupBy("own", "n_segments").agg(F.count("*").alias("n")).where(F.col("n") > COMMON_SHARE * F.col("n_segments"))
-    large = large.join(common.select("own"), "own").select("segment", "own").transform(saved)
-    first = large.groupBy("segment").agg(F.min("own").alias("a"))
-    stars = large.join(first, "segment").where("own != a").select("a", F.col("own").alias("b"))
+    large = shared.where(F.col("members") > SMALL_BUCKET).groupBy("own", "n_segments").agg(F.collect_list("segment").alias("segments"))
+    large = large.where(F.size("segments") > COMMON_SHARE * F.col("n_segments")).select("own", "segments").transform(saved)
+    each = large.select("own", F.explode("segments").alias("segment"))
+    first = each.groupBy("segment").agg(F.min("own").alias("a"))
+    stars = each.join(first, "segment").where("own != a").select("a", F.col("own").alias("b"))
     links = tested(pairs.union(stars).distinct(), docs, sets, text, size, threshold).transform(saved)
     roots = component_roots(links)
 
-    apart = large.join(roots, large["own"] == roots["node"], "left").select("segment", "own", F.coalesce("root", "own").alias("root"))
+    apart = large.join(roots, large["own"] == roots["node"], "left").select("own", F.coalesce("root", "own").alias("root"), F.explode("segments").alias("segment"))
     sizes = apart.groupBy("segment", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("segment").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("members"), F.count("*").alias("parts")).where("parts > 1")
-    apart = apart.join(main, "segment").transform(saved)
-    pairs = likely_in_blocks(apart.join(sets.select("own", "n_shingles", "bits"), "own"), threshold)
+    # a set's buckets travel as one row until its sketch is there
+    buckets = apart.join(main, "segment").groupBy("own", "root").agg(F.collect_list(F.struct("segment", "main", "members")).alias("buckets"))
+    members = buckets.join(sets.select("own", "n_shingles", "bits"), "own").select("own", "root", "n_shingles", "bits", F.inline("buckets")).transform(saved)
+    pairs = likely_in_blocks(members, threshold)
     more = tested(pairs.distinct(), docs, sets, text, size, threshold).transform(saved)
     return roots if more.isEmpty() else component_roots(links.union(more))
 
