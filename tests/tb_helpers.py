@@ -3,7 +3,7 @@
 import math
 import os
 
-TABLES = ["trade_frames", "trade_messages", "schema_versions", "asset_metadata", "bar_store", "events"]
+TABLES = ["trade_frames", "trade_messages", "schema_versions", "asset_metadata", "bar_store", "counted_bars", "events"]
 
 
 def duck(tables_dir: str):

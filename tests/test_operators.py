@@ -81,7 +81,7 @@ def test_report_text_of_numbers_that_are_none(spark):
     bars = spark.createDataFrame([(None, "A", float("nan"), None, float("nan"), True), (None, "B", 1.5, 2.0, 1.2345, False)],
                                  "window_start timestamp, symbol string, average_price double, total_volume double, price_swing_pct double, is_anomaly boolean")
     got = [(r.price_text, r.volume_text, r.swing_text) for r in format_report(bars).orderBy("symbol").collect()]
-    assert got == [("NaN", "NULL", "NaN"), ("1.5000", "2.00000", got[1][2])] and got[1][2].endswith("%")
+    assert got == [("NaN", "NULL", "NaN%"), ("1.5000", "2.00000", got[1][2])] and got[1][2].endswith("%")
 
 
 def test_white_space_around_a_number_is_no_number(spark):

@@ -39,6 +39,7 @@ CASES = [
     ("swing_panel", sv.swing_panel, sv.SWING_PANEL_SQL, True),
     ("log_price_panel", sv.log_price_panel, sv.LOG_PRICE_PANEL_SQL, True),
     ("bar_gap_report", sv.bar_gap_report, sv.BAR_GAP_REPORT_SQL, False),
+    ("bars_sql", sv.bars_sql_report, sv.BARS_SQL_REPORT_SQL, False),
 ]
 
 

@@ -35,16 +35,17 @@ def parse_duration(duration: str | timedelta) -> timedelta:
     return timedelta(seconds=float(amount) * seconds)
 
 
-def current_bars(store: DataFrame, keep_batch_id: bool = False) -> DataFrame:
+def current_bars(store: DataFrame, keep_batch_id: bool = False, more: tuple[str, ...] = ()) -> DataFrame:
     """One row per bar key: the whole row of its highest ``batch_id``, NULLs included.
 
     Rows repeated under one batch id are equal, so the choice is unique. The plan is a
     single shuffle on the key followed by a sort within each key; groups are tiny (a
     bar has a handful of versions), so no key can be hot however skewed symbols are.
+    ``more`` names further columns to keep, such as trade counts.
     """
     latest_first = Window.partitionBy(*BAR_KEY).orderBy(F.col("batch_id").desc())
     ranked = store.withColumn("_version_rank", F.row_number().over(latest_first))
-    cols = BAR_COLUMNS + (["batch_id"] if keep_batch_id else [])
+    cols = BAR_COLUMNS + list(more) + (["batch_id"] if keep_batch_id else [])
     return ranked.where(F.col("_version_rank") == 1).select(*cols)
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.amounts import decimal_text_to_double
+from ..schemas import BAR_KEY
+
 # Lateness allowance of the streaming bar job: a trade more than this far behind
 # arrives after its window may already be closed.
 WATERMARK_DELAY_MS = 60_000
@@ -71,3 +74,41 @@ def trade_latency_report(trades: DataFrame, delay_ms: int = WATERMARK_DELAY_MS)
         F.max(delay).alias("max_delay_ms"),
         F.count_if(delay > delay_ms).alias("late_messages"),
     )
+
+
+def repeated_trade_report(decoded: DataFrame) -> DataFrame:
+    """Per symbol and UTC hour with repeated messages: all messages and volume, and the repeated part.
+
+    Takes decoded trades with their message ``value``; messages of equal bytes are copies,
+    of which all but one are repeats. Copies are counted before the shuffle.
+    """
+    quantity = decimal_text_to_double("quantity_raw")
+    known = F.when(quantity.isNull() | F.isnan(quantity), 0.0).otherwise(quantity)
+    copies = decoded.groupBy("symbol", trade_hour("trade_ms").alias("hour"), known.alias("quantity"), "value").agg(F.count("*").alias("n"))
+    return copies.groupBy("symbol", "hour").agg(
+        F.sum("n").alias("messages"),
+        F.sum(F.col("n") - 1).alias("repeats"),
+        F.sum(F.col("n") * F.col("quantity")).alias("volume"),
+        F.sum((F.col("n") - 1) * F.col("quantity")).alias("repeated_volume"),
+    ).where("repeats > 0")
+
+
+def bars_to_repair(rebuilt: DataFrame, stored: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Rebuilt bars that are ``missing`` from the stored ones or ``changed`` in a measure.
+
+    Measures differ by more than ``tolerance`` of the larger one, or where just one of them
+    is NULL or NaN.
+    """
+    measures = ["average_price", "total_volume", "high_price", "low_price"]
+
+    def differs(name: str) -> Column:
+        new, old = F.col(name), F.col(f"stored_{name}")
+        apart = (new != old) & (F.abs(new - old) > tolerance * F.greatest(F.abs(new), F.abs(old)))
+        return (new.isNull() != old.isNull()) | (F.isnan(new) != F.isnan(old)) | F.coalesce(apart, F.lit(False))
+
+    changed = differs(measures[0])
+    for name in measures[1:]:
+        changed = changed | differs(name)
+    before = stored.select(*BAR_KEY, *(F.col(name).alias(f"stored_{name}") for name in measures), F.lit(True).alias("is_stored"))
+    status = F.when(F.col("is_stored").isNull(), "missing").when(changed, "changed")
+    return rebuilt.join(before, BAR_KEY, "left").select(*(rebuilt[c] if c not in BAR_KEY else F.col(c) for c in rebuilt.columns), status.alias("status")).where("status is not null")

@@ -67,9 +67,7 @@ def latest_bars(bars: DataFrame, n: int = 20) -> DataFrame:
 
 
 def _fixed(value: Column, decimals: int, suffix: str = "") -> Column:
-    text = F.format_string(f"%.{decimals}f", value)
-    if suffix:
-        text = F.when(F.isnan(value), text).otherwise(F.concat(text, F.lit(suffix)))
+    text = F.concat(F.format_string(f"%.{decimals}f", value), F.lit(suffix))
     return F.when(value.isNull(), F.lit("NULL")).otherwise(text)
 
 
@@ -77,7 +75,7 @@ def format_report(bars: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
     """Report text of each bar.
 
     Price to 4 decimals, volume to 5, swing to 3 followed by ``%`` (half-up rounding
-    of the double's decimal value); NULL numbers read ``NULL`` and NaN reads ``NaN``.
+    of the double's decimal value); NULL numbers read ``NULL`` and a NaN swing ``NaN%``.
     The flag reads ``YES`` or ``no``; the window start is printed in UTC.
     """
     start_utc = F.col("window_start")

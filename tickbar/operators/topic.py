@@ -7,11 +7,13 @@ written with that registered schema. The registry is a small table of
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.amounts import decimal_text_to_double
-from ..functions.avro import decode_bodies, parse_record_schema
+from ..functions.avro import decode_bodies, frame_header, parse_record_schema, with_avro_body
 from ..schemas import TRADE_FIELD_NAMES
 
 HEADER_BYTES = 5
@@ -130,6 +132,29 @@ def typed_trades(decoded: DataFrame) -> DataFrame:
     )
 
 
+def upgrade_messages(messages: DataFrame, registry: DataFrame, topic: str) -> DataFrame:
+    """Messages rewritten under the newest version of the topic's value schema.
+
+    Fields that a message's own version lacks get the default that the newest one states.
+    Messages that don't decode keep their value and have ``decoded`` false.
+    """
+    versions = subject_versions(registry, topic)
+    keep = ("partition", "offset", "key", "value")
+    read = decode_versions(messages, registry, topic, keep=keep, only_decoded=False)
+    newest = versions[-1]
+    fields, columns = parse_record_schema(newest["schema"]), {}
+    names = {int(v["version"]): {f.name for f in parse_record_schema(v["schema"])} for v in versions}
+    defaults = {f["name"]: f["default"] for f in json.loads(newest["schema"])["fields"] if "default" in f}
+    for field in fields:
+        value = F.col(TRADE_FIELD_NAMES.get(field.name, field.name))
+        lacking = [version for version, known in names.items() if field.name not in known]
+        if lacking and field.name not in defaults:
+            raise ValueError(f"field {field.name!r} is new and has no default")
+        columns[field.name] = F.when(F.col("schema_version").isin(lacking), F.lit(defaults[field.name])).otherwise(value) if lacking else value
+    framed = with_avro_body(read, columns, fields, "_message", prefix=frame_header(int(newest["schema_id"])))
+    return framed.select("partition", "offset", "key", F.when(F.col("decoded"), F.col("_message")).otherwise(F.col("value")).alias("value"), "decoded")
+
+
 def undecodable_messages(messages: DataFrame, registry: DataFrame, topic: str) -> DataFrame:
     """Messages that cannot become trades, with the first reason that applies:
     ``null_value``, ``short_value``, ``bad_magic``, ``unknown_schema``, ``bad_body``.

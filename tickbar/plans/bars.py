@@ -15,6 +15,7 @@ from ..operators import ingest as ig
 from ..operators import reconcile as rc
 from ..operators import topic as tp
 from ..operators.bars import aggregate_bars, enrich_bars
+from ..operators.bars import trade_candles as _trade_candles
 from ..session import new_run_dir, read_table, table_path
 from ..sources import bar_table as bt
 from ..sources.frames import read_frames
@@ -190,3 +191,31 @@ def compact_bar_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _store_versions(spark, tables_dir, "bars-compact")
     bt.compact_bars(spark, root)
     return bt.read_bar_versions(spark, root).select(*bt.BAR_COLUMNS, "batch_id")
+
+
+def repair_bars_table(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Overwrite bars of the table at ``root`` that the retained topic shows to be missing or
+    wrong; returns the corrected bars with their status. A second run finds none."""
+    rebuilt = enrich_bars(aggregate_bars(topic_trades(spark, tables_dir)), _metadata_rows(spark, tables_dir))
+    repairs = new_run_dir(spark, "bar-repairs")
+    rc.bars_to_repair(rebuilt, bt.read_bars(spark, root)).write.parquet(repairs)
+    repaired = spark.read.parquet(repairs)
+    last = bt.committed_batches(spark, root).agg(F.max("batch_id")).first()[0]
+    bt.write_batch(repaired, root, 0 if last is None else last + 1)
+    return repaired
+
+
+def repair_stored_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the stored bars from the topic; bars of minutes that the topic lacks stay as they are."""
+    return repair_bars_table(spark, tables_dir, _store_versions(spark, tables_dir, "bars-repair"))
+
+
+def trade_candles(spark: SparkSession, tables_dir: str, duration: str = "1 minute") -> DataFrame:
+    """Candlesticks of the topic's trades: open, high, low, close and volume-weighted price."""
+    return _trade_candles(topic_trades(spark, tables_dir), duration)
+
+
+def repeated_trade_report(spark: SparkSession, tables_dir: str, topic: str = TRADE_TOPIC) -> DataFrame:
+    """Traded volume that bars count more than once because producers sent a message again."""
+    messages = read_topic(spark, table_path(tables_dir, "trade_messages"))
+    return rc.repeated_trade_report(tp.decode_versions(messages, read_table(spark, tables_dir, "schema_versions"), topic, keep=("value",)))

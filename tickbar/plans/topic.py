@@ -141,3 +141,13 @@ def write_topic(spark: SparkSession, tables_dir: str, partitions: int = TOPIC_PA
     target = new_run_dir(spark, "topic")
     _write_topic(msgs.select("key", "value"), target, partitions=partitions)
     return spark.read.parquet(target).select("key", "value", "partition")
+
+
+def upgrade_topic_schema(spark: SparkSession, tables_dir: str, topic: str = TRADE_TOPIC) -> DataFrame:
+    """Republish the topic under its newest schema version, so that older ones can be retired.
+
+    One pass writes both the upgraded messages and, apart from them, those that don't decode.
+    """
+    target = new_run_dir(spark, "topic-upgrade")
+    tp.upgrade_messages(_messages(spark, tables_dir), _registry(spark, tables_dir), topic).write.partitionBy("decoded").parquet(target)
+    return spark.read.parquet(target).where("decoded = 'true'").select("partition", "offset", "key", "value")
