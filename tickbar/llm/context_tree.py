@@ -12,6 +12,7 @@ task ever needs the model as a whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ BLOCK_BYTES = 16 << 20
 KEYED_BYTES = 1 << 20
 #: Distinct keys that a counting task gathers before it passes them on.
 GATHERED = 1 << 20
+#: Strings that are weighed at a time, rounded up to whole two-byte contexts.
+WEIGHED = 1 << 18
 
 WORD = np.uint64(1 << 63)  # set in keys of words, clear in those of byte strings
 END = 2**64 - 1
@@ -183,6 +186,16 @@ def weigh_subtrees(keys: np.ndarray, n: np.ndarray, top: Top | None) -> tuple[np
     return node >> 8, node & 255, *(np.bincount(of, x, len(node)) for x in sums)
 
 
+def whole_subtrees(keys: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The strings and their counts in parts of about ``WEIGHED``, none of which cuts a two-byte context."""
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    context = keys >> np.uint64(8 * (DEPTH - 1))
+    cuts = np.searchsorted(context, context[WEIGHED::WEIGHED], "right")
+    for begin, end in pairwise(np.unique([0, *cuts, len(keys)])):
+        yield keys[begin:end], n[begin:end]
+
+
 def over_subtrees(counts: DataFrame, schema: str, top: Top | None) -> DataFrame:
     """``weigh_subtrees`` with all strings of a two-byte context in one partition."""
     names = StructType.fromDDL(schema).names
@@ -195,7 +208,10 @@ def over_subtrees(counts: DataFrame, schema: str, top: Top | None) -> DataFrame:
             if tables is not None:
                 whole = Top.__new__(Top)
                 vars(whole).update(tables)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in weigh_subtrees(*(np.concatenate(x) for x in zip(*parts, strict=True)), whole)], names)
+            keys, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+            parts.clear()
+            for part in whole_subtrees(keys, n):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in weigh_subtrees(*part, whole)], names)
 
     return counts.repartition(F.shiftright("key", 8 * (DEPTH - 1))).mapInArrow(run, schema)
 
