@@ -205,10 +205,41 @@ def test_repeated_passages_stay_once(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r for r in line_chunks.without_repeated_passages(docs).collect()}
     assert [got[k].text for k in (0, 3, 4)] == [texts[0], "alone", None]
-    assert got[1].n_removed >= 6 and set(own("b") + own("c")) <= set(got[1].text.split("\n"))
+    assert got[1].n_removed == 12 and got[1].text == "\n".join(own("b") + own("c"))
     assert got[2].text == "\n".join(own("d")) and got[2].n_removed == 1
 
 
+def test_short_passages_go_whole(spark):
+    """Invented lines: passages of two to five short lines between other lines, and rows that share an id."""
+    rows, expected = [], []
+    for k in range(40):
+        passage = [f"p{k} {j}" for j in range(2 + k % 4)]
+        rows += [(2 * k, "\n".join([f"a{k}", *passage, "Yes."])), (2 * k + 1, "\n".join([f"b{k}", "", *passage, "", f"c{k}"]))]
+        expected += [rows[-2][1], f"b{k}\n\n\nc{k}"]
+    rows += [(100, "Yes.\n\nown"), (101, "Yes.\n\nother"), (102, "r\nr\nr\nr"), (None, "x\ny\nz"), (None, "q\nx\ny")]
+    expected += ["Yes.\n\nown", "Yes.\n\nother", "r\nr"]
+    got = line_chunks.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.text for r in sorted((r for r in got if r.doc_id is not None), key=lambda r: r.doc_id)] == expected
+    assert sorted(r.text for r in got if r.doc_id is None) in (["q", "x\ny\nz"], ["q\nx\ny", "z"])
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_passages_match_a_search_of_every_pair_of_lines(spark, tables):
+    texts, seen, expected = texts_of(spark, tables), {}, {}
+    for i in sorted(texts):
+        lines = (texts[i] or "").split("\n")
+        filled = [k for k, line in enumerate(lines) if line.strip(" \t\r")]
+        spans = [*zip(filled, filled[1:], strict=False), *((k, k) for k in filled if len(lines[k].split(" ")) >= 50)]
+        gone = set()
+        for a, b in spans:
+            first = seen.setdefault("\n".join(lines[a : b + 1]), (i, a, b))
+            if first != (i, a, b):
+                gone |= set(range(a + (first[0] == i and first[2] == a), b + 1))
+        expected[i] = (texts[i] and "\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone))
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_chunks.documents_without_repeated_passages(spark, tables).collect()}
+    assert got == expected
+
+
 @pytest.mark.parametrize("tables", TABLES)
 def test_secret_spans_match_plain_patterns(spark, tables):
     rules = [

@@ -1,8 +1,9 @@
 """Remove passages of several lines that other documents hold as well.
 
-Documents are cut into chunks of lines where a rolling hash over neighbouring lines says
-so. The cuts depend on the lines around them alone, so a passage is cut alike wherever it
-stands. Chunks that occur again are compared byte for byte, and all but the first go.
+Two texts share a passage of several lines exactly if they share each pair of neighbouring
+lines in it. So every pair that occurs again is looked up, wherever it stands, and a
+passage goes as the union of its pairs. SHA-256 digests stand for the pairs, so that texts
+are not moved to be compared: equal digests mean equal bytes.
 """
 
 from __future__ import annotations
@@ -10,60 +11,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A cut follows every so many lines on average.
-LINES_PER_CHUNK = 2
-#: A line of so many words is a passage by itself and a chunk of its own.
+#: A line of so many words is a passage by itself.
 LONG_LINE_WORDS = 50
 
 ADDED = ("n_lines", "n_removed")
 
 
-def line_chunks(text: Column, lines_per_chunk: int = LINES_PER_CHUNK, long_line: int = LONG_LINE_WORDS) -> Column:
-    """The chunks of a text in order; joined by line feeds they give the text again."""
-    lines = F.split(text, "\n", -1)
-    marks = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), (F.size(F.split(line, " ")) >= long_line).alias("long")))
-
-    def begins(marks: Column) -> Column:
-        before = lambda i: F.element_at(marks, i)
-        after = lambda i: F.element_at(marks, i + 1)
-        rolling = lambda i: F.pmod(F.xxhash64(before(i)["hash"], after(i)["hash"]), F.lit(lines_per_chunk)) == 0
-        inner = F.filter(F.sequence(F.lit(1), F.size(marks) - 1), lambda i: before(i)["long"] | after(i)["long"] | rolling(i))
-        return F.concat(F.array(F.lit(0)), F.when(F.size(marks) > 1, inner).otherwise(F.array().cast("array<int>")))
+def least_passages(lines: Column, filled: Column, long_line: int) -> Column:
+    """First and last line (``start``, ``stop``) of each pair of neighbouring lines and of each long line.
 
-    # arrays that are used more than once are bound by a transform over one element
-    bound = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)
-    cut = lambda x: F.transform(x["begins"], lambda b, k: F.array_join(F.slice(x["lines"], b + 1, F.coalesce(F.get(x["begins"], k + 1), F.size(x["lines"])) - b), "\n"))
-    return bound(F.struct(lines.alias("lines"), bound(marks, begins).alias("begins")), cut)
+    ``filled`` has the places of the lines with some text; a pair spans the empty lines in between.
+    """
+    span = lambda start, stop: F.struct(start.alias("start"), stop.alias("stop"))
+    pairs = F.filter(F.transform(filled, lambda at, k: span(at, F.get(filled, k + 1))), lambda p: p["stop"].isNotNull())
+    long = F.filter(filled, lambda at: F.size(F.split(F.get(lines, at), " ")) >= long_line)
+    return F.concat(pairs, F.transform(long, lambda at: span(at, at)))
 
 
-def without_repeated_passages(docs: DataFrame, ident: str = "doc_id", text: str = "text", lines_per_chunk: int = LINES_PER_CHUNK, long_line: int = LONG_LINE_WORDS) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, ident: str = "doc_id", text: str = "text", long_line: int = LONG_LINE_WORDS) -> DataFrame:
     """``docs`` with every repeated passage left only where it stands first, by id and place.
 
-    A passage is a chunk of two lines or more with some text in it, or a line of
-    ``long_line`` words. New columns: ``n_lines`` of the text before, and ``n_removed`` of
-    them. NULL stays NULL and has no lines; a text that is removed whole becomes empty.
-    Rows that repeat an id and its text are alike and keep the same passages. Columns of
-    ``docs`` named like the new ones are replaced.
+    A passage is a run of lines, two or more of them with some text, or a line of
+    ``long_line`` words. Where passages overlap, each line stays where its own passage stands
+    first. Empty lines around a passage stay. New columns: ``n_lines`` of the text before, and
+    ``n_removed`` of them. NULL stays NULL and has no lines; a text that is removed whole
+    becomes empty. Rows that repeat an id and its text are alike and keep the same passages.
+    Columns of ``docs`` named like the new ones are replaced.
     """
-    chunks = line_chunks(F.col(text), lines_per_chunk, long_line)
-    n_lines = lambda chunk: F.length(chunk) - F.length(F.replace(chunk, F.lit("\n"), F.lit(""))) + 1
-    passage = (n_lines(F.col("chunk")) > 1) & (F.trim(F.translate("chunk", "\n\r\t", "   ")) != "") | (F.size(F.split("chunk", " ")) >= long_line)
-    placed = docs.select(F.col(ident).alias("_id"), F.posexplode(chunks).alias("place", "chunk")).where(passage).withColumn("hash", F.xxhash64("chunk"))
-
-    again = placed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    placed = placed.join(again, "hash", "left_semi")
-    first = placed.groupBy("chunk").agg(F.min(F.struct("_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    gone = placed.join(first, "chunk").where(~F.struct("_id", "place").eqNullSafe(F.col("first"))).groupBy("_id").agg(F.collect_set("place").alias("_gone"))
+    key = ["_id", "_text_hash"]
+    keys = [F.col(ident).alias("_id"), F.xxhash64(text).alias("_text_hash")]
+    lines = F.split(text, "\n", -1)
+    within = lambda p: F.slice("lines", p["start"] + 1, p["stop"] - p["start"] + 1)
+
+    cut = docs.select(*keys, lines.alias("lines"))
+    cut = cut.withColumn("filled", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda at: F.trim(F.translate(F.get("lines", at), "\r\t", "  ")) != ""))
+    cut = cut.withColumn("passages", least_passages(F.col("lines"), F.col("filled"), long_line))
+    name = lambda p: F.unhex(F.sha2(F.array_join(within(p), "\n"), 256)).alias("passage")
+    placed = cut.select(*key, F.inline(F.transform("passages", lambda p: F.struct(p["start"], p["stop"], name(p)))))
+    place = F.struct(*key, "start", "stop")
+    first = placed.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeated = placed.join(first, "passage").where(~place.eqNullSafe(F.col("first")))
+    # of equal lines in a row, the pair that stands first keeps both of its lines
+    touches = F.struct(*key).eqNullSafe(F.struct("first._id", "first._text_hash")) & (F.col("first.stop") == F.col("start"))
+    removed = F.sequence(F.col("start") + touches.cast("int"), F.col("stop"))
+    gone = repeated.groupBy(*key).agg(F.array_distinct(F.flatten(F.collect_list(removed))).alias("_gone"))
 
     kept = docs.drop(*ADDED)
-    lines_of = lambda parts: F.aggregate(parts, F.lit(0), lambda n, chunk: n + n_lines(chunk))
-    left = F.filter("_chunks", lambda chunk, k: ~F.array_contains("_gone", k))
+    n_lines = F.coalesce(F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"), F.lit(""))) + 1, F.lit(0))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
     return (
-        kept.join(gone, F.col(ident).eqNullSafe(F.col("_id")), "left")
-        .withColumn("_chunks", chunks)
-        .withColumn("_left", F.when(F.col("_gone").isNull(), F.col("_chunks")).otherwise(left))
-        .withColumns({"n_lines": F.coalesce(lines_of("_chunks"), F.lit(0)), text: F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join("_left", "\n"))})
-        .withColumn("n_removed", F.col("n_lines") - F.coalesce(lines_of("_left"), F.lit(0)))
+        kept.join(gone, F.col(ident).eqNullSafe(gone["_id"]) & (F.xxhash64(text) == gone["_text_hash"]), "left")
+        .withColumns({"n_lines": n_lines, "n_removed": F.coalesce(F.size("_gone"), F.lit(0)), "_lines": F.when(F.col("_gone").isNotNull(), lines)})
+        .withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(F.transform(left, lambda at: F.get("_lines", at)), "\n")))
         .select(*kept.columns, "n_lines", "n_removed")
     )
 
