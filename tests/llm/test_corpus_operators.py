@@ -163,6 +163,16 @@ def test_chains_and_large_groups_of_near_copies(spark):
     assert [r.doc_id for r in near_copies.without_near_copies(docs).orderBy("doc_id").collect()] == [0, 300]
 
 
+def test_a_part_of_a_text_joins_its_many_copies(spark):
+    """Invented texts: for each of 6 texts its first 310 of 400 shingles, and 40 copies with another word at the end."""
+    texts = []
+    for g in range(6):
+        base = [f"g{g}w{k}" for k in range(404)]
+        texts += [base[:314], *([*base, f"e{k}"] for k in range(40))]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs).collect()} == {k: k - k % 41 for k in range(len(texts))}
+
+
 def test_mixing_reaches_the_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), 20).alias("text"), F.when(F.col("id") < 5000, "big").when(F.col("id") < 5900, "small").alias("source"))
     weights = spark.createDataFrame([("big", 1.0), ("small", 2.0), (None, 1.0), ("absent", 9.0)], "source string, weight double")

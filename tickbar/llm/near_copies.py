@@ -32,8 +32,6 @@ BITS = 2048
 SMALL_BUCKET = 16
 #: Sets of a large bucket that are compared with as many others in one task.
 BLOCK = 1000
-#: Texts with a larger share of segments in large buckets consist mainly of common passages.
-COMMON_SHARE = 0.2
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -148,7 +146,7 @@ def likely_in_blocks(members: DataFrame, threshold: float) -> DataFrame:
 
 def link_sets(docs: DataFrame, sets: DataFrame, text: str, size: int, threshold: float) -> DataFrame:
     """Root of each set that is linked with another (``node``, ``root``)."""
-    keys = sets.select("own", F.size("segments").alias("n_segments"), F.explode("segments").alias("segment"))
+    keys = sets.select("own", F.explode("segments").alias("segment"))
     filled = keys.groupBy("segment").agg(F.count("*").alias("members")).where("members > 1")
     shared = keys.join(filled, "segment").transform(saved)
 
@@ -156,11 +154,9 @@ def link_sets(docs: DataFrame, sets: DataFrame, text: str, size: int, threshold:
     other = small.select("segment", F.col("own").alias("b"))
     pairs = small.join(other, "segment").where("own < b").select(F.col("own").alias("a"), "b")
 
-    # A text that is mostly its own shares a small bucket with every text that is similar to it.
-    # Texts made of common passages may share large buckets only: each is tested with the
-    # bucket's first member, and what that leaves apart is tested in full.
-    large = shared.where(F.col("members") > SMALL_BUCKET).groupBy("own", "n_segments").agg(F.collect_list("segment").alias("segments"))
-    large = large.where(F.size("segments") > COMMON_SHARE * F.col("n_segments")).select("own", "segments").transform(saved)
+    # Large buckets are not joined: each set is tested with the bucket's first member, and
+    # what that leaves apart is compared in blocks.
+    large = shared.where(F.col("members") > SMALL_BUCKET).groupBy("own").agg(F.collect_list("segment").alias("segments")).transform(saved)
     each = large.select("own", F.explode("segments").alias("segment"))
     first = each.groupBy("segment").agg(F.min("own").alias("a"))
     stars = each.join(first, "segment").where("own != a").select("a", F.col("own").alias("b"))
