@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -173,6 +174,17 @@ def test_a_part_of_a_text_joins_its_many_copies(spark):
     assert {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs).collect()} == {k: k - k % 41 for k in range(len(texts))}
 
 
+def test_short_texts_meet_whatever_their_hashes(spark):
+    """Invented texts: the four shingles of the first lie in one segment, and the second lacks one of them."""
+    docs = spark.createDataFrame([(1, "a b c m12309 d e f g"), (2, "a b c m12309 d e f")], "doc_id long, text string")
+    assert {r.component_id for r in near_copies.near_copy_groups(docs).collect()} == {1}
+    draw = np.random.default_rng(5)
+    for n in range(1, 60):
+        whole = np.unique(draw.integers(0, 2**64, n, np.uint64))
+        part = np.sort(draw.permutation(whole)[: -(-3 * n // 4)])
+        assert np.intersect1d(near_copies.segments(whole, 0.75), near_copies.segments(part, 0.75)).size
+
+
 def test_mixing_reaches_the_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), 20).alias("text"), F.when(F.col("id") < 5000, "big").when(F.col("id") < 5900, "small").alias("source"))
     weights = spark.createDataFrame([("big", 1.0), ("small", 2.0), (None, 1.0), ("absent", 9.0)], "source string, weight double")

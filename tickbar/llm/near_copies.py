@@ -8,6 +8,9 @@ so agree in some segment, on which they are joined within bands of similar size.
 then tested with bit sketches, whose Hamming distance is a lower bound of the symmetric
 difference, and at last with the sets themselves.
 
+Short texts may have all their shingles in one segment. They are joined on single shingles
+instead: of two similar sets, the parts with the least hashes have one in common.
+
 A sketch keeps ``SEGMENTS`` segments. Texts of up to 3.5 times as many shingles have all
 their segments in it. Of a longer text it is a random part, from which a pair at the
 threshold is missed with a probability below one in a million.
@@ -27,6 +30,8 @@ from tickbar.llm.text_arrays import NOT_SPACE, hash_ranges, mix, shingles, split
 
 SEGMENTS = 40
 PER_SEGMENT = 3.5
+#: Sets of up to so many shingles are joined on shingles, larger ones on segments.
+SHORT = 40
 BITS = 2048
 #: All pairs are tested in buckets up to this size; larger ones go through representatives first.
 SMALL_BUCKET = 16
@@ -47,13 +52,16 @@ def set_id(own: np.ndarray) -> int | None:
 
 
 def segments(own: np.ndarray, threshold: float) -> np.ndarray:
-    """Keys of the filled segments, under the schemes of the set's size band and the next.
+    """Keys on which a sorted set is joined: its filled segments, under the schemes of its size band and the next.
 
     Two sets whose sizes allow the threshold lie in the same or neighbouring bands, and so
-    share a scheme, which fixes the number of segments.
+    share a scheme, which fixes the number of segments. A set that a short one can be similar
+    to has its least shingles as keys: one more than it may lack in the other set.
     """
-    band, found = int(np.log(len(own)) / -np.log(threshold) + 1e-9), []
-    for scheme in (band, band + 1):
+    needed = -(-round(100 * threshold) * len(own) // 100)
+    found = [own[: len(own) - needed + 1]] if needed <= SHORT else []
+    band = int(np.log(len(own)) / -np.log(threshold) + 1e-9)
+    for scheme in (band, band + 1) if len(own) > SHORT else ():
         dealt = max(SEGMENTS, int(threshold**-scheme / PER_SEGMENT))
         at = (own >> np.uint64(32)) * np.uint64(dealt) >> np.uint64(32)
         inside = at < SEGMENTS
