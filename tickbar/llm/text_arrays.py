@@ -69,6 +69,14 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return hashes
 
 
+def take_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given byte ranges as strings. They must be whole characters."""
+    length = ends - starts
+    to = np.concatenate([[0], np.cumsum(length)])
+    taken = data[np.arange(to[-1]) + np.repeat(starts - to[:-1], length)]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(to.astype(np.int64)), pa.py_buffer(taken)])
+
+
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """The words of lower-cased texts: longest runs of ``word_bytes`` (a flag for each byte value)."""
     data, offsets = utf8(texts)
