@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbar.llm.storage import saved
 from tickbar.llm.text_arrays import ALPHANUMERIC, BYTES, NOT_SPACE, hash_ranges, mix, per_row, split_words, utf8, with_text_columns
 
 #: Texts of either kind that a fit looks at, at most.
@@ -95,29 +96,62 @@ def fit_risk(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 300
     return model._replace(weights=weights)
 
 
-def fit_quality(docs: DataFrame, good: str, text: str = "text", prior: float = 0.5, sample: int = SAMPLE) -> QualityModel:
-    """Fit on the rows of ``docs`` where ``good`` is true, and on all rows as unlabelled text.
+def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
+    """Share of good texts among the mixed ones, from the features of both.
 
-    ``prior`` is the share of good texts among all. Up to ``sample`` rows of each kind are
-    drawn by a hash of the text. Without good rows every text scores as the prior.
+    A fit of good against mixed texts ranks them. Above any score, the share of mixed texts
+    is at least the prior times that of good ones, and it comes near that where hardly any
+    bad text is left. The least ratio over all scores is taken, with an allowance for
+    chance that keeps scores with few texts from deciding. Texts rank others than they were fitted on.
     """
-    rows = docs.select(F.col(text).alias("text"), F.coalesce(F.col(good), F.lit(False)).alias("good"))
+    ratios = []
+    for half in (0, 1):
+        model = fit_risk(good[half::2], mixed[half::2], 0.5, steps=600)
+        tops, everyone = (np.sort(expand(x[1 - half :: 2], model) @ model.weights) for x in (good, mixed))
+        if not len(tops) or not len(everyone):
+            return 0.5
+        above = 1 - np.arange(len(tops)) / len(tops)
+        mixed_above = 1 - np.searchsorted(everyone, tops) / len(everyone)
+        chance = np.sqrt(np.log(20) / 2) * (1 / np.sqrt(len(tops)) + 1 / np.sqrt(len(everyone)))
+        best = np.argmin((mixed_above + chance) / above)
+        ratios.append(mixed_above[best] / above[best])
+    return float(np.clip(np.mean(ratios), 0.01, 0.99))
+
+
+def draw_rows(rows: DataFrame, key: str, sample: int) -> DataFrame:
+    """Up to about ``sample`` rows where ``good`` is true (``as_good``) and as many of all (``as_mixed``), drawn by a hash of ``key``."""
     n_good, n = rows.agg(F.count(F.when(F.col("good"), 1)), F.count("*")).first()
-    if not n_good:
+    draw = F.shiftrightunsigned(F.xxhash64(key, F.lit(9)), 11) / float(1 << 53)
+    flags = {"as_good": F.col("good") & (draw < sample / max(n_good, 1)), "as_mixed": draw >= 1 - sample / max(n, 1)}
+    return rows.withColumns(flags).where("as_good or as_mixed")
+
+
+def fit_drawn(drawn: DataFrame, prior: float | None) -> QualityModel:
+    """Fit on drawn rows (``text``, ``as_good``, ``as_mixed``). Without good rows every text scores as the prior."""
+    features = with_text_columns(
+        drawn.select("text", "as_good", "as_mixed"), "text", "features array<double>",
+        lambda: lambda texts: [pa.array(list(text_features(texts)), pa.list_(pa.float64()))], keep_text=False,
+    ).toPandas()
+    if not features["as_good"].any():
+        prior = 0.5 if prior is None else prior
         width = text_features(pa.array([""])).shape[1]
         start = np.zeros(2 * width + 1)
         start[-1] = np.log(prior / (1 - prior))
         return QualityModel(np.zeros(width), np.ones(width), start)
-    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(9)), 11) / float(1 << 53)
-    drawn = rows.where((F.col("good") & (draw < sample / n_good)) | (draw >= 1 - sample / n))
-    features = with_text_columns(
-        drawn.withColumn("draw", draw), "text", "features array<double>",
-        lambda: lambda texts: [pa.array(list(text_features(texts)), pa.list_(pa.float64()))], keep_text=False,
-    ).toPandas()
     values = np.array(features["features"].tolist())
-    as_good = (features["good"] & (features["draw"] < sample / n_good)).to_numpy()
-    as_mixed = (features["draw"] >= 1 - sample / n).to_numpy()
-    return fit_risk(values[as_good], values[as_mixed if as_mixed.any() else as_good], prior)
+    as_good, as_mixed = (features[c].to_numpy(bool) for c in ("as_good", "as_mixed"))
+    good, mixed = values[as_good], values[as_mixed if as_mixed.any() else as_good]
+    return fit_risk(good, mixed, estimate_prior(good, mixed) if prior is None else prior)
+
+
+def fit_quality(docs: DataFrame, good: str, text: str = "text", prior: float | None = None, sample: int = SAMPLE) -> QualityModel:
+    """Fit on the rows of ``docs`` where ``good`` is true, and on all rows as unlabelled text.
+
+    ``prior`` is the share of good texts among all; by default it is estimated. Up to about
+    ``sample`` rows of each kind are drawn by a hash of the text.
+    """
+    rows = docs.select(F.col(text).alias("text"), F.coalesce(F.col(good), F.lit(False)).alias("good"))
+    return fit_drawn(draw_rows(rows, "text", sample), prior)
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep_text: bool = True) -> DataFrame:
@@ -134,18 +168,17 @@ def with_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep_
     return with_text_columns(docs, text, "score double", start, keep_text)
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on documents and their labels (``doc_id``, ``quality``), leaving out one id in three.
+def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
+    """Fit on documents whose label (``doc_id``, ``quality``) is 1, and on all others as unlabelled text.
 
-    The ids left out are those whose CRC-32, as text, leaves 1 when divided by 3. The prior
-    is the share of good ones among the labelled rows that remain.
+    One id in three is left out: those whose CRC-32, as text, leaves 1 when divided by 3.
+    Rows are drawn by their ids, and only the texts of the drawn ones, a bounded number, are joined.
     """
     taught = lambda rows: rows.where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1)
-    labels = taught(labels).where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    share = labels.agg(F.avg("quality")).first()[0]
-    prior = min(max(share if share is not None else 0.5, 0.01), 0.99)
-    labelled = taught(docs).select("doc_id", "text").join(labels, "doc_id", "left")
-    return fit_quality(labelled.withColumn("good", F.col("quality") == 1), "good", prior=prior)
+    good = taught(labels).where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    ids = taught(docs).select("doc_id").distinct().join(good, "doc_id", "left").withColumn("good", F.coalesce("good", F.lit(False)))
+    drawn = draw_rows(ids, "doc_id", sample).transform(saved)
+    return fit_drawn(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), None)
 
 
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:
