@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -22,35 +24,53 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
-from tickbar.llm.text_arrays import NOT_SPACE, hash_ranges, slices, take_ranges, utf8
+from tickbar.llm.text_arrays import BYTES, LETTERS, NOT_SPACE, hash_ranges, slices, take_ranges, utf8
 from tickbar.session import new_run_dir
 
 #: Open windows that each task of a later round may take over from earlier tasks, in windows of one task.
 TASKS_MERGED = 32
 
+#: ASCII punctuation.
+SIGNS = (BYTES > 0x20) & (BYTES < 0x7F) & ~LETTERS & ~((BYTES >= 0x30) & (BYTES <= 0x39))
+
 
 class WordIds:
     """Token ids of texts, encoding each word once for as long as a task remembers it.
 
-    No token of the model may cross white space. Special strings become their special
-    tokens, as is the tokenizer's default.
+    Texts are cut at white space and between ASCII letters and punctuation, which no token
+    of the model may cross. A sign that begins a contraction stays with the letters after it, and
+    signs of special tokens stay with both sides. Special strings become their special tokens, as is the
+    tokenizer's default.
     """
 
     def __init__(self, model: str, most: int = 1 << 19):
         self.tokenizer, self.most = Tokenizer.from_str(model), most
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values()).encode()
+        self.before, self.after = SIGNS & ~np.isin(BYTES, list(special)), SIGNS & ~np.isin(BYTES, list(special + b"'"))
+        letters = ascii_letters if self.tokenizer.normalizer is None else self.tokenizer.normalizer.normalize_str(ascii_letters)
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(letters) if self.tokenizer.pre_tokenizer else [(letters, None)]
+        self.lower = letters == ascii_letters.lower()
+        # words of ASCII letters then reach the model as they are, or in lower case
+        self.plain = letters in (ascii_letters, ascii_letters.lower()) and [p for p, _ in pieces] == [letters]
         self.forget()
 
     def forget(self) -> None:
         self.hashes, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def encode_plain(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.lower() if self.lower else word)]
+
     def remember(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ends = self.starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)
+        found = [self.encode_plain(w) if self.plain and w.isascii() and w.isalpha() else None for w in words]
+        rest = [k for k, ids in enumerate(found) if ids is None]
+        for k, encoded in zip(rest, self.tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False), strict=True):
+            found[k] = encoded.ids
+        ends = self.starts[-1] + np.cumsum([*map(len, found)], dtype=np.int64)
         place = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(found))
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
         self.starts = np.concatenate([self.starts, ends])
         hashes, place = np.concatenate([self.hashes, hashes]), np.concatenate([self.place, place])
         order = np.argsort(hashes, kind="stable")
@@ -61,7 +81,8 @@ class WordIds:
         data, offsets = utf8(texts)
         inside = NOT_SPACE[data]
         edge = np.ones(len(data) + 1, bool)
-        edge[1:-1] = inside[1:] != inside[:-1]
+        letter = LETTERS[data]
+        edge[1:-1] = (inside[1:] != inside[:-1]) | (letter[:-1] & self.before[data[1:]]) | (self.after[data[:-1]] & letter[1:])
         edge[offsets] = True
         edges = np.flatnonzero(edge)
         starts, ends = edges[:-1], edges[1:]

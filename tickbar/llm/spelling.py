@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbar.llm.storage import saved
-from tickbar.llm.text_arrays import BYTES, LOWER, hash_ranges, slices, take_ranges, utf8
+from tickbar.llm.text_arrays import LETTERS, LOWER, hash_ranges, slices, take_ranges, utf8
 
 KINDS = 5
 #: Words of one block, and of its neighbours, that a task compares at a time.
 BLOCK = 4096
 
-LETTERS = ((BYTES >= 0x41) & (BYTES <= 0x5A)) | ((BYTES >= 0x61) & (BYTES <= 0x7A))
 #: First byte of U+00C0 to U+00FF in UTF-8; the second byte tells them apart.
 ACCENTED = 0xC3
 

@@ -21,6 +21,8 @@ SLICE_BYTES = 2 << 20
 BYTES = np.arange(256, dtype=np.uint8)
 #: ASCII capitals to small letters; every other byte stays.
 LOWER = np.where((BYTES >= 0x41) & (BYTES <= 0x5A), BYTES + 32, BYTES).astype(np.uint8)
+#: ASCII letters.
+LETTERS = ((BYTES >= 0x41) & (BYTES <= 0x5A)) | ((BYTES >= 0x61) & (BYTES <= 0x7A))
 #: Bytes of a word when words end at ASCII white space.
 NOT_SPACE = ~((BYTES == 0x20) | ((BYTES >= 0x09) & (BYTES <= 0x0D)))
 #: Bytes of a word when words end at anything but digits, small letters and non-ASCII text.
