@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbar.llm.bit_table import bit_table, listed
 from tickbar.llm.components import component_roots
 from tickbar.llm.storage import saved
 from tickbar.llm.text_arrays import NOT_SPACE, hash_ranges, mix, shingles, split_words, with_text_columns
@@ -103,17 +104,22 @@ def tested(pairs: DataFrame, docs: DataFrame, sets: DataFrame, text: str, size:
         .where(similar(n, m, F.least(n, m), threshold) & similar(n, m, F.floor((n + m - apart) / 2), threshold))
         .select("a", "b").transform(saved)
     )
-    needed = likely.select(F.col("a").alias("own")).union(likely.select("b")).distinct()
+    needed = likely.select(F.col("a").alias("own")).union(likely.select("b")).distinct().transform(saved)
+    # tasks hand on only the sets that may be needed
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(needed, "own"))
 
     def start():
         def compute(texts: pa.Array) -> list[pa.Array]:
             sets = shingle_sets(texts, size)
-            return [pa.array(map(set_id, sets), pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
+            names = [set_id(s) for s in sets]
+            wanted = listed(table.value, np.array([k or 0 for k in names], np.int64).view(np.uint64))
+            sets = [s.view(np.int64) if k else None for s, k in zip(sets, wanted, strict=True)]
+            return [pa.array(names, pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
 
         return compute
 
     whole = with_text_columns(docs.select(text), text, "own long, elements array<long>", start, keep_text=False)
-    whole = whole.join(needed, "own", "left_semi").groupBy("own").agg(F.first("elements").alias("elements"))
+    whole = whole.where("elements is not null").join(needed, "own", "left_semi").groupBy("own").agg(F.first("elements").alias("elements"))
     side = lambda k: whole.select(F.col("own").alias(k), F.col("elements").alias(f"set_{k}"))
     a, b = F.col("set_a"), F.col("set_b")
     shared = F.size(F.array_intersect(a, b))

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickbar.llm.bit_table import bit_table, listed
 from tickbar.llm.storage import saved
 from tickbar.llm.text_arrays import BYTES, hash_ranges, mix, slices, split_words, take_ranges, utf8
 
@@ -27,12 +28,8 @@ BREAKS = np.isin(BYTES, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 BLANKS = np.isin(BYTES, np.frombuffer(b" \t", np.uint8))
 
 SHARDS = 5
-#: Size of the table of candidates that tasks look phrases up in, as a power of two in bits. It has a bit for
-#: each candidate's hash, so its size doesn't depend on the corpus. A phrase that meets a
-#: foreign bit is counted in vain and then dropped by its exact count.
-TABLE_BITS = 27
 #: Phrases of a shard that a task merges before it hands them on.
-MERGED = 4 << 20
+MERGED = 2 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,7 +49,7 @@ def phrases_of(part: pa.RecordBatch, longest: int) -> Phrases:
     texts = part.column("text")
     words = split_words(texts, ~(BREAKS | BLANKS))
     row = np.repeat(np.arange(part.num_rows), np.diff(words.rows))
-    piece = np.cumsum(BREAKS[words.data], dtype=np.int64)[words.starts] + row
+    piece = np.cumsum(BREAKS[words.data], dtype=np.int32)[words.starts] + row
     names, at = utf8(part.column("lang"))
     own = mix(hash_ranges(words.data, words.starts, words.ends) ^ (hash_ranges(names, at[:-1], at[1:]) * _ODD)[row])
     hashes, whole = [own], [np.ones(len(own), bool)]
@@ -63,15 +60,10 @@ def phrases_of(part: pa.RecordBatch, longest: int) -> Phrases:
     return Phrases(words.data, words.starts, words.ends, row, hashes, whole)
 
 
-def listed(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each hash has its bit in a table of candidates."""
-    at = hashes >> np.uint64(64 - TABLE_BITS)
-    return (table[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-
-
 def frequent_somewhere(docs: DataFrame, lengths: range, support: int, shards: int, known=None) -> np.ndarray:
     """The table of all phrases of the given lengths that reach the lowered support in some shard.
 
+    A phrase that is in it only by its hash is counted in vain, and dropped by its exact count.
     With the broadcast table ``known``, only phrases are mined all of whose pairs are in it.
     """
 
@@ -99,12 +91,7 @@ def frequent_somewhere(docs: DataFrame, lengths: range, support: int, shards: in
             yield count(found)
 
     mined = docs.mapInArrow(run, "phrase long, shard int, n long").groupBy("phrase", "shard").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-support // shards))
-    bit = F.shiftrightunsigned("phrase", 64 - TABLE_BITS)
-    bits = mined.select(F.shiftright(bit, 6).alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(phrase, {64 - TABLE_BITS}) & 63 as int))").alias("bit"))
-    filled = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
-    table[filled.column("at").to_numpy()] = filled.column("bits").to_numpy().view(np.uint64)
-    return table
+    return bit_table(mined, "phrase")
 
 
 def frequent_phrases(docs: DataFrame, support: int = 30, longest: int = 4, shards: int = SHARDS, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -138,7 +125,7 @@ def frequent_phrases(docs: DataFrame, support: int = 30, longest: int = 4, shard
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
+            for part in slices(batch, "text", 4 << 20):
                 yield from count(part)
 
     counted = docs.mapInArrow(run, "lang string, phrase string, words int, n long")
