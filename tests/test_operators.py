@@ -20,7 +20,7 @@ from tb_helpers import assert_same_rows
 def test_sql_enrichment_equals_dataframe_enrichment(spark, sf01):
     bars = aggregate_bars(plans.topic_trades(spark, sf01))
     dim = plans.resolved_metadata(spark, sf01)
-    via_sql = bars_sql(spark, bars, dim, "SELECT b.*, asset_name, category FROM {bars} b LEFT JOIN {metadata} USING (symbol)")
+    via_sql = bars_sql(spark, bars, dim, "SELECT b.*, asset_name, category FROM current_bars b LEFT JOIN asset_metadata USING (symbol)")
     via_df = enrich_bars(bars, dim, resolved=True)
     assert_same_rows([tuple(r) for r in via_sql.select(via_df.columns).collect()], [tuple(r) for r in via_df.collect()])
 

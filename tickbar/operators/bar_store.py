@@ -41,9 +41,11 @@ def current_bars(store: DataFrame, keep_batch_id: bool = False, more: tuple[str,
     Rows repeated under one batch id are equal, so the choice is unique. The plan is a
     single shuffle on the key followed by a sort within each key; groups are tiny (a
     bar has a handful of versions), so no key can be hot however skewed symbols are.
-    ``more`` names further columns to keep, such as trade counts.
+    ``more`` names further columns to keep, such as trade counts. Where rows have a ``repair``
+    number, the last repair of a batch follows the batch itself.
     """
-    latest_first = Window.partitionBy(*BAR_KEY).orderBy(F.col("batch_id").desc())
+    order = [F.col(c).desc_nulls_last() for c in ("batch_id", "repair") if c in store.columns]
+    latest_first = Window.partitionBy(*BAR_KEY).orderBy(*order)
     ranked = store.withColumn("_version_rank", F.row_number().over(latest_first))
     cols = BAR_COLUMNS + list(more) + (["batch_id"] if keep_batch_id else [])
     return ranked.where(F.col("_version_rank") == 1).select(*cols)

@@ -120,7 +120,7 @@ def decode_versions(messages: DataFrame, registry: DataFrame, topic: str,
 def typed_trades(decoded: DataFrame) -> DataFrame:
     """Decoded trades with ``price``/``quantity`` doubles (bad text NULL, NaN kept) and
     ``trade_timestamp`` from ``trade_ms`` to the millisecond."""
-    extra = [c for c in ("partition", "offset", "timestamp") if c in decoded.columns]
+    extra = [c for c in ("partition", "offset", "timestamp", "landing") if c in decoded.columns]
     return decoded.select(
         *extra,
         "symbol",

@@ -200,8 +200,7 @@ def repair_bars_table(spark: SparkSession, tables_dir: str, root: str) -> DataFr
     repairs = new_run_dir(spark, "bar-repairs")
     rc.bars_to_repair(rebuilt, bt.read_bars(spark, root)).write.parquet(repairs)
     repaired = spark.read.parquet(repairs)
-    last = bt.committed_batches(spark, root).agg(F.max("batch_id")).first()[0]
-    bt.write_batch(repaired, root, 0 if last is None else last + 1)
+    bt.write_repairs(repaired, root)
     return repaired
 
 

@@ -360,7 +360,7 @@ SELECT category, count(*) AS bars, count_if(is_anomaly) AS anomalies,
        min_by(symbol, struct(NOT isnan(price_swing_pct), -price_swing_pct, window_start, symbol)) FILTER (WHERE price_swing_pct IS NOT NULL) AS symbol,
        min_by(window_start, struct(NOT isnan(price_swing_pct), -price_swing_pct, window_start, symbol)) FILTER (WHERE price_swing_pct IS NOT NULL) AS window_start,
        max(price_swing_pct) AS price_swing_pct
-FROM {bars} LEFT JOIN {metadata} USING (symbol)
+FROM current_bars LEFT JOIN asset_metadata USING (symbol)
 GROUP BY category
 """
 
@@ -376,11 +376,11 @@ def widest_bars_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 MOST_VOLATILE_BARS = """
 WITH described AS (
   SELECT symbol, first(asset_name) AS asset_name, first(category) AS category
-  FROM (SELECT DISTINCT symbol, asset_name, category FROM {metadata}) GROUP BY symbol HAVING count(*) = 1),
+  FROM (SELECT DISTINCT symbol, asset_name, category FROM asset_metadata) GROUP BY symbol HAVING count(*) = 1),
 ranked AS (
   SELECT timestamp_seconds(floor(unix_seconds(b.window_start) / 3600) * 3600) AS hour, d.category, b.symbol, d.asset_name,
          b.window_start, b.price_swing_pct
-  FROM {bars} b JOIN described d ON b.symbol = d.symbol WHERE b.price_swing_pct IS NOT NULL),
+  FROM current_bars b JOIN described d ON b.symbol = d.symbol WHERE b.price_swing_pct IS NOT NULL),
 placed AS (
   SELECT *, row_number() OVER (PARTITION BY hour, category ORDER BY price_swing_pct DESC, window_start, symbol) AS place FROM ranked)
 SELECT hour, category, symbol, asset_name, window_start, price_swing_pct FROM placed WHERE place = 1
@@ -396,8 +396,8 @@ QUALIFY row_number() OVER (PARTITION BY hour, d.category ORDER BY price_swing_pc
 
 
 def bars_sql_report(spark: SparkSession, tables_dir: str, query: str = MOST_VOLATILE_BARS) -> DataFrame:
-    """SQL over the current bars and the asset dimension, named ``{bars}`` and ``{metadata}`` in
-    the text; by default, the most volatile bar per hour and category."""
+    """SQL over the current bars and the asset dimension, named ``current_bars`` and
+    ``asset_metadata``; by default, the most volatile bar per hour and category."""
     return bars_sql(spark, _current(spark, tables_dir), read_table(spark, tables_dir, "asset_metadata"), query)
 
 

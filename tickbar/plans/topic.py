@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..operators import ingest as ig
 from ..operators import topic as tp
+from ..operators.evolution import read_evolved
+from ..schemas import MESSAGE_SCHEMA
 from ..session import new_run_dir, read_table, table_path
 from ..sources.frames import read_frames
-from ..sources.topic import TOPIC_PARTITIONS, read_topic as _read_topic, write_topic as _write_topic
+from ..sources.topic import TOPIC_PARTITIONS, publish_topic, read_topic as _read_topic, write_topic as _write_topic
 
 # Topic whose value subject the registry holds for trades.
 TRADE_TOPIC = "market_trades"
@@ -151,3 +154,21 @@ def upgrade_topic_schema(spark: SparkSession, tables_dir: str, topic: str = TRAD
     target = new_run_dir(spark, "topic-upgrade")
     tp.upgrade_messages(_messages(spark, tables_dir), _registry(spark, tables_dir), topic).write.partitionBy("decoded").parquet(target)
     return spark.read.parquet(target).where("decoded = 'true'").select("partition", "offset", "key", "value")
+
+
+def repartition_topic(spark: SparkSession, tables_dir: str, partitions: int = 12) -> DataFrame:
+    """Move the topic to more partitions; returns the new topic as read back, with each message's old position."""
+    target = new_run_dir(spark, "topic-moved")
+    publish_topic(_messages(spark, tables_dir), target, partitions)
+    moved = spark.read.schema(StructType([*MESSAGE_SCHEMA.fields, StructField("source_partition", IntegerType()), StructField("source_offset", LongType())])).parquet(target)
+    return moved.select("source_partition", "source_offset", "partition", "offset", "key", "value", "timestamp")
+
+
+def read_evolved_topic(spark: SparkSession, tables_dir: str, topic: str = "market_fills") -> DataFrame:
+    """Fills of all schema versions in the newest one; messages that don't decode are written apart, with a reason."""
+    messages = _read_topic(spark, table_path(tables_dir, "fill_messages"))
+    read = read_evolved(messages, read_table(spark, tables_dir, "fill_schemas"), topic)
+    target = new_run_dir(spark, "fills")
+    read.withColumn("outcome", F.when(F.col("reason").isNull(), "read").otherwise("rejected")).write.partitionBy("outcome").parquet(target)
+    stored = spark.read.schema(StructType([*read.schema.fields, StructField("outcome", StringType())])).parquet(target)
+    return stored.where("outcome = 'read'").drop("reason", "outcome").withColumnRenamed("n", "fills")

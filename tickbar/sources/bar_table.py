@@ -33,7 +33,7 @@ from ..schemas import BAR_COLUMNS, BAR_VERSION_SCHEMA
 
 _GENERATIONS = "generation int, kind string, finished boolean, folder string, checkpoint string"
 _COMMITS = "attempt string, batch bigint"
-_DATA = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in BAR_VERSION_SCHEMA.fields)}, attempt string"
+_DATA = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in BAR_VERSION_SCHEMA.fields)}, repair bigint, attempt string"
 
 
 class Generation(NamedTuple):
@@ -159,19 +159,39 @@ def write_versions(versions: DataFrame, root: str) -> None:
     _write_many(versions.join(done, "batch_id", "left_anti"), generation.folder)
 
 
-def read_bar_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored bar row of committed batches, with its ``batch_id``."""
+def write_repairs(bars: DataFrame, root: str) -> None:
+    """Overwrite bars between two micro-batches of the table's stream.
+
+    The rows follow the last committed batch under its own id, so the stream's next batch
+    is neither taken for done nor overruled.
+    """
+    spark = bars.sparkSession
     generation = _current(spark, root)
+    last = committed_batches(spark, root).agg(F.max("batch_id")).first()[0]
+    earlier = _all_rows(spark, generation).agg(F.max("repair")).first()[0]
+    attempt, batch_id = uuid.uuid4().hex, -1 if last is None else last
+    marks = {"batch_id": F.lit(batch_id).cast("bigint"), "repair": F.lit((earlier or 0) + 1).cast("bigint")}
+    bars.select(*BAR_COLUMNS).withColumns(marks).write.parquet(f"{generation.folder}/data/attempt={attempt}")
+    spark.createDataFrame([(attempt, batch_id)], _COMMITS).coalesce(1).write.mode("append").parquet(f"{generation.folder}/bulk_commits")
+
+
+def _all_rows(spark: SparkSession, generation: Generation) -> DataFrame:
+    """Every committed row of a generation, with its batch id and repair number."""
     data = _read(spark, f"{generation.folder}/data", _DATA)
     if data is None:
-        return spark.createDataFrame([], BAR_VERSION_SCHEMA)
+        return spark.createDataFrame([], _DATA).drop("attempt")
     attempts = _commits(spark, generation).select("attempt").distinct()
-    return data.join(attempts, "attempt", "left_semi").select(*BAR_VERSION_SCHEMA.names)
+    return data.join(attempts, "attempt", "left_semi").drop("attempt")
+
+
+def read_bar_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored bar row of committed batches, with its ``batch_id``."""
+    return _all_rows(spark, _current(spark, root)).select(*BAR_VERSION_SCHEMA.names)
 
 
 def read_bars(spark: SparkSession, root: str) -> DataFrame:
     """The current bars: one row per key, the whole row of its highest committed batch."""
-    return current_bars(read_bar_versions(spark, root))
+    return current_bars(_all_rows(spark, _current(spark, root)))
 
 
 def reset_bars(spark: SparkSession, root: str) -> None:
@@ -192,7 +212,7 @@ def compact_bars(spark: SparkSession, root: str) -> None:
     entry = before.number + 1, "compact"
     folder, checkpoint = f"bars-{uuid.uuid4().hex[:12]}", before.checkpoint.rsplit("/", 1)[1]
     _log(spark, root, *entry, False, folder, checkpoint)
-    _write_many(current_bars(read_bar_versions(spark, root), keep_batch_id=True), f"{root}/{folder}")
+    _write_many(current_bars(_all_rows(spark, before), keep_batch_id=True), f"{root}/{folder}")
     # ids whose rows were all replaced since stay committed, so that a replay is still skipped
     _commits(spark, before).write.mode("append").parquet(f"{root}/{folder}/bulk_commits")
     _log(spark, root, *entry, True, folder, checkpoint)

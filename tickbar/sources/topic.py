@@ -6,7 +6,7 @@ offline, the topic is a folder of Parquet files with the consumer's columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import MESSAGE_SCHEMA
@@ -75,3 +75,28 @@ def write_topic(messages: DataFrame, target: str, fmt: str = "parquet", partitio
         writer.save()
         return
     partition_messages(messages, partitions).write.mode(mode).partitionBy("partition").parquet(target)
+
+
+def publish_topic(messages: DataFrame, target: str, partitions: int = TOPIC_PARTITIONS, block: int = 1 << 16) -> None:
+    """Publish messages of another topic to an offline topic that ``read_topic`` can read back.
+
+    Each message gets a partition by its key (one without a key: by its old position) and
+    an offset; offsets of a partition run from 0 without gaps. Messages of one key and one
+    old partition keep their order. The old position stays in ``source_partition`` and
+    ``source_offset``, which ``read_topic`` leaves out.
+
+    Offsets are given out in parallel: messages are counted by blocks of ``block`` old offsets, the
+    counts are summed up over the blocks, and each block numbers its own messages from there. So the
+    messages are shuffled once, in parts of bounded size, however many have the same key.
+    """
+    spread = F.when(F.col("key").isNull(), F.pmod(F.xxhash64("partition", "offset"), F.lit(partitions)).cast("int"))
+    placed = messages.select(
+        "key", "value", "topic", "timestamp", "timestampType", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        F.coalesce(spread, topic_partition("key", partitions)).alias("partition"), F.floor(F.col("offset") / block).alias("block"),
+    )
+    part = ["partition", "source_partition", "block"]
+    before = Window.partitionBy("partition").orderBy("source_partition", "block").rowsBetween(Window.unboundedPreceding, -1)
+    first = placed.groupBy(*part).agg(F.count("*").alias("n")).select(*part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    within = F.row_number().over(Window.partitionBy(*part).orderBy("source_offset")) - 1
+    numbered = placed.join(first, part).withColumn("offset", F.col("first") + within)
+    numbered.select(*MESSAGE_SCHEMA.names, "source_partition", "source_offset").write.partitionBy("partition").parquet(target)
