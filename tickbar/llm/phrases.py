@@ -27,7 +27,8 @@ from tickbar.llm.text_arrays import BYTES, hash_ranges, mix, slices, split_words
 BREAKS = np.isin(BYTES, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 BLANKS = np.isin(BYTES, np.frombuffer(b" \t", np.uint8))
 
-SHARDS = 5
+#: Fewer shards make for a higher support in each, and so for fewer candidates.
+SHARDS = 3
 #: Phrases of a shard that a task merges before it hands them on.
 MERGED = 2 << 20
 
@@ -125,7 +126,7 @@ def frequent_phrases(docs: DataFrame, support: int = 30, longest: int = 4, shard
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text"):
                 yield from count(part)
 
     counted = docs.mapInArrow(run, "lang string, phrase string, words int, n long")
