@@ -4,7 +4,7 @@ Frequent phrases are found by partitioning (SON). The texts are divided into sha
 each shard is mined completely at a support lowered by the number of shards: a phrase that
 is frequent overall reaches it in some shard. What any shard finds is a candidate, and all
 candidates are then counted exactly over all texts. Phrases of three and more words are
-mined once the pairs are known, as every pair in them must be a candidate too.
+mined one length after the other, as both parts of one word less must be candidates too.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def frequent_somewhere(docs: DataFrame, lengths: range, support: int, shards: in
     """The table of all phrases of the given lengths that reach the lowered support in some shard.
 
     A phrase that is in it only by its hash is counted in vain, and dropped by its exact count.
-    With the broadcast table ``known``, only phrases are mined all of whose pairs are in it.
+    With the broadcast table ``known``, only phrases are mined whose parts of one word less are in it.
     """
 
     def count(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -78,11 +78,11 @@ def frequent_somewhere(docs: DataFrame, lengths: range, support: int, shards: in
         for batch in batches:
             for part in slices(batch, "text"):
                 own = phrases_of(part, lengths[-1])
-                pairs = listed(known.value, own.hashes[1]) if known else None
                 for k in lengths:
                     taken = own.whole[k - 1]
-                    for at in range(k - 1) if known else ():
-                        taken = taken & pairs[at : at + len(taken)]
+                    if known and len(taken):
+                        parts = listed(known.value, own.hashes[k - 2])
+                        taken = taken & parts[:-1] & parts[1:]
                     found.append(own.hashes[k - 1][taken])
                     held += len(found[-1])
                 if held > MERGED:
@@ -107,8 +107,8 @@ def frequent_phrases(docs: DataFrame, support: int = 30, longest: int = 4, shard
     spark = docs.sparkSession
     docs = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
     table = frequent_somewhere(docs, range(1, 3), support, shards)
-    if longest > 2:
-        table |= frequent_somewhere(docs, range(3, longest + 1), support, shards, spark.sparkContext.broadcast(table))
+    for k in range(3, longest + 1):
+        table |= frequent_somewhere(docs, range(k, k + 1), support, shards, spark.sparkContext.broadcast(table.copy()))
     candidates = spark.sparkContext.broadcast(table)
 
     def count(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
