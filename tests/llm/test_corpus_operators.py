@@ -231,35 +231,59 @@ def test_repeated_passages_stay_once(spark):
     assert got[2].text == "\n".join(own("d")) and got[2].n_removed == 1
 
 
-def test_short_passages_go_whole(spark):
-    """Invented lines: passages of two to five short lines between other lines, and rows that share an id."""
-    rows, expected = [], []
-    for k in range(40):
-        passage = [f"p{k} {j}" for j in range(2 + k % 4)]
-        rows += [(2 * k, "\n".join([f"a{k}", *passage, "Yes."])), (2 * k + 1, "\n".join([f"b{k}", "", *passage, "", f"c{k}"]))]
-        expected += [rows[-2][1], f"b{k}\n\n\nc{k}"]
-    rows += [(100, "Yes.\n\nown"), (101, "Yes.\n\nother"), (102, "r\nr\nr\nr"), (None, "x\ny\nz"), (None, "q\nx\ny")]
-    expected += ["Yes.\n\nown", "Yes.\n\nother", "r\nr"]
-    got = line_chunks.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert [r.text for r in sorted((r for r in got if r.doc_id is not None), key=lambda r: r.doc_id)] == expected
-    assert sorted(r.text for r in got if r.doc_id is None) in (["q", "x\ny\nz"], ["q\nx\ny", "z"])
-
-
-@pytest.mark.parametrize("tables", TABLES)
-def test_passages_match_a_search_of_every_pair_of_lines(spark, tables):
-    texts, seen, expected = texts_of(spark, tables), {}, {}
+def test_short_runs_of_lines_stay(spark):
+    """Invented code: both functions end in the same closing braces."""
+    texts = ["def a {\n  if x {\n    one()\n  }\n}", "def b {\n  if y {\n    two()\n  }\n}"]
+    docs = spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string")
+    got = line_chunks.without_repeated_passages(docs, least_words=12).orderBy("doc_id").collect()
+    assert [r.text for r in got] == texts * 2
+    whole = line_chunks.without_repeated_passages(docs, least_words=9).orderBy("doc_id").collect()
+    assert [r.text for r in whole] == [*texts, "", ""]
+
+
+def plain_passages(texts, least):
+    """Texts without repeated runs of at least ``least`` words, by a search of every run that lacks words without its first or last line."""
+    places = defaultdict(list)
     for i in sorted(texts):
         lines = (texts[i] or "").split("\n")
         filled = [k for k, line in enumerate(lines) if line.strip(" \t\r")]
-        spans = [*zip(filled, filled[1:], strict=False), *((k, k) for k in filled if len(lines[k].split(" ")) >= 50)]
-        gone = set()
-        for a, b in spans:
-            first = seen.setdefault("\n".join(lines[a : b + 1]), (i, a, b))
-            if first != (i, a, b):
-                gone |= set(range(a + (first[0] == i and first[2] == a), b + 1))
-        expected[i] = (texts[i] and "\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone))
+        size = [len(re.findall(r"[^ \t\r]+", lines[k])) for k in filled]
+        for a in range(len(filled)):
+            n = 0
+            for b in range(a, len(filled)):
+                n += size[b]
+                if n >= least > n - max(size[a], size[b]):
+                    places[tuple(lines[k] for k in filled[a : b + 1])].append((i, filled[a], filled[b]))
+                if n - size[a] >= least:
+                    break
+    gone = defaultdict(set)
+    for found in places.values():
+        doc, _, last = found[0]
+        for i, a, b in found[1:]:
+            gone[i] |= set(range(max(a, last + 1) if i == doc else a, b + 1))
+    return {i: (t and "\n".join(line for k, line in enumerate(t.split("\n")) if k not in gone[i]), len(gone[i])) for i, t in texts.items()}
+
+
+@pytest.mark.parametrize("least", [1, 7, 12])
+def test_passages_of_random_lines_match_a_search_of_every_run(spark, least):
+    """Invented lines of one to nine words, few enough to repeat in runs, with empty ones between."""
+    draw = random.Random(least)
+    stock = [" ".join(f"s{k}" for _ in range(draw.randint(1, 9))) for k in range(25)] + ["", " \t"]
+    passages = [[draw.choice(stock) for _ in range(draw.randint(1, 8))] for _ in range(12)]
+    texts = {}
+    for i in range(60):
+        parts = [draw.choice(passages) if draw.random() < 0.6 else [f"own {i} {draw.random()}"] for _ in range(6)]
+        texts[i] = "\n".join(line for part in parts for line in part)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_chunks.without_repeated_passages(docs, least_words=least).collect()}
+    assert got == plain_passages(texts, least)
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_passages_match_a_search_of_every_run(spark, tables):
     got = {r.doc_id: (r.text, r.n_removed) for r in line_chunks.documents_without_repeated_passages(spark, tables).collect()}
-    assert got == expected
+    assert got == plain_passages(texts_of(spark, tables), line_chunks.LEAST_WORDS)
+    assert any(n for _, n in got.values())
 
 
 @pytest.mark.parametrize("tables", TABLES)
