@@ -128,6 +128,34 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, tables):
     assert set(shards) == set(range(16))
     assert max(held) - min(held) <= 2 * max(r["size"] for r in rows)
     assert all(sorted(r.slot for r in own) == list(range(len(own))) for own in shards.values())
+    of_text = defaultdict(set)
+    for r in rows:
+        of_text[texts[r.doc_id] or ""].add(r.shard)
+    assert all(len(own) == 1 for own in of_text.values())
+
+
+def test_only_texts_that_fill_a_shard_are_divided(spark):
+    """Invented texts: one with a third of all bytes, five with half a shard each, and many pairs."""
+    texts = ["hot " * 10] * 4000 + [f"warm {k} " * 5 for k in range(5) for _ in range(320)] + [f"pair {k // 2} ".ljust(40) for k in range(6000)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    rows = sharding.with_shards(docs, 16).collect()
+    held, of_text = Counter(), defaultdict(set)
+    for r in rows:
+        held[r.shard] += r["size"]
+        of_text[r.text].add(r.shard)
+    assert len(rows) == len(texts) and max(held.values()) < 1.02 * min(held.values())
+    assert {t for t, own in of_text.items() if len(own) > 1} == {texts[0]}
+
+
+def test_repeats_of_a_document_are_kept_apart(spark, tmp_path):
+    path = str(tmp_path / "mixed")
+    mixing.mix_sources(spark.read.parquet(f"{TABLES[0]}/documents.parquet"), epochs=8.0).drop("copy").write.parquet(path)
+    rows = sharding.with_shards(spark.read.parquet(path), 4, copies_apart=True).orderBy("shard", "slot").collect()
+    slots = defaultdict(list)
+    for r in rows:
+        slots[r.shard].append(r.slot)
+    assert len(rows) == spark.read.parquet(path).count() and all(own == list(range(len(own))) for own in slots.values())
+    assert sum(a.doc_id == b.doc_id for a, b in zip(rows, rows[1:], strict=False)) < 0.05 * len(rows)
 
 
 @pytest.mark.parametrize("tables", TABLES)
