@@ -40,8 +40,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents with their place in 16 shards of nearly the same size."""
-    return with_shards(docs, 16)
+    """Documents with their place in 16 shards of nearly the same size, repeats of a document apart."""
+    return with_shards(docs, 16, copies_apart=True)
 
 
 STAGES = [
