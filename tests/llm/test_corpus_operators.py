@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -98,6 +99,20 @@ def test_a_benchmark_in_parts_gives_the_same_hits(spark, odd_docs, benchmark):
     assert cut == "One  five "
 
 
+def test_a_prompt_that_all_items_share(spark):
+    """Invented items and documents that begin alike; the work must not grow with their product."""
+    prompt = " ".join(f"p{k}" for k in range(60))
+    seconds = []
+    for n in (500, 2000):
+        items = pa.table({"item": [f"i{k:04}" for k in range(n)], "text": [f"{prompt} {k}" for k in range(n)]})
+        texts = pa.array([f"{prompt} d{k}" for k in range(n)])
+        start = time.process_time()
+        _, hits, found = decontamination.describe_hits(texts, decontamination.index_ngrams(items, 10))
+        seconds.append(time.process_time() - start)
+        assert set(map(len, found.to_pylist())) == {n} and hits[n - 1].as_py() == [{"first": 0, "last": 59, "start": 0, "end": len(prompt)}]
+    assert seconds[1] < 10 * seconds[0]
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     import sentencepiece
 

@@ -25,38 +25,49 @@ HITS = "array<struct<first:int, last:int, start:int, end:int>>"
 
 
 class Ngrams(NamedTuple):
-    """N-grams of a benchmark, sorted by hash; ``words`` holds the items' words."""
+    """Distinct n-grams of a benchmark, sorted by hash; ``words`` holds the items' words."""
 
     hashes: np.ndarray
     first: np.ndarray  # word at which each n-gram begins
     length: np.ndarray
-    item: np.ndarray
-    items: np.ndarray  # item ids as text
+    rows: np.ndarray  # n-gram ``k`` occurs in the items ``item[rows[k]:rows[k + 1]]``
+    item: np.ndarray  # places in ``items``, -1 for an item without an id
+    items: np.ndarray  # distinct item ids as text, sorted
     words: Words
 
 
+def spell(words: Words, first: int, length: int) -> bytes:
+    """Consecutive words, joined by spaces."""
+    return b" ".join(words.data[a:b].tobytes() for a, b in zip(words.starts[first : first + length], words.ends[first : first + length], strict=True))
+
+
 def index_ngrams(items: pa.Table, size: int) -> Ngrams:
     """All runs of ``size`` words of the items (``item``, ``text``); a shorter item is one n-gram."""
     words = split_words(items.column("text"), ALPHANUMERIC)
     hashes, begin = shingles(hash_ranges(words.data, words.starts, words.ends), words.rows, size)
     item = np.repeat(np.arange(items.num_rows), np.diff(begin))
     first = np.arange(len(hashes)) + (words.rows[:-1] - begin[:-1])[item]
-    order = np.argsort(hashes, kind="stable")
     length = np.minimum(np.diff(words.rows)[item], size)
-    return Ngrams(hashes[order], first[order], length[order], item[order], np.array(items.column("item").to_pylist(), object), words)
-
-
-def spell(words: Words, first: int, length: int) -> bytes:
-    """Consecutive words, joined by spaces."""
-    return b" ".join(words.data[a:b].tobytes() for a, b in zip(words.starts[first : first + length], words.ends[first : first + length], strict=True))
+    order = np.argsort(hashes, kind="stable")
+    hashes, first, length, item = hashes[order], first[order], length[order], item[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    for k in np.flatnonzero(~new).tolist():  # equal hashes of different words stay apart
+        new[k] = spell(words, first[k - 1], length[k - 1]) != spell(words, first[k], length[k])
+    own = np.flatnonzero(new)
+    ids = items.column("item").to_pylist()
+    names = sorted({i for i in ids if i is not None})
+    place = {name: k for k, name in enumerate(names)}
+    of_row = np.array([place.get(i, -1) for i in ids], np.int64)
+    return Ngrams(hashes[own], first[own], length[own], np.append(own, len(hashes)), of_row[item], np.array(names, object), words)
 
 
 def find_ngrams(words: Words, ngrams: Ngrams) -> dict[int, list[tuple[int, int, int]]]:
-    """Verified hits of each text: (first word, words, index of the item), by row."""
+    """Verified hits of each text: (first word, words, index of the n-gram), by row."""
     hashes = hash_ranges(words.data, words.starts, words.ends)
     found: dict[int, list[tuple[int, int, int]]] = {}
     for length in np.unique(ngrams.length):
-        own = ngrams.length == length
+        own = np.flatnonzero(ngrams.length == length)
         keys = ngrams.hashes[own]
         # texts shorter than the n-gram give one run of all their words, which hashes differently
         runs, begin = shingles(hashes, words.rows, int(length))
@@ -64,10 +75,9 @@ def find_ngrams(words: Words, ngrams: Ngrams) -> dict[int, list[tuple[int, int,
         row = np.searchsorted(begin, at, "right") - 1
         first = at - begin[row] + words.rows[row]
         left, right = np.searchsorted(keys, runs[at]), np.searchsorted(keys, runs[at], "right")
-        starts, items = ngrams.first[own], ngrams.item[own]
         for r, f, a, b in zip(row.tolist(), first.tolist(), left.tolist(), right.tolist(), strict=True):
             text = spell(words, f, int(length))
-            found.setdefault(r, []).extend((f, int(length), int(items[k])) for k in range(a, b) if spell(ngrams.words, int(starts[k]), int(length)) == text)
+            found.setdefault(r, []).extend((f, int(length), int(k)) for k in own[a:b] if spell(ngrams.words, int(ngrams.first[k]), int(length)) == text)
     return found
 
 
@@ -79,8 +89,17 @@ def describe_hits(texts: pa.Array, ngrams: Ngrams) -> list[pa.Array]:
     offsets = utf8(texts)[1]
     hits: list[list[dict]] = [[] for _ in range(len(texts))]
     items: list[list[str]] = [[] for _ in range(len(texts))]
+    holders: dict[tuple[int, ...], list[str]] = {}  # many texts hold the same passage
+
+    def items_with(held: tuple[int, ...]) -> list[str]:
+        if held not in holders:
+            of = np.unique(np.concatenate([ngrams.item[ngrams.rows[k] : ngrams.rows[k + 1]] for k in held]))
+            holders[held] = ngrams.items[of[of >= 0]].tolist()
+        return holders[held]
+
     for row, own in found.items():
-        items[row] = sorted({ngrams.items[i] for _, _, i in own if ngrams.items[i] is not None})
+        if own:
+            items[row] = items_with(tuple(sorted({k for _, _, k in own})))
         base, zero = int(words.rows[row]), points[offsets[row]]
         for first, length, _ in sorted(own):
             last = first + length - 1
