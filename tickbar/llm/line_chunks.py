@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickbar.llm.storage import saved
+from tickbar.session import new_run_dir
 
 #: Words of the shortest passage. Shorter runs, such as closing braces, repeat by nature.
 LEAST_WORDS = 50
@@ -86,7 +86,9 @@ def without_repeated_passages(docs: DataFrame, ident: str = "doc_id", text: str
 
     place = F.struct(*DOC, "start", "stop")
     first = runs.groupBy("names").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeated = runs.join(first.drop("n"), "names").transform(saved)
+    folder = new_run_dir(docs.sparkSession, "passages")
+    runs.join(first.drop("n"), "names").write.parquet(folder)
+    repeated = docs.sparkSession.read.parquet(folder)
 
     keyed = lambda other: F.col(ident).eqNullSafe(other["_id"]) & (F.xxhash64(text) == other["_text_hash"])
     held = positions(repeated, F.sequence("start", "stop"), "_held")
