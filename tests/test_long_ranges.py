@@ -16,6 +16,7 @@ JOBS = [
     (long_ranges.bar_store_rollup, long_ranges.BAR_STORE_ROLLUP_SQL),
     (long_ranges.alert_episodes, long_ranges.ALERT_EPISODES_SQL),
     (long_ranges.swing_baseline, long_ranges.SWING_BASELINE_SQL),
+    (long_ranges.maintain_legends, long_ranges.MAINTAIN_LEGENDS_SQL),
 ]
 
 
