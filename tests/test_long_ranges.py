@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbar.operators.bars import trade_candles
 from tickbar.operators.long_ranges import alert_episodes, merge_bars
+from tickbar.operators.reconcile import bars_to_repair
 from tickbar.plans import bars, long_ranges, topic
 from tickbar.sources import bar_table
 
@@ -91,3 +92,13 @@ def test_repair_leaves_nothing_to_repair(spark, odd):
     expected = {(r.window_start, r.symbol): tuple(r) for r in before} | fixed
     assert_same_rows(bar_table.read_bars(spark, root).collect(), list(expected.values()))
     assert bars.repair_bars_table(spark, odd, root).select(*key).isEmpty()
+
+
+def test_repairs_of_infinite_and_nearly_equal_measures(spark):
+    """Invented bars."""
+    inf, start = float("inf"), datetime(2024, 6, 3)
+    schema = "window_start timestamp, symbol string, average_price double, total_volume double, high_price double, low_price double"
+    table = lambda prices: spark.createDataFrame([(start, s, p, 1.0, 1.0, 1.0) for s, p in prices.items()], schema)
+    rebuilt = table({"A": inf, "B": inf, "C": 1.0, "D": 1.0, "E": inf, "F": None})
+    stored = table({"A": 5.0, "B": inf, "C": 1.0 + 1e-9, "D": inf, "E": -inf})
+    assert {r.symbol: r.status for r in bars_to_repair(rebuilt, stored).collect()} == {"A": "changed", "D": "changed", "E": "changed", "F": "missing"}

@@ -97,13 +97,14 @@ def bars_to_repair(rebuilt: DataFrame, stored: DataFrame, tolerance: float = 1e-
     """Rebuilt bars that are ``missing`` from the stored ones or ``changed`` in a measure.
 
     Measures differ by more than ``tolerance`` of the larger one, or where just one of them
-    is NULL or NaN.
+    is NULL, NaN or infinite.
     """
     measures = ["average_price", "total_volume", "high_price", "low_price"]
 
     def differs(name: str) -> Column:
         new, old = F.col(name), F.col(f"stored_{name}")
-        apart = (new != old) & (F.abs(new - old) > tolerance * F.greatest(F.abs(new), F.abs(old)))
+        larger = F.greatest(F.abs(new), F.abs(old))
+        apart = (new != old) & ((F.abs(new - old) > tolerance * larger) | (larger == float("inf")))
         return (new.isNull() != old.isNull()) | (F.isnan(new) != F.isnan(old)) | F.coalesce(apart, F.lit(False))
 
     changed = differs(measures[0])
