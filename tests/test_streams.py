@@ -125,7 +125,7 @@ def test_interrupted_writes_and_compactions_leave_no_rows(spark, monkeypatch):
     row = bt.BAR_VERSION_SCHEMA
     bar = spark.createDataFrame([(None, None, "AAA", 1.0, 1.0, 1.0, 1.0, 0.0, False, None, None, 0)], row).drop("batch_id")
     # an attempt that wrote its rows and ended before its commit
-    bar.withColumn("batch_id", F.lit(0).cast("long")).write.parquet(f"{bt._current(spark, root).folder}/data/attempt=lost")
+    bar.withColumn("batch_id", F.lit(0).cast("long")).write.parquet(f"{bt._current(spark, root).folder}/data/attempt=lost/day=2024-06-03")
     assert bt.read_bars(spark, root).count() == 0
     assert bt.write_batch(bar, root, 0) and not bt.write_batch(bar, root, 0)
     assert bt.read_bar_versions(spark, root).count() == 1

@@ -7,11 +7,14 @@ the stored result read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.amounts import decimal_text_to_double
 from ..operators import ingest as ig
+from ..operators import panels
 from ..operators import reconcile as rc
 from ..operators import topic as tp
 from ..operators.bars import aggregate_bars, enrich_bars
@@ -101,6 +104,22 @@ def topic_bars_batch(spark: SparkSession, tables_dir: str, duration: str = "1 mi
     return _store_bars(spark, enriched, "topic-bars")
 
 
+def latest_stored_panel(spark: SparkSession, tables_dir: str, minutes: int = 30) -> DataFrame:
+    """Store the topic's bars, then draw the price panel of the last minutes up to the newest bar.
+
+    The panel reads the bars table by range, so only the folders of its own day are listed and
+    read, however many days are stored.
+    """
+    root = new_run_dir(spark, "panel-bars")
+    bt.create_bars_table(spark, root)
+    bars = aggregate_bars(topic_trades(spark, tables_dir), "1 minute")
+    bt.write_batch(enrich_bars(bars, _metadata_rows(spark, tables_dir)), root, 0)
+    newest = bt.read_bars(spark, root).agg(F.unix_seconds(F.max("window_start"))).first()[0] or 0
+    now = datetime.fromtimestamp(newest, timezone.utc)
+    rows = bt.read_rows_in_range(spark, root, now - timedelta(minutes=minutes), now)
+    return panels.price_panel(rows, now, f"{minutes} minutes")
+
+
 def bars_by_duration(spark: SparkSession, tables_dir: str, duration: str = "1 hour",
                      exact: bool = False) -> DataFrame:
     """Bars of a chosen window length with a trade count, from decoded topic trades."""

@@ -17,6 +17,7 @@ from ..sources.frames import read_frames
 from ..sources.topic import read_topic
 from ..streaming import bar_job as bj
 from ..streaming import ingest_job as ij
+from ..streaming import run_log
 from .bars import resolved_metadata
 from .topic import TRADE_TOPIC, subject_schema
 
@@ -85,6 +86,16 @@ def stream_frames_to_topic(spark: SparkSession, tables_dir: str, version: int =
     return ij.published_messages(spark, f"{run}/topic").select("key", "value")
 
 
+def bar_job_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the log of a run of the bar job holds once it has ended: a row for each micro-batch
+    (input, undecodable and late rows, bars in state), stored when it finished, and one for the
+    run's end, with the error if it failed."""
+    root = new_run_dir(spark, "logged-bars")
+    with run_log.logged_runs(spark, f"{root}/log"):
+        bj.start_bar_job(_config(spark, tables_dir, f"{root}/bars", query_name="trade bars")).awaitTermination()
+    return run_log.read_run_log(spark, f"{root}/log")
+
+
 def bar_job_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch of the streaming bar job over the topic: input messages,
     undecodable ones, rows the watermark dropped and bars held in state, from the

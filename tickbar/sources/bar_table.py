@@ -3,11 +3,14 @@
 Layout below the table root (nothing is ever deleted or overwritten by this module):
 
     _generations/                    append-only log of generations, begun and finished
-    <folder>/data/attempt=<a>/       bar rows that one write put down, with their batch ids
-    <folder>/commits/batch=<id>/     the attempt that completed a micro-batch
+    <folder>/data/attempt=<a>/day=<d>/   bar rows that one write put down, with their batch ids
+    <folder>/commits/batch=<id>/     the attempt that completed a micro-batch, and the days it holds
     <folder>/bulk_commits/           the attempts that completed many batches at once
     checkpoint-<s>/                  streaming checkpoint
 
+Rows are laid out by UTC day, and commits name the days, so a panel of the last minutes
+lists and reads the folders of its own day alone (``read_rows_in_range``).
+
 A bar key ``(window_start, symbol)`` may have a row in many batches; the current bar is
 the whole row of its highest committed batch id. A replayed batch id (Spark's
 ``foreachBatch`` is at-least-once) is skipped once committed; its commit is one path,
@@ -22,18 +25,20 @@ interrupted run left is never taken for data. ``unused_folders`` lists what may
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.bar_store import current_bars
+from ..operators.bar_store import current_bars, in_time_range, utc_timestamp
+from ..operators.summaries import utc_date
 from ..schemas import BAR_COLUMNS, BAR_VERSION_SCHEMA
 
 _GENERATIONS = "generation int, kind string, finished boolean, folder string, checkpoint string"
-_COMMITS = "attempt string, batch bigint"
-_DATA = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in BAR_VERSION_SCHEMA.fields)}, repair bigint, attempt string"
+_COMMITS = "attempt string, batch bigint, days array<date>"
+_DATA = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in BAR_VERSION_SCHEMA.fields)}, repair bigint, attempt string, day date"
 
 
 class Generation(NamedTuple):
@@ -104,6 +109,15 @@ def _is_committed(spark: SparkSession, generation: Generation, batch_id: int) ->
     return bulk is not None and not bulk.where(F.col("batch") == batch_id).isEmpty()
 
 
+def _put_down(rows: DataFrame, folder: str) -> DataFrame:
+    """Write bar rows by day below an attempt of their own; returns what to commit: ``attempt``, ``batch`` and ``day`` of each row."""
+    attempt = uuid.uuid4().hex
+    path = f"{folder}/data/attempt={attempt}"
+    rows.withColumn("day", utc_date("window_start")).write.partitionBy("day").parquet(path)
+    written = rows.sparkSession.read.schema("batch_id bigint, day date").parquet(path)
+    return written.select(F.lit(attempt).alias("attempt"), F.col("batch_id").alias("batch"), "day")
+
+
 def write_batch(bars: DataFrame, root: str, batch_id: int, generation: Generation | None = None) -> bool:
     """Upsert one micro-batch of bars; returns False when the batch id was already committed.
 
@@ -115,10 +129,10 @@ def write_batch(bars: DataFrame, root: str, batch_id: int, generation: Generatio
     generation = generation or _current(spark, root)
     if _is_committed(spark, generation, batch_id):
         return False
-    attempt = uuid.uuid4().hex
-    rows = bars.select(*BAR_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    rows.write.parquet(f"{generation.folder}/data/attempt={attempt}")
-    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.parquet(f"{generation.folder}/commits/batch={batch_id}")
+    written = _put_down(bars.select(*BAR_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint")), generation.folder)
+    # one row, for a batch without bars as well
+    commit = written.agg(F.max("attempt").alias("attempt"), F.collect_set("day").alias("days"))
+    commit.write.parquet(f"{generation.folder}/commits/batch={batch_id}")
     return True
 
 
@@ -139,12 +153,14 @@ def upsert_bars(root: str):
 
 
 def _write_many(versions: DataFrame, folder: str) -> None:
-    """Write the rows of many batches, then commit all of their ids together."""
-    attempt = uuid.uuid4().hex
-    path = f"{folder}/data/attempt={attempt}"
-    versions.select(*BAR_COLUMNS, F.col("batch_id").cast("bigint")).write.parquet(path)
-    ids = versions.sparkSession.read.schema(BAR_VERSION_SCHEMA).parquet(path).select(F.lit(attempt).alias("attempt"), F.col("batch_id").alias("batch"))
-    ids.distinct().write.mode("append").parquet(f"{folder}/bulk_commits")
+    """Write the rows of many batches, then commit all of their ids together.
+
+    Rows are gathered by day first, so that a day gets few files; adaptive execution splits large days.
+    """
+    rows = versions.select(*BAR_COLUMNS, F.col("batch_id").cast("bigint"))
+    gathered = rows.withColumn("day", utc_date("window_start")).hint("rebalance", "day")
+    written = _put_down(gathered, folder)
+    written.groupBy("attempt", "batch").agg(F.collect_set("day").alias("days")).write.mode("append").parquet(f"{folder}/bulk_commits")
 
 
 def write_versions(versions: DataFrame, root: str) -> None:
@@ -169,19 +185,36 @@ def write_repairs(bars: DataFrame, root: str) -> None:
     generation = _current(spark, root)
     last = committed_batches(spark, root).agg(F.max("batch_id")).first()[0]
     earlier = _all_rows(spark, generation).agg(F.max("repair")).first()[0]
-    attempt, batch_id = uuid.uuid4().hex, -1 if last is None else last
+    batch_id = -1 if last is None else last
     marks = {"batch_id": F.lit(batch_id).cast("bigint"), "repair": F.lit((earlier or 0) + 1).cast("bigint")}
-    bars.select(*BAR_COLUMNS).withColumns(marks).write.parquet(f"{generation.folder}/data/attempt={attempt}")
-    spark.createDataFrame([(attempt, batch_id)], _COMMITS).coalesce(1).write.mode("append").parquet(f"{generation.folder}/bulk_commits")
+    written = _put_down(bars.select(*BAR_COLUMNS).withColumns(marks), generation.folder)
+    written.groupBy("attempt", "batch").agg(F.collect_set("day").alias("days")).write.mode("append").parquet(f"{generation.folder}/bulk_commits")
 
 
 def _all_rows(spark: SparkSession, generation: Generation) -> DataFrame:
     """Every committed row of a generation, with its batch id and repair number."""
     data = _read(spark, f"{generation.folder}/data", _DATA)
     if data is None:
-        return spark.createDataFrame([], _DATA).drop("attempt")
+        return spark.createDataFrame([], _DATA).drop("attempt", "day")
     attempts = _commits(spark, generation).select("attempt").distinct()
-    return data.join(attempts, "attempt", "left_semi").drop("attempt")
+    return data.join(attempts, "attempt", "left_semi").drop("attempt", "day")
+
+
+def read_rows_in_range(spark: SparkSession, root: str, start: str | datetime, end: str | datetime) -> DataFrame:
+    """Every committed row of bars whose window starts from ``start`` to ``end``, both included.
+
+    The result suits operators that choose current bars themselves, such as panels. Only
+    folders of the days in between are listed; there is one for each write to such a day,
+    and ``compact_bars`` makes them one.
+    """
+    generation = _current(spark, root)
+    day = F.col("day").between(utc_date(utc_timestamp(start)), utc_date(utc_timestamp(end)))
+    held = _commits(spark, generation).select("attempt", F.explode("days").alias("day")).where(day).distinct().collect()
+    if not held:
+        return spark.createDataFrame([], _DATA).drop("attempt", "day")
+    data = f"{generation.folder}/data"
+    rows = spark.read.schema(_DATA).option("basePath", data).parquet(*(f"{data}/attempt={r.attempt}/day={r.day}" for r in held))
+    return in_time_range(rows, start, end).drop("attempt", "day")
 
 
 def read_bar_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +247,7 @@ def compact_bars(spark: SparkSession, root: str) -> None:
     _log(spark, root, *entry, False, folder, checkpoint)
     _write_many(current_bars(_all_rows(spark, before), keep_batch_id=True), f"{root}/{folder}")
     # ids whose rows were all replaced since stay committed, so that a replay is still skipped
-    _commits(spark, before).write.mode("append").parquet(f"{root}/{folder}/bulk_commits")
+    _commits(spark, before).withColumn("days", F.lit(None).cast("array<date>")).write.mode("append").parquet(f"{root}/{folder}/bulk_commits")
     _log(spark, root, *entry, True, folder, checkpoint)
 
 
