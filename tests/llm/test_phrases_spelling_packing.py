@@ -77,6 +77,24 @@ def test_phrases_spread_thinly_over_many_shards_are_found(spark):
     assert {(r.phrase, r.n) for r in found} == {("north gate", 60)}
 
 
+def test_few_rare_phrases_pass_a_well_filled_table():
+    """A seventh of the bits is set, as by the candidates of several gigabytes of text."""
+    draw = np.random.default_rng(3)
+    table, known, others = np.zeros(1 << 15, np.uint64), *draw.integers(0, 1 << 64, (2, 160_000), np.uint64)
+    for hashes in (known, known << phrases.SECOND):
+        np.bitwise_or.at(table, hashes >> np.uint64(49), np.uint64(1) << ((hashes >> np.uint64(43)) & np.uint64(63)))
+    assert phrases.candidates_in(table, known).all()
+    assert phrases.candidates_in(table, others).mean() < 0.03
+
+
+def test_phrases_are_handed_on_in_few_bytes():
+    hashes = np.random.default_rng(4).integers(0, 1 << 64, 100_000, np.uint64)
+    blocks = phrases.in_blocks(np.concatenate([hashes, hashes[:500], hashes[:500]]), 6, 10)
+    assert blocks.num_rows == 64 and blocks.nbytes < 5.1 * len(hashes)
+    n = np.frombuffer(b"".join(blocks["n"].to_pylist()), np.uint8)
+    assert np.bincount(n).tolist() == [0, len(hashes) - 500, 0, 500]
+
+
 def test_collocations_of_odd_rows(spark, odd_docs):
     expected = strongest(odd_docs.select("lang", "text").collect(), 3)
     assert {tuple(r) for r in phrases.collocations(phrases.frequent_phrases(odd_docs, support=3)).collect()} == expected

@@ -3,8 +3,8 @@
 Frequent phrases are found by partitioning (SON). The texts are divided into shards, and
 each shard is mined completely at a support lowered by the number of shards: a phrase that
 is frequent overall reaches it in some shard. What any shard finds is a candidate, and all
-candidates are then counted exactly over all texts. Phrases of three and more words are
-mined one length after the other, as both parts of one word less must be candidates too.
+candidates are then counted exactly over all texts. Longer phrases are mined after the
+pairs of words, as all pairs in them must be candidates too.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ BLANKS = np.isin(BYTES, np.frombuffer(b" \t", np.uint8))
 
 #: Fewer shards make for a higher support in each, and so for fewer candidates.
 SHARDS = 3
-#: Phrases of a shard that a task merges before it hands them on.
-MERGED = 2 << 20
+#: Phrases that a task merges before it hands them on.
+MERGED = 4 << 20
+#: A candidate has two bits in the table, from the first bits of its hash and from those after these.
+SECOND = np.uint64(9)
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,38 +63,76 @@ def phrases_of(part: pa.RecordBatch, longest: int) -> Phrases:
     return Phrases(words.data, words.starts, words.ends, row, hashes, whole)
 
 
+def candidates_in(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each phrase may be a candidate; few others pass, even where many bits are set."""
+    found = listed(table, hashes)
+    found[found] = listed(table, hashes[found] << SECOND)
+    return found
+
+
+def in_blocks(hashes: np.ndarray, bits: int, most: int) -> pa.RecordBatch:
+    """Distinct hashes and how often each occurs (``most`` at most), in one row for each value of their first ``bits``.
+
+    Of each hash only the next 32 bits are kept, so a phrase takes about five bytes.
+    """
+    own, n = np.unique(hashes >> np.uint64(32 - bits), return_counts=True)
+    edges = np.unique(np.searchsorted(own, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32)))
+    binary = lambda values: pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+    block = (own[edges[:-1]] >> np.uint64(32)).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(block), binary(own.astype(np.uint32)), binary(np.minimum(n, most).astype(np.min_scalar_type(most)))], names=["block", "phrases", "n"])
+
+
+def grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct hash, and how often it occurs. Very rarely a hash has two places, which share its count."""
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).astype(np.int64)
+    first = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    return order[first], np.diff(first, append=len(hashes))
+
+
 def frequent_somewhere(docs: DataFrame, lengths: range, support: int, shards: int, known=None) -> np.ndarray:
     """The table of all phrases of the given lengths that reach the lowered support in some shard.
 
     A phrase that is in it only by its hash is counted in vain, and dropped by its exact count.
-    With the broadcast table ``known``, only phrases are mined whose parts of one word less are in it.
+    With the broadcast table ``known``, only phrases are mined whose pairs of words are all in it.
+    Hashes are handed on in blocks, whose number grows with the session's shuffle partitions.
     """
+    least = -(-support // shards)
+    bits = min(max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length(), 4), 20)
 
-    def count(found: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, n = np.unique(np.concatenate(found), return_counts=True)
-        shard = np.full(len(n), TaskContext.get().partitionId() % shards, np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(shard), pa.array(n.astype(np.int64))], names=["phrase", "shard", "n"])
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        blocks = in_blocks(np.concatenate(found), bits, least)
+        return blocks.append_column("shard", pa.array(np.full(blocks.num_rows, TaskContext.get().partitionId() % shards, np.int32)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 own = phrases_of(part, lengths[-1])
+                pairs = candidates_in(known.value, own.hashes[1]) if known else None
                 for k in lengths:
                     taken = own.whole[k - 1]
-                    if known and len(taken):
-                        parts = listed(known.value, own.hashes[k - 2])
-                        taken = taken & parts[:-1] & parts[1:]
+                    for i in range(k - 1) if known else ():
+                        taken = taken & pairs[i : i + len(taken)]
                     found.append(own.hashes[k - 1][taken])
                     held += len(found[-1])
                 if held > MERGED:
-                    yield count(found)
+                    yield packed(found)
                     found, held = [], 0
         if held:
-            yield count(found)
+            yield packed(found)
+
+    def mine(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        joined = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind).astype(np.uint64)
+        each = np.sort(joined("phrases", np.uint32) << np.uint64(32) | joined("n", np.min_scalar_type(least)))
+        hashes, n = each >> np.uint64(32), each & np.uint64(0xFFFFFFFF)
+        first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+        often = hashes[first][np.add.reduceat(n, first) >= least]
+        often = (np.uint64(key[0].as_py() << 32) | often) << np.uint64(32 - bits)
+        return pa.table({"phrase": np.concatenate([often, often << SECOND]).view(np.int64)})
 
-    mined = docs.mapInArrow(run, "phrase long, shard int, n long").groupBy("phrase", "shard").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-support // shards))
-    return bit_table(mined, "phrase")
+    blocks = docs.mapInArrow(run, "block int, phrases binary, n binary, shard int")
+    return bit_table(blocks.groupBy("block", "shard").applyInArrow(mine, "phrase long"), "phrase")
 
 
 def frequent_phrases(docs: DataFrame, support: int = 30, longest: int = 4, shards: int = SHARDS, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -106,28 +146,36 @@ def frequent_phrases(docs: DataFrame, support: int = 30, longest: int = 4, shard
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
-    table = frequent_somewhere(docs, range(1, 3), support, shards)
-    for k in range(3, longest + 1):
-        table |= frequent_somewhere(docs, range(k, k + 1), support, shards, spark.sparkContext.broadcast(table.copy()))
-    candidates = spark.sparkContext.broadcast(table)
-
-    def count(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        own, languages = phrases_of(part, longest), part.column("lang")
-        total = pa.table({"lang": languages, "n": np.bincount(own.row, minlength=part.num_rows)}).group_by("lang").aggregate([("n", "sum")])
-        names = ["lang", "phrase", "words", "n"]
-        yield pa.RecordBatch.from_arrays([total["lang"].combine_chunks(), pa.nulls(len(total), pa.string()), pa.array(np.zeros(len(total), np.int32)), total["n_sum"].combine_chunks().cast(pa.int64())], names=names)
+    tables = [spark.sparkContext.broadcast(frequent_somewhere(docs, range(1, 3), support, shards))]
+    if longest > 2:
+        tables.append(spark.sparkContext.broadcast(frequent_somewhere(docs, range(3, longest + 1), support, shards, tables[0])))
+    names = ["lang", "phrase", "words", "n"]
+
+    def totals(own: Phrases, languages: pa.Array) -> pa.RecordBatch:
+        total = pa.table({"lang": languages, "n": np.bincount(own.row, minlength=len(languages))}).group_by("lang").aggregate([("n", "sum")])
+        return pa.RecordBatch.from_arrays([total["lang"].combine_chunks(), pa.nulls(len(total), pa.string()), pa.array(np.zeros(len(total), np.int32)), total["n_sum"].combine_chunks().cast(pa.int64())], names=names)
+
+    def counted_in(own: Phrases, languages: pa.Array) -> Iterator[pa.RecordBatch]:
+        likely = np.ones(len(own.row), bool)
         for k in range(1, longest + 1):
-            at = np.flatnonzero(own.whole[k - 1] & listed(candidates.value, own.hashes[k - 1]))
-            _, first, n = np.unique(own.hashes[k - 1][at], return_index=True, return_counts=True)
-            word = (at[first][:, None] + np.arange(k)).ravel()
+            # both parts of one word less must be candidates, too
+            at = np.flatnonzero(own.whole[k - 1] & (likely[:-1] & likely[1:] if k > 1 else likely))
+            at = at[candidates_in(tables[k > 2].value, own.hashes[k - 1][at])]
+            likely = np.zeros(len(own.whole[k - 1]), bool)
+            likely[at] = True
+            first, n = grouped(own.hashes[k - 1][at])
+            first = at[first]
+            word = (first[:, None] + np.arange(k)).ravel()
             each = pa.LargeListArray.from_arrays(np.arange(len(first) + 1) * k, take_ranges(own.data, own.starts[word], own.ends[word]))
             phrase = pc.binary_join(each, pa.scalar(" ", pa.large_string())).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([languages.take(pa.array(own.row[at[first]])), phrase, pa.array(np.full(len(n), k, np.int32)), pa.array(n.astype(np.int64))], names=names)
+            yield pa.RecordBatch.from_arrays([languages.take(pa.array(own.row[first])), phrase, pa.array(np.full(len(n), k, np.int32)), pa.array(n)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield from count(part)
+                own, languages = phrases_of(part, longest), part.column("lang")
+                yield totals(own, languages)
+                yield from counted_in(own, languages)
 
     counted = docs.mapInArrow(run, "lang string, phrase string, words int, n long")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= support))
