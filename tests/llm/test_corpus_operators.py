@@ -274,6 +274,13 @@ def test_repeated_passages_stay_once(spark):
     assert got[2].text == "\n".join(own("d")) and got[2].n_removed == 1
 
 
+def test_only_texts_with_spans_are_compared(spark):
+    docs = spark.createDataFrame([(k if k else None, f"text {k}") for k in range(3000)], "doc_id long, text string")
+    spans = docs.where("doc_id is null or doc_id % 100 = 7").select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash"))
+    found = {r.doc_id for r in line_chunks.texts_with_spans(docs, spans, "doc_id", "text").collect()}
+    assert found >= {None, *range(7, 3000, 100)} and len(found) < 40
+
+
 def test_short_runs_of_lines_stay(spark):
     """Invented code: both functions end in the same closing braces."""
     texts = ["def a {\n  if x {\n    one()\n  }\n}", "def b {\n  if y {\n    two()\n  }\n}"]

@@ -10,9 +10,14 @@ of all lines behind one hash are compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickbar.llm.bit_table import bit_table, listed
 from tickbar.session import new_run_dir
 
 #: Words of the shortest passage. Shorter runs, such as closing braces, repeat by nature.
@@ -66,6 +71,18 @@ def positions(spans: DataFrame, lines: Column, name: str) -> DataFrame:
     return spans.groupBy(*DOC).agg(F.array_distinct(F.flatten(F.collect_set(lines))).alias(name))
 
 
+def texts_with_spans(docs: DataFrame, spans: DataFrame, ident: str, text: str) -> DataFrame:
+    """Id and text of the documents that have spans, and of few others, so that only these are shuffled."""
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(spans.select(F.xxhash64(*DOC).alias("doc")), "doc"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(listed(table.value, batch.column("_doc").to_numpy().view(np.uint64))))
+
+    texts = docs.select(ident, text, F.xxhash64(F.col(ident), F.xxhash64(text)).alias("_doc"))
+    return texts.mapInArrow(run, texts.schema).drop("_doc")
+
+
 def without_repeated_passages(docs: DataFrame, ident: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with every repeated passage left only where it stands first, by id and place.
 
@@ -92,7 +109,7 @@ def without_repeated_passages(docs: DataFrame, ident: str = "doc_id", text: str
 
     keyed = lambda other: F.col(ident).eqNullSafe(other["_id"]) & (F.xxhash64(text) == other["_text_hash"])
     held = positions(repeated, F.sequence("start", "stop"), "_held")
-    compared = docs.select(ident, text).join(held, keyed(held)).select(F.split(text, "\n", -1).alias("_lines"), "_held")
+    compared = texts_with_spans(docs, repeated, ident, text).join(held, keyed(held)).select(F.split(text, "\n", -1).alias("_lines"), "_held")
     compared = compared.select(F.explode(F.transform("_held", lambda at: F.get("_lines", at))).alias("line"))
     unequal = compared.groupBy(F.xxhash64("line").alias("name")).agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
     clashes = unequal.agg(F.collect_list("name")).scalar()  # hardly ever one in a billion lines
