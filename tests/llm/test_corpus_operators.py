@@ -281,6 +281,12 @@ def test_only_texts_with_spans_are_compared(spark):
     assert found >= {None, *range(7, 3000, 100)} and len(found) < 40
 
 
+def test_passages_are_found_by_dataframe_operations_alone(spark, odd_docs):
+    """The comparison of texts is a subquery of the removal, so every part of the plan counts."""
+    plan = line_chunks.without_repeated_passages(odd_docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list(name" in plan and not re.search("InArrow|InPandas|Python", plan)
+
+
 def test_short_runs_of_lines_stay(spark):
     """Invented code: both functions end in the same closing braces."""
     texts = ["def a {\n  if x {\n    one()\n  }\n}", "def b {\n  if y {\n    two()\n  }\n}"]

@@ -10,14 +10,9 @@ of all lines behind one hash are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickbar.llm.bit_table import bit_table, listed
 from tickbar.session import new_run_dir
 
 #: Words of the shortest passage. Shorter runs, such as closing braces, repeat by nature.
@@ -72,15 +67,16 @@ def positions(spans: DataFrame, lines: Column, name: str) -> DataFrame:
 
 
 def texts_with_spans(docs: DataFrame, spans: DataFrame, ident: str, text: str) -> DataFrame:
-    """Id and text of the documents that have spans, and of few others, so that only these are shuffled."""
-    table = docs.sparkSession.sparkContext.broadcast(bit_table(spans.select(F.xxhash64(*DOC).alias("doc")), "doc"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(listed(table.value, batch.column("_doc").to_numpy().view(np.uint64))))
+    """Id and text of the documents that have spans, and of few others, so that only these are shuffled.
 
+    Each document with spans sets one of 2^26 bits by its hash. Their 64-bit parts are
+    broadcast, at most a million rows however many documents there are.
+    """
+    part, bit = F.shiftrightunsigned("_doc", 44), F.col("_doc").bitwiseAND(63).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    parts = spans.select(F.xxhash64(*DOC).alias("_doc")).groupBy(part.alias("_part")).agg(F.bit_or(flag).alias("_bits"))
     texts = docs.select(ident, text, F.xxhash64(F.col(ident), F.xxhash64(text)).alias("_doc"))
-    return texts.mapInArrow(run, texts.schema).drop("_doc")
+    return texts.join(F.broadcast(parts), (part == F.col("_part")) & (F.getbit("_bits", bit) == 1), "left_semi").drop("_doc")
 
 
 def without_repeated_passages(docs: DataFrame, ident: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
